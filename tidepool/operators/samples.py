@@ -212,7 +212,8 @@ def bucket_quantile(q: float, s: Column) -> Column:
 
     No +Inf bucket, or a zero total, gives NULL. In the first bucket whose count reaches
     ``q * total`` the value is interpolated linearly from the previous bound (0 for the
-    first bucket); landing in the +Inf bucket gives the highest finite bound.
+    first bucket); landing in the +Inf bucket gives the highest finite bound (NULL when
+    there is no finite bucket).
     """
     n = F.size(s)
     last = F.get(s, n - 1)
@@ -231,6 +232,12 @@ def bucket_quantile(q: float, s: Column) -> Column:
     return F.when(has_inf & (total > 0) & (pos > 0), value)
 
 
+def has_total(s: Column) -> Column:
+    """True when sorted buckets end with a +Inf bucket of positive count."""
+    last = F.get(s, F.size(s) - 1)
+    return F.coalesce((last["bound"] == F.lit(float("inf"))) & (last["count"] > 0), F.lit(False))
+
+
 def histogram_quantile(buckets: DataFrame, grid: Grid, q: float = 0.95,
                        lookback_us: int = 5 * MINUTE_US) -> DataFrame:
     """``q``-quantile of cumulative histogram buckets at each grid time, per label set
@@ -242,8 +249,8 @@ def histogram_quantile(buckets: DataFrame, grid: Grid, q: float = 0.95,
                  .agg(F.array_sort(F.collect_list(
                      F.struct(le_number(F.col("le")).alias("bound"),
                               F.col("value").alias("count")))).alias("b")))
-    return (per_group.select("group", "t", bucket_quantile(q, F.col("b")).alias("value"))
-            .filter(F.col("value").isNotNull()))
+    return (per_group.filter(has_total(F.col("b")))
+            .select("group", "t", bucket_quantile(q, F.col("b")).alias("value")))
 
 
 def retain_recent(samples: DataFrame, as_of: Column, age_us: int) -> DataFrame:
