@@ -21,8 +21,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.operators.ordered import dense_index
+
 EXACT = "decimal(38,18)"
-PARTITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
 def random_column(df: DataFrame, seed: int | None = None, key: str | None = None,
@@ -92,27 +93,9 @@ def row_index(df: DataFrame, order: list[Column], name: str = "row_idx") -> tupl
     """Add a dense ``row_idx`` (0, 1, 2, ...) following ``order``; also return the row count.
 
     ``order`` must be a total order (end it with a unique key) so the index is
-    deterministic. The sorted table is checkpointed, which also cuts its lineage.
+    deterministic. See :func:`tidepool.operators.ordered.dense_index`.
     """
-    spark = df.sparkSession
-    from tidepool.session import shared_dir
-
-    shared_dir(spark)
-    ordered = df.orderBy(*order).checkpoint(eager=True)
-    mid = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_mid"), PARTITION_BITS)
-    counts = mid.groupBy(part.alias("_part")).count().collect()
-    offsets, total = [], 0
-    for row in sorted(counts, key=lambda r: r["_part"]):
-        offsets.append((row["_part"], total))
-        total += row["count"]
-    offset_df = spark.createDataFrame(offsets or [(0, 0)], "_part long, _offset long")
-    position = F.col("_mid").bitwiseAND(F.lit((1 << PARTITION_BITS) - 1))
-    indexed = (mid.withColumn("_part", part)
-               .join(F.broadcast(offset_df), "_part")
-               .withColumn(name, F.col("_offset") + position)
-               .drop("_mid", "_part", "_offset"))
-    return indexed, total
+    return dense_index(df, order, name)
 
 
 def choose_block(total: int, size: int, parallelism: int,

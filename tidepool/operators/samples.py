@@ -33,6 +33,9 @@ def ts_us(col: str | Column = "ts") -> Column:
 
 
 def with_series(samples: DataFrame, name: str = "series", drop: Iterable[str] = ()) -> DataFrame:
+    """Add the rendered series, unless the rows already carry it."""
+    if name in samples.columns and not drop:
+        return samples
     return samples.withColumn(name, render_series("metric", "labels", drop))
 
 

@@ -246,7 +246,7 @@ SELECT series, {_ts("t_us")} AS t, value FROM r
 """
 
 
-def _rate_sql(source: str, grid: str, range_us: int, extra: str = "") -> str:
+def rate_sql(source: str, grid: str, range_us: int, extra: str = "") -> str:
     """Counter rate per series at each grid time over [t - range, t]."""
     return f"""
 w AS (SELECT s.series, g.t_us, s.ts_us, s.value{extra}
@@ -272,7 +272,7 @@ WITH s AS (SELECT {SERIES} AS series, {TS_US} AS ts_us, value FROM metric_sample
 b AS (SELECT CAST(ceil(min(ts_us) / 60000000) * 60000000 AS BIGINT) AS lo,
              CAST(floor(max(ts_us) / 60000000) * 60000000 AS BIGINT) AS hi FROM s),
 g AS (SELECT unnest(generate_series(lo, hi, 60000000)) AS t_us FROM b),
-{_rate_sql("s", "g", MINUTE_US)}
+{rate_sql("s", "g", MINUTE_US)}
 SELECT series, {_ts("t_us")} AS t, inc * (span + head + tail) / span / 60 AS rate FROM h
 """
 
@@ -287,7 +287,7 @@ WITH s AS (SELECT {SERIES} AS series, {TS_US} AS ts_us, value,
              AND regexp_full_match(coalesce(labels['name'], ''), 'spark-.*')),
 e0 AS (SELECT max({TS_US}) AS end_us FROM metric_samples),
 g AS (SELECT end_us - 900000000 + k * 15000000 AS t_us FROM e0, range(0, 61) r(k)),
-{_rate_sql("s", "g", MINUTE_US, extra=", name")}
+{rate_sql("s", "g", MINUTE_US, extra=", name")}
 SELECT series, name, {_ts("t_us")} AS t, inc * (span + head + tail) / span / 60 AS rate FROM h
 """
 
