@@ -192,15 +192,16 @@ def counter_rate(samples: DataFrame, grid: Grid, range_us: int = MINUTE_US,
     keep = list(keep)
     spread = spread_over_grid(with_series(samples), grid, range_us)
     extra = [F.first(F.col(k)).alias(k) for k in keep]
+    # Sort inside the aggregate and filter on the point count: a filter on the computed
+    # rate would be pushed below the projections and re-evaluate the arrays per element.
     grouped = (spread.groupBy("series", "k")
-               .agg(F.collect_list(F.struct(ts_us().alias("ts_us"), F.col("value"))).alias("pts"),
-                    *extra)
-               .withColumn("pts", F.array_sort("pts"))
-               .withColumn("pts", unique_by_time(F.col("pts"))))
+               .agg(F.array_sort(F.collect_list(F.struct(ts_us().alias("ts_us"), F.col("value"))))
+                    .alias("pts"), *extra)
+               .withColumn("pts", unique_by_time(F.col("pts")))
+               .filter(F.size("pts") >= 2))
     t_us = grid.start_us + F.col("k") * F.lit(grid.step_us)
-    return (grouped.select("series", grid.t(F.col("k")).alias("t"),
-                           points_rate(F.col("pts"), t_us, range_us).alias("rate"), *keep)
-            .filter(F.col("rate").isNotNull()))
+    return grouped.select("series", grid.t(F.col("k")).alias("t"),
+                          points_rate(F.col("pts"), t_us, range_us).alias("rate"), *keep)
 
 
 def le_number(le: Column) -> Column:
