@@ -246,3 +246,24 @@ def json_fields(df: DataFrame, body_col: str, fields: dict[str, tuple[str, str]]
 def text_length(df: DataFrame, col: str, name: str = "title_length") -> DataFrame:
     """Length in Unicode code points."""
     return df.withColumn(name, F.char_length(F.col(col)))
+
+
+def latency_quantile(log: DataFrame, q: float = 0.95, bounds=DEFAULT_BUCKETS,
+                     name: str = "p95_seconds") -> DataFrame:
+    """Per worker, the ``q``-quantile of latency read from its cumulative histogram.
+
+    Only responses with a status code are observed; a worker without one gets NULL. One
+    aggregate builds every bucket count, then the quantile is interpolated within the
+    bucket that holds it.
+    """
+    from tidepool.operators.samples import bucket_quantile, has_total
+
+    d = distinct_responses(log, ["worker", "status_code", "elapsed_ms"])
+    observed = F.col("status_code").isNotNull()
+    latency = F.col("elapsed_ms") / 1000.0
+    hist = F.array(*[F.struct(F.lit(float(b)).alias("bound"),
+                              F.count_if(observed & (latency <= F.lit(b))).cast("double").alias("count"))
+                     for b in bounds])
+    per_worker = d.groupBy("worker").agg(hist.alias("h"))
+    return per_worker.select("worker", F.when(has_total(F.col("h")),
+                                              bucket_quantile(q, F.col("h"))).alias(name))

@@ -63,6 +63,11 @@ def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.latency_histogram(_log(spark, data_dir))
 
 
+def p95_latency_by_worker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P95 latency per worker from the response log's latency histogram."""
+    return ops.latency_quantile(_log(spark, data_dir), 0.95)
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.approx_latency_quantiles(_log(spark, data_dir))
 
@@ -245,6 +250,27 @@ SELECT t.worker, b.le,
 FROM t, b
 """
 
+P95_LATENCY_BY_WORKER_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM fetch_responses),
+w AS (SELECT DISTINCT worker FROM d),
+o AS (SELECT worker, elapsed_ms / 1000.0 AS s FROM d WHERE status_code IS NOT NULL),
+b(bound) AS (VALUES (0.005), (0.01), (0.025), (0.05), (0.075), (0.1), (0.25), (0.5), (0.75),
+                    (1.0), (2.5), (5.0), (7.5), (10.0), ('inf'::DOUBLE)),
+h AS (SELECT w.worker, b.bound::DOUBLE AS bound,
+             (SELECT COUNT(*) FROM o WHERE o.worker = w.worker AND o.s <= b.bound::DOUBLE) AS cnt
+      FROM w, b),
+r AS (SELECT *, lag(bound) OVER x AS pb, lag(cnt) OVER x AS pc,
+             max(cnt) OVER (PARTITION BY worker) AS total FROM h
+      WINDOW x AS (PARTITION BY worker ORDER BY bound)),
+p AS (SELECT worker,
+        CASE WHEN bound = 'inf'::DOUBLE THEN 10.0
+             ELSE coalesce(pb, 0) + (bound - coalesce(pb, 0)) * (0.95 * total - coalesce(pc, 0))
+                  / (cnt - coalesce(pc, 0)) END AS p95_seconds,
+        ROW_NUMBER() OVER (PARTITION BY worker ORDER BY bound) AS rn
+      FROM r WHERE total > 0 AND cnt >= 0.95 * total)
+SELECT w.worker, p.p95_seconds FROM w LEFT JOIN p ON p.worker = w.worker AND p.rn = 1
+"""
+
 HOST_ERROR_RATES_SQL = f"""
 WITH d AS (SELECT url, error, trim(url) AS u FROM {DISTINCT_LOG} r),
 h AS (SELECT CASE WHEN u LIKE 'http://%' OR u LIKE 'https://%'
