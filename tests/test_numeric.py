@@ -58,8 +58,9 @@ def test_rolling_plan_has_no_single_partition_exchange(spark):
 def test_exclusive_prefix_max(spark):
     rows = [(1, 5), (2, 3), (3, 9), (4, 1), (5, 10)]
     df = spark.createDataFrame(rows, "k long, v long").repartition(3)
-    got = {r["k"]: r["p"] for r in exclusive_prefix_max(df, "k", "v", "p").collect()}
-    assert got == {1: None, 2: 5, 3: 5, 4: 9, 5: 9}
+    out, overall = exclusive_prefix_max(df, "k", "v", "p")
+    got = {r["k"]: r["p"] for r in out.collect()}
+    assert got == {1: None, 2: 5, 3: 5, 4: 9, 5: 9} and overall == 10
 
 
 def test_top_n_and_bucket_join_agree_with_single_aggregate(spark):

@@ -46,9 +46,11 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_idx") -> tu
     return indexed, total
 
 
-def exclusive_prefix_max(df: DataFrame, key: str, value: str, name: str = "prefix_max") -> DataFrame:
+def exclusive_prefix_max(df: DataFrame, key: str, value: str,
+                         name: str = "prefix_max") -> tuple[DataFrame, object]:
     """For each row, the maximum of ``value`` over the rows with a strictly smaller ``key``
-    (NULL when there is none). ``key`` must be unique."""
+    (NULL when there is none); also returns the maximum over all rows. ``key`` must be
+    unique."""
     spark = df.sparkSession
     mid = _sorted_with_position(df, [F.col(key).asc()])
     maxima = mid.groupBy("_part").agg(F.max(value).alias("m")).collect()
@@ -61,6 +63,7 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str, name: str = "prefi
     carry_df = spark.createDataFrame(carry or [(0, None)], f"_part long, _carry {value_type}")
     w = (Window.partitionBy("_part").orderBy(key)
          .rowsBetween(Window.unboundedPreceding, -1))
-    return (mid.join(F.broadcast(carry_df), "_part")
-            .withColumn(name, F.greatest(F.col("_carry"), F.max(value).over(w)))
-            .drop("_mid", "_part", "_carry"))
+    out = (mid.join(F.broadcast(carry_df), "_part")
+           .withColumn(name, F.greatest(F.col("_carry"), F.max(value).over(w)))
+           .drop("_mid", "_part", "_carry"))
+    return out, best

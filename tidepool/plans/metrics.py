@@ -27,7 +27,7 @@ SPARK_CONTAINER = "spark-.*"
 
 
 def _samples(spark, data_dir):
-    return read_table(spark, data_dir, "metric_samples")
+    return read_table(spark, data_dir, "metric_samples", spread=True)
 
 
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:

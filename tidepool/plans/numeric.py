@@ -24,7 +24,7 @@ def composite_order():
 
 
 def _features(spark, data_dir) -> DataFrame:
-    return ops.math_features(read_table(spark, data_dir, "points"), "random_value")
+    return ops.math_features(read_table(spark, data_dir, "points", spread=True), "random_value")
 
 
 def math_features(spark: SparkSession, data_dir: str) -> DataFrame:

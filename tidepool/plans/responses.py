@@ -27,7 +27,7 @@ ENTITY_RECORD_SCHEMA = ("response_id bigint, url string, worker string, elapsed_
 
 
 def _log(spark, data_dir):
-    return read_table(spark, data_dir, "fetch_responses")
+    return read_table(spark, data_dir, "fetch_responses", spread=True)
 
 
 def _requests(spark, data_dir):

@@ -12,7 +12,7 @@ from tidepool.sources.tables import read_table
 def parse_scrapes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Samples parsed from every metrics page; skipped-line counts per page are written
     beside them (``<out>/skipped``) so broken exporters can be found."""
-    samples, skipped = ops.parse_scrapes(read_table(spark, data_dir, "fetch_responses"))
+    samples, skipped = ops.parse_scrapes(read_table(spark, data_dir, "fetch_responses", spread=True))
     out = out_dir or run_dir(spark, "scrape_report")
     skipped.write.mode("overwrite").parquet(f"{out}/skipped")
     return samples.select("response_id", "line_no", "metric", "series", "value", "ts")
@@ -20,5 +20,5 @@ def parse_scrapes(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def attach_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed samples with ``job`` and ``instance`` target labels attached."""
-    samples, _ = ops.parse_scrapes(read_table(spark, data_dir, "fetch_responses"))
+    samples, _ = ops.parse_scrapes(read_table(spark, data_dir, "fetch_responses", spread=True))
     return ops.attach_target_labels(samples)

@@ -11,7 +11,7 @@ from tidepool.sources.tables import read_table
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct space-separated token of the log lines with its count."""
-    return ops.word_count(read_table(spark, data_dir, "db_logs"), "line")
+    return ops.word_count(read_table(spark, data_dir, "db_logs", spread=True), "line")
 
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,7 +21,7 @@ def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token of each log line, with its position."""
-    return (ops.tokenize(read_table(spark, data_dir, "db_logs"), "line", keep=["line_id"])
+    return (ops.tokenize(read_table(spark, data_dir, "db_logs", spread=True), "line", keep=["line_id"])
             .select("line_id", F.col("pos").cast("int").alias("pos"), "word"))
 
 

@@ -13,9 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 from tidepool.session import table_path
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, read with the schema stored in its Parquet footer."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """One table of a data folder, read with the schema stored in its Parquet footer.
+
+    ``spread`` is for jobs with heavy per-row work (parsing, rendering, regular
+    expressions): see :func:`spread_rows`.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster when the scan yields fewer tasks than cores.
+
+    A file written as one row group is read by one task; heavy per-row work after it
+    would then run on one core. Large inputs already have enough splits, and for them
+    this is a no-op, so it never adds a shuffle at scale.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 def read_any(spark: SparkSession, uri: str, fmt: str = "parquet",

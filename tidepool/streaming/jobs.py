@@ -258,17 +258,19 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
     def sink(batch: DataFrame, batch_id: int) -> None:
         w_prev, emitted = _progress(spark, table, batch_id)
         rows = (batch.withColumn("_iu", F.unix_micros("ingested_at"))
-                .withColumn("_tu", F.unix_micros("ts")))
-        arrivals = rows.groupBy("_iu").agg(F.max("_tu").alias("_m"))
-        earlier = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
-        w_col = F.greatest(F.col("_w"), F.lit(w_prev).cast("bigint"))
-        judged = rows.join(earlier.select("_iu", w_col.alias("_w")), "_iu")
-        kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
-        batch_max = rows.agg(F.max("_tu")).first()[0]
+                .withColumn("_tu", F.unix_micros("ts"))).persist()
+        try:
+            arrivals = rows.groupBy("_iu").agg(F.max("_tu").alias("_m"))
+            earlier, batch_max = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
+            w_col = F.greatest(F.col("_w"), F.lit(w_prev).cast("bigint"))
+            judged = rows.join(earlier.select("_iu", w_col.alias("_w")), "_iu")
+            kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
+            (counters(kept).select(render_series("metric", "labels").alias("series"), "ts", "value",
+                                   F.floor(F.col("_tu") / HOUR_US).alias("ts_hour"))
+             .write.mode("append").partitionBy("ts_hour").parquet(f"{table}/kept"))
+        finally:
+            rows.unpersist()
         w_new = max([v for v in (w_prev, batch_max) if v is not None], default=None)
-        (counters(kept).select(render_series("metric", "labels").alias("series"), "ts", "value",
-                               F.floor(F.col("_tu") / HOUR_US).alias("ts_hour"))
-         .write.mode("append").partitionBy("ts_hour").parquet(f"{table}/kept"))
         until = emitted
         if w_new is not None:
             until = w_new - horizon
