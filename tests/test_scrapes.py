@@ -8,7 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from tests import scrape_reference as ref
+from tests import plain_scrape_parser as ref
 from tidepool.operators import scrapes
 
 FETCHED = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)

@@ -179,7 +179,7 @@ def memory_usage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("series", "name", "t", "value"))
 
 
-# --- reference SQL over views named metric_samples and metric_pushes -----------------
+# --- SQL stating each expected result, over views named metric_samples and metric_pushes
 
 def series_sql(labels: str = "labels", metric: str = "metric", drop: str | None = None) -> str:
     keys = f"map_keys({labels})"

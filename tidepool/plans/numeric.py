@@ -55,7 +55,7 @@ def rolling_composite_mean(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("id", "composite", "row_idx", "rolling_avg"))
 
 
-# Reference SQL over a view named points.
+# SQL stating each expected result, over a view named points.
 FEATURES_SQL = """
 WITH f AS (
   SELECT id, random_value, sin(random_value) AS sin_val, cos(random_value) AS cos_val,

@@ -202,7 +202,7 @@ def entity_records(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return json_scan(spark, out, ENTITY_RECORD_SCHEMA)
 
 
-# Reference SQL over views named fetch_responses and fetch_requests.
+# SQL stating each expected result, over views named fetch_responses and fetch_requests.
 DISTINCT_LOG = "(SELECT DISTINCT * FROM fetch_responses)"
 
 CLASSIFY_RESPONSES_SQL = f"""

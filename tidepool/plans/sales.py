@@ -60,7 +60,7 @@ def product_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.product_sales(typed_sales(spark, data_dir))
 
 
-# Reference SQL for the typed lines and both reports, over a view named sales_raw.
+# SQL stating the expected typed lines and reports, over a view named sales_raw.
 TYPED_SALES_SQL = r"""
 WITH typed AS (
   SELECT line_id, file_name, product, category,

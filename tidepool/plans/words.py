@@ -25,7 +25,7 @@ def tokenize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("line_id", F.col("pos").cast("int").alias("pos"), "word"))
 
 
-# Reference SQL over a view named db_logs.
+# SQL stating each expected result, over a view named db_logs.
 WORD_COUNT_SQL = """
 SELECT word, COUNT(*) AS count
 FROM (SELECT UNNEST(string_split(line, ' ')) AS word FROM db_logs WHERE line IS NOT NULL)
