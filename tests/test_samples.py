@@ -120,3 +120,10 @@ def test_latest_push_keeps_all_pushes_at_newest_time(spark):
         "push_id long, job string, worker string, pushed_at timestamp, metric string, "
         "labels map<string,string>, value double")
     assert sorted(r["push_id"] for r in ops.latest_push(pushes).collect()) == [2, 3, 4]
+
+
+def test_threshold_band(spark):
+    df = spark.createDataFrame([(0.1,), (0.5,), (0.99,), (1.0,), (float("nan"),), (None,)], "v double")
+    steps = [(None, "green"), (0.5, "yellow"), (1.0, "red")]
+    got = [r["band"] for r in ops.threshold_band(df, "v", steps).collect()]
+    assert got == ["green", "yellow", "yellow", "red", "green", "green"]

@@ -70,3 +70,14 @@ def test_jdbc_write_and_split_read(spark):
         "people", dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc))
     assert snap.columns[:2] == ["instance", "snapshot_ts"]
     assert snap.groupBy("instance").count().count() == 2 and snap.count() == 200
+
+
+def test_plain_text_log_search(spark, tmp_path):
+    from tidepool.operators.runbook import read_log_lines, search_logs
+
+    path = os.path.join(tmp_path, "server.log")
+    with open(path, "w") as f:  # made-up log lines
+        f.write("ok start\nERROR: login Failed\n\tDETAIL: retry\nschema migration done\n")
+    lines = read_log_lines(spark, path)
+    assert [r["line"] for r in search_logs(lines, ["failed"]).collect()] == ["ERROR: login Failed"]
+    assert search_logs(lines, ["upgrade", "migrat"]).count() == 1

@@ -83,6 +83,12 @@ def bucket_stats(df: DataFrame, key: str = "partition") -> DataFrame:
                                F.sum("sqrt_val").alias("sum_sqrt"))
 
 
+def global_sort(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Sort the whole table (a range-partitioned sort; end ``order`` with a unique key for
+    a deterministic result)."""
+    return df.orderBy(*order)
+
+
 def top_n(df: DataFrame, order: list[Column], n: int, rank: str = "rank") -> DataFrame:
     """The first ``n`` rows in an order, numbered from 1 (a per-task top-n, then a merge)."""
     top = df.orderBy(*order).limit(n)

@@ -257,6 +257,22 @@ def histogram_quantile(buckets: DataFrame, grid: Grid, q: float = 0.95,
             .select("group", "t", bucket_quantile(q, F.col("b")).alias("value")))
 
 
+def threshold_band(df: DataFrame, col: str, steps: list[tuple[float | None, str]],
+                   name: str = "band") -> DataFrame:
+    """Label a value by the highest step it reaches.
+
+    ``steps`` is ``[(None, base), (t1, label1), (t2, label2), ...]`` in increasing order,
+    for example ``[(None, "green"), (0.5, "yellow"), (1.0, "red")]``. NULL and NaN take the
+    base label.
+    """
+    v = F.col(col)
+    base = steps[0][1]
+    expr = F.lit(base)
+    for threshold, label_text in steps[1:]:
+        expr = F.when(~F.isnan(v) & (v >= F.lit(threshold)), F.lit(label_text)).otherwise(expr)
+    return df.withColumn(name, F.when(v.isNull(), F.lit(base)).otherwise(expr))
+
+
 def retain_recent(samples: DataFrame, as_of: Column, age_us: int) -> DataFrame:
     """Rows with ``ts >= as_of - age`` (newer rows, repeats included, stay)."""
     return samples.filter(F.col("ts") >= F.timestamp_micros(F.unix_micros(as_of) - F.lit(age_us)))

@@ -24,6 +24,10 @@ PANEL_STEP_US = 15 * SECOND_US
 RATE_RANGE_US = MINUTE_US
 LOOKBACK_US = 5 * MINUTE_US
 SPARK_CONTAINER = "spark-.*"
+# Dashboard colour steps: live workers turn green at two; request latency P95 turns
+# yellow at 0.5 s and red at 1 s.
+WORKER_BANDS = [(None, "red"), (2.0, "green")]
+LATENCY_BANDS = [(None, "green"), (0.5, "yellow"), (1.0, "red")]
 
 
 def _samples(spark, data_dir):
@@ -116,9 +120,7 @@ def _stat_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = No
 def workers_alive_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live workers now; red below two, green from two (NaN is red)."""
     latest = _stat_panel(spark, data_dir, "metrics_master_aliveWorkers_Value")
-    v = F.col("value")
-    band = F.when(F.isnan(v) | (v < 2), F.lit("red")).otherwise(F.lit("green"))
-    return latest.select("series", "value", band.alias("band"))
+    return ops.threshold_band(latest, "value", WORKER_BANDS).select("series", "value", "band")
 
 
 def active_apps_panel(spark: SparkSession, data_dir: str) -> DataFrame:

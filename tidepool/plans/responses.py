@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.parsing import strip_whitespace
 from tidepool.operators import responses as ops
+from tidepool.operators.enrich import build_urls
 from tidepool.session import run_dir
 from tidepool.sources.files import id_range, json_scan, json_sink
 from tidepool.sources.tables import path_exists, read_table
@@ -130,12 +131,6 @@ def range_post_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_urls(id_range(spark, 1, n + 1), POST_URL_TEMPLATE, "id").select("id", "url")
 
 
-def build_urls(df: DataFrame, template: str, id_col: str, name: str = "url") -> DataFrame:
-    """Fill ``{<id_col>}`` in a URL template with the decimal key."""
-    head, _, tail = template.partition("{" + id_col + "}")
-    return df.withColumn(name, F.concat(F.lit(head), F.col(id_col).cast("string"), F.lit(tail)))
-
-
 def _in_scope_posts(spark, data_dir) -> DataFrame:
     reqs = (_requests(spark, data_dir)
             .filter(ops.normalised_method(F.col("method")) == "GET")
