@@ -17,7 +17,7 @@ from tidepool.functions.series import label, render_series
 from tidepool.operators import samples as ops
 from tidepool.operators.samples import MINUTE_US, SECOND_US, Grid
 from tidepool.session import run_dir
-from tidepool.sources.tables import read_table
+from tidepool.sources.tables import read_table, spread_rows
 
 PANEL_SPAN_US = 15 * MINUTE_US
 PANEL_STEP_US = 15 * SECOND_US
@@ -31,19 +31,24 @@ LATENCY_BANDS = [(None, "green"), (0.5, "yellow"), (1.0, "red")]
 
 
 def _samples(spark, data_dir):
+    return read_table(spark, data_dir, "metric_samples")
+
+
+def _all_samples(spark, data_dir):
+    """Every sample, spread over the cluster before the per-row series rendering."""
     return read_table(spark, data_dir, "metric_samples", spread=True)
 
 
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per series and timestamp, repeats removed."""
-    return ops.dedupe_samples(_samples(spark, data_dir))
+    return ops.dedupe_samples(_all_samples(spark, data_dir))
 
 
 def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-transmit samples of Spark containers on eth0."""
     chosen = ops.select_series(_samples(spark, data_dir), "container_network_transmit_bytes_total",
                                equals={"interface": "eth0"}, matches={"name": SPARK_CONTAINER})
-    return ops.dedupe_samples(chosen).select("series", "ts", "value")
+    return ops.dedupe_samples(spread_rows(chosen)).select("series", "ts", "value")
 
 
 def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,21 +60,22 @@ def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
 def resample_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory gauge at every whole minute of its data, five-minute lookback."""
     memory = ops.select_series(_samples(spark, data_dir), "container_memory_usage_bytes")
-    return ops.resample(memory, Grid.whole_minutes(memory), LOOKBACK_US)
+    return ops.resample(spread_rows(memory), Grid.whole_minutes(memory), LOOKBACK_US)
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rate of every counter over one minute, at each whole minute."""
     samples = _samples(spark, data_dir)
     counters = samples.filter(F.col("metric").endswith("_total"))
-    return ops.counter_rate(counters, Grid.whole_minutes(counters), RATE_RANGE_US)
+    return ops.counter_rate(spread_rows(counters), Grid.whole_minutes(counters), RATE_RANGE_US)
 
 
 def histogram_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """P95 request latency from the scraped histogram buckets at every whole minute."""
     buckets = ops.select_series(_samples(spark, data_dir),
                                 "spark_http_request_duration_seconds_bucket")
-    return ops.histogram_quantile(buckets, Grid.whole_minutes(buckets), 0.95, LOOKBACK_US)
+    return ops.histogram_quantile(spread_rows(buckets), Grid.whole_minutes(buckets), 0.95,
+                                  LOOKBACK_US)
 
 
 RETAIN_AS_OF = dt.datetime(2026, 3, 3, tzinfo=dt.timezone.utc)
@@ -95,14 +101,14 @@ def latest_push(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct series per metric name."""
-    return ops.approx_distinct_series(_samples(spark, data_dir))
+    return ops.approx_distinct_series(_all_samples(spark, data_dir))
 
 
 def samples_table_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned samples partitioned by UTC day, then describe each partition."""
     out = out_dir or run_dir(spark, "samples_by_day")
     utc_day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / (24 * 60 * MINUTE_US)).cast("int"))
-    cleaned = ops.dedupe_samples(_samples(spark, data_dir)).withColumn("day", utc_day)
+    cleaned = ops.dedupe_samples(_all_samples(spark, data_dir)).withColumn("day", utc_day)
     cleaned.write.mode("overwrite").partitionBy("day").parquet(out)
     stored = spark.read.parquet(out)
     return (stored.groupBy(F.col("day").cast("date").alias("day"))
@@ -138,7 +144,7 @@ def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = No
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, metric, equals=equals, matches={"name": SPARK_CONTAINER})
     grid = Grid.trailing(ops.newest_ts(samples), PANEL_SPAN_US, PANEL_STEP_US)
-    rates = ops.counter_rate(chosen.withColumn("name", label("labels", "name")), grid,
+    rates = ops.counter_rate(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
                              RATE_RANGE_US, keep=["name"])
     return rates.select("series", "name", "t", "rate")
 
@@ -176,8 +182,8 @@ def memory_usage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = ops.select_series(samples, "container_memory_usage_bytes",
                                matches={"name": SPARK_CONTAINER})
     grid = Grid.trailing(ops.newest_ts(samples), PANEL_SPAN_US, PANEL_STEP_US)
-    return (ops.resample(chosen.withColumn("name", label("labels", "name")), grid, LOOKBACK_US,
-                         keep=["name"])
+    return (ops.resample(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
+                         LOOKBACK_US, keep=["name"])
             .select("series", "name", "t", "value"))
 
 

@@ -15,7 +15,7 @@ from tidepool.operators import responses as ops
 from tidepool.operators.enrich import build_urls
 from tidepool.session import run_dir
 from tidepool.sources.files import id_range, json_scan, json_sink
-from tidepool.sources.tables import path_exists, read_table
+from tidepool.sources.tables import path_exists, read_table, spread_rows
 
 POSTS_PREFIX = "https://api.example.test/posts/"
 ENTITIES_PREFIX = "https://catalog.example.test/api/v2/entities/"
@@ -28,7 +28,8 @@ ENTITY_RECORD_SCHEMA = ("response_id bigint, url string, worker string, elapsed_
 
 
 def _log(spark, data_dir):
-    return read_table(spark, data_dir, "fetch_responses", spread=True)
+    # Every report starts by de-duplicating on response_id, which spreads the rows.
+    return read_table(spark, data_dir, "fetch_responses")
 
 
 def _requests(spark, data_dir):
@@ -105,7 +106,7 @@ def upsert_latest_responses(spark: SparkSession, data_dir: str, target: str | No
 def responses_json_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole log written as JSON lines and read back with an inferred schema."""
     out = out_dir or run_dir(spark, "responses_json")
-    json_sink(_log(spark, data_dir), out)
+    json_sink(spread_rows(_log(spark, data_dir)), out)
     return json_scan(spark, out)
 
 
