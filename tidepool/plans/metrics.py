@@ -17,7 +17,7 @@ from tidepool.functions.series import label, render_series
 from tidepool.operators import samples as ops
 from tidepool.operators.samples import MINUTE_US, SECOND_US, Grid
 from tidepool.session import run_dir
-from tidepool.sources.tables import read_table, spread_rows
+from tidepool.sources.tables import read_table, spread_rows, utc_day, write_partitioned
 
 PANEL_SPAN_US = 15 * MINUTE_US
 PANEL_STEP_US = 15 * SECOND_US
@@ -84,11 +84,15 @@ RETAIN_AGE_US = 7 * 24 * 60 * MINUTE_US
 
 def retain_recent(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                   as_of: dt.datetime = RETAIN_AS_OF, age_us: int = RETAIN_AGE_US) -> DataFrame:
-    """Samples younger than seven days at ``as_of``, written as the new stored table."""
+    """Samples younger than seven days at ``as_of``, written as the new stored table.
+
+    The stored table is partitioned by UTC day, so the next retention run (and any
+    time-bounded query) prunes whole day folders instead of reading them.
+    """
     kept = ops.retain_recent(_samples(spark, data_dir), F.lit(as_of), age_us)
     out = out_dir or run_dir(spark, "retained_samples")
-    kept.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    write_partitioned(kept.withColumn("day", utc_day("ts")), out, "day", "metric")
+    return spark.read.parquet(out).select("metric", "labels", "ts", "value", "ingested_at")
 
 
 def latest_push(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +111,8 @@ def approx_distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def samples_table_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the cleaned samples partitioned by UTC day, then describe each partition."""
     out = out_dir or run_dir(spark, "samples_by_day")
-    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / (24 * 60 * MINUTE_US)).cast("int"))
-    cleaned = ops.dedupe_samples(_all_samples(spark, data_dir)).withColumn("day", utc_day)
-    cleaned.write.mode("overwrite").partitionBy("day").parquet(out)
+    cleaned = ops.dedupe_samples(_all_samples(spark, data_dir)).withColumn("day", utc_day("ts"))
+    write_partitioned(cleaned, out, "day", "series")
     stored = spark.read.parquet(out)
     return (stored.groupBy(F.col("day").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("samples"), F.countDistinct("series").alias("series")))

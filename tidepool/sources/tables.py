@@ -9,6 +9,7 @@ system URI (``s3a://`` included) the session has credentials for.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidepool.session import table_path
 
@@ -52,6 +53,27 @@ def write_any(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overwr
     writer.save(uri)
 
 
+def write_partitioned(df: DataFrame, uri: str, partition_col: str, spread_col: str,
+                      writers_per_partition: int = 16, fmt: str = "parquet",
+                      mode: str = "overwrite") -> None:
+    """Write a table partitioned by ``partition_col`` with a bounded number of files.
+
+    Rows are first shuffled by ``(partition_col, hash(spread_col) mod writers)``: each
+    partition value is written by at most ``writers_per_partition`` tasks, so a day that
+    holds a third of all rows is still written in parallel, and no task writes a small
+    file into every partition.
+    """
+    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(writers_per_partition))
+    (df.repartition(F.col(partition_col), salt)
+     .write.format(fmt).mode(mode).partitionBy(partition_col).save(uri))
+
+
+def utc_day(ts_col: str = "ts"):
+    """The UTC calendar day of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(
+        F.floor(F.unix_micros(F.col(ts_col)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def delta_available(spark: SparkSession) -> bool:
     """Whether the Delta Lake data source can be loaded in this session."""
     try:
