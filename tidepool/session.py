@@ -42,23 +42,28 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+_LOCAL_FALLBACK: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Reads ``spark.checkpoint.dir`` from the session. A local-mode session without it gets
-    a new temporary folder, which is then registered as the checkpoint folder too.
+    Reads ``spark.checkpoint.dir`` from the session (or the folder already set on the
+    Spark context). A local-mode session without either gets one new temporary folder
+    per application, registered as its checkpoint folder.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = _LOCAL_FALLBACK.get(sc.applicationId)
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; point it at shared storage every executor can reach")
         path = tempfile.mkdtemp(prefix="tidepool-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        _LOCAL_FALLBACK[sc.applicationId] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
