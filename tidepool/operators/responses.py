@@ -12,6 +12,7 @@ worker or host holding a third of all responses only ships one partial row per t
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -201,38 +202,54 @@ def json_has_keys(body: Column, keys: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
-def post_fields(ok: Column, body: Column, fallback_id: Column) -> list[Column]:
+def with_json_fields(df: DataFrame, body: str, keys: list[str], prefix: str = "_j_") -> DataFrame:
+    """Add the text of top-level JSON keys as ``<prefix><key>`` columns, parsing each body
+    once (``json_tuple``); strings come unquoted, JSON null or a missing key is NULL."""
+    names = [prefix + k for k in keys]
+    return df.select("*", F.json_tuple(F.col(body), *keys).alias(*names))
+
+
+def post_fields(df: DataFrame, ok: Column, body: str, fallback_id: Column) -> DataFrame:
     """Typed post fields: from the body when ``ok``, else the fallback id and NULLs."""
-    title = F.when(ok, json_text(body, "$.title"))
-    return [
-        F.when(ok, lenient_int(json_text(body, "$.id")))
-         .otherwise(fallback_id.try_cast("int")).alias("id"),
-        F.when(ok, lenient_int(json_text(body, "$.userId"))).alias("user_id"),
-        title.alias("title"),
-        F.char_length(title).alias("title_length"),
-    ]
+    parsed = with_json_fields(df, body, ["id", "userId", "title"])
+    title = F.when(ok, F.col("_j_title"))
+    return (parsed
+            .withColumn("id", F.when(ok, lenient_int(F.col("_j_id")))
+                        .otherwise(fallback_id.try_cast("int")))
+            .withColumn("user_id", F.when(ok, lenient_int(F.col("_j_userId"))))
+            .withColumn("title", title)
+            .withColumn("title_length", F.char_length(title))
+            .drop("_j_id", "_j_userId", "_j_title"))
+
+
+ENTITY_KEYS = {"name": "name", "pokedex_id": "id", "height": "height", "weight": "weight",
+               "base_xp": "base_experience"}
 
 
-def entity_fields(body: Column) -> list[Column]:
+def entity_fields(df: DataFrame, body: str) -> DataFrame:
     """Typed entity fields from a JSON body; a body that is not JSON gives NULLs."""
-    ok = is_json_object(body)
-    return [
-        F.when(ok, json_text(body, "$.name")).alias("name"),
-        F.when(ok, lenient_int(json_text(body, "$.id"))).alias("pokedex_id"),
-        F.when(ok, lenient_int(json_text(body, "$.height"))).alias("height"),
-        F.when(ok, lenient_int(json_text(body, "$.weight"))).alias("weight"),
-        F.when(ok, lenient_int(json_text(body, "$.base_experience"))).alias("base_xp"),
-    ]
+    ok = is_json_object(F.col(body))
+    parsed = with_json_fields(df, body, list(ENTITY_KEYS.values()))
+    out = parsed.withColumn("name", F.when(ok, F.col("_j_name")))
+    for name, key in ENTITY_KEYS.items():
+        if name != "name":
+            out = out.withColumn(name, F.when(ok, lenient_int(F.col("_j_" + key))))
+    return out.drop(*["_j_" + k for k in ENTITY_KEYS.values()])
 
 
 def json_fields(df: DataFrame, body_col: str, fields: dict[str, tuple[str, str]]) -> DataFrame:
     """Extract and type JSON paths: ``{name: (path, type)}``; ``int`` uses the lenient rule.
 
-    A missing path or a body that is not JSON gives NULL; the row stays.
+    A missing path or a body that is not JSON gives NULL; the row stays. When every path
+    is a top-level key (``$.key``) the body is parsed once for all of them.
     """
+    top_level = all(re.fullmatch(r"\$\.[A-Za-z_][A-Za-z0-9_]*", p) for p, _ in fields.values())
     out = df
+    if top_level:
+        keys = list(dict.fromkeys(p[2:] for p, _ in fields.values()))
+        out = with_json_fields(out, body_col, keys, prefix="_jf_")
     for name, (path, dtype) in fields.items():
-        raw = json_text(F.col(body_col), path)
+        raw = F.col("_jf_" + path[2:]) if top_level else json_text(F.col(body_col), path)
         if dtype in ("int", "integer"):
             value = lenient_int(raw)
         elif dtype == "string":
@@ -240,6 +257,8 @@ def json_fields(df: DataFrame, body_col: str, fields: dict[str, tuple[str, str]]
         else:
             value = raw.try_cast(dtype)
         out = out.withColumn(name, value)
+    if top_level:
+        out = out.drop(*["_jf_" + k for k in keys])
     return out
 
 

@@ -146,8 +146,8 @@ def post_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed post records; a failed request keeps its input id and worker."""
     scoped = _in_scope_posts(spark, data_dir)
     ok = F.col("error").isNull() & ops.is_json_object(F.col("body"))
-    return scoped.select("response_id", *ops.post_fields(ok, F.col("body"), F.col("item_id")),
-                         "worker")
+    return ops.post_fields(scoped, ok, "body", F.col("item_id")).select(
+        "response_id", "id", "user_id", "title", "title_length", "worker")
 
 
 def post_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -176,8 +176,8 @@ def post_records_strict(spark: SparkSession, data_dir: str, out_dir: str | None
         raise RuntimeError(f"post records job failed at response_id {row['response_id']}: "
                            f"{row['problem']}")
     out = out_dir or run_dir(spark, "post_records_strict")
-    records = scoped.select("response_id", *ops.post_fields(F.lit(True), body, F.col("item_id")),
-                            "worker")
+    records = ops.post_fields(scoped, F.lit(True), "body", F.col("item_id")).select(
+        "response_id", "id", "user_id", "title", "title_length", "worker")
     json_sink(records, out)
     return json_scan(spark, out, POST_RECORD_SCHEMA)
 
@@ -187,8 +187,9 @@ def entity_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
                                  ["url", "worker", "elapsed_ms", "body", "error"])
     scoped = log.filter(F.col("error").isNull()
                         & strip_whitespace(F.col("url")).startswith(ENTITIES_PREFIX))
-    return scoped.select("response_id", "url", "worker", "elapsed_ms",
-                         *ops.entity_fields(F.col("body")))
+    return ops.entity_fields(scoped, "body").select(
+        "response_id", "url", "worker", "elapsed_ms", "name", "pokedex_id", "height", "weight",
+        "base_xp")
 
 
 def entity_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
