@@ -143,6 +143,15 @@ def http_requests_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.select("series", label("labels", "worker").alias("worker"), "value")
 
 
+def latency_p95_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """P95 request latency now, per label set without ``le``: yellow from 0.5 s, red from 1 s."""
+    samples = _samples(spark, data_dir)
+    buckets = ops.select_series(samples, "spark_http_request_duration_seconds_bucket")
+    now = Grid(F.unix_micros(ops.newest_ts(samples)), MINUTE_US, F.lit(1))
+    p95 = ops.histogram_quantile(spread_rows(buckets), now, 0.95, LOOKBACK_US)
+    return ops.threshold_band(p95, "value", LATENCY_BANDS).select("group", "value", "band")
+
+
 def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None) -> DataFrame:
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, metric, equals=equals, matches={"name": SPARK_CONTAINER})
@@ -364,6 +373,31 @@ SELECT grp AS "group", {_ts("t_us")} AS t,
 FROM p WHERE rn = 1
 """
 
+LATENCY_P95_PANEL_SQL = f"""
+WITH s AS (SELECT {SERIES} AS series, {series_sql(drop="le")} AS grp, labels['le'] AS le,
+                  {TS_US} AS ts_us, value
+           FROM metric_samples WHERE metric = 'spark_http_request_duration_seconds_bucket'),
+g AS (SELECT max({TS_US}) AS t_us FROM metric_samples),
+l AS ({_asof_grid_sql("s", "g", 5 * MINUTE_US, extra=", grp, le")}),
+n AS (SELECT grp, t_us, CASE WHEN le = '+Inf' THEN 'inf'::DOUBLE ELSE TRY_CAST(le AS DOUBLE) END AS bound,
+             value AS cnt FROM l),
+o AS (SELECT *, lag(bound) OVER w AS prev_bound, lag(cnt) OVER w AS prev_cnt,
+             max(CASE WHEN bound = 'inf'::DOUBLE THEN cnt END) OVER (PARTITION BY grp, t_us) AS total,
+             max(CASE WHEN bound < 'inf'::DOUBLE THEN bound END) OVER (PARTITION BY grp, t_us) AS top
+      FROM n WINDOW w AS (PARTITION BY grp, t_us ORDER BY bound)),
+p AS (SELECT *, ROW_NUMBER() OVER (PARTITION BY grp, t_us ORDER BY bound) AS rn FROM o
+      WHERE total > 0 AND cnt >= 0.95 * total),
+q AS (SELECT grp AS "group",
+        CASE WHEN bound = 'inf'::DOUBLE THEN top
+             ELSE coalesce(prev_bound, 0) + (bound - coalesce(prev_bound, 0))
+                  * (0.95 * total - coalesce(prev_cnt, 0)) / (cnt - coalesce(prev_cnt, 0)) END AS value
+      FROM p WHERE rn = 1)
+SELECT "group", value,
+  CASE WHEN value IS NULL OR isnan(value) THEN 'green' WHEN value >= 1.0 THEN 'red'
+       WHEN value >= 0.5 THEN 'yellow' ELSE 'green' END AS band
+FROM q
+"""
+
 RETAIN_RECENT_SQL = """
 SELECT metric, labels, ts, value, ingested_at FROM metric_samples
 WHERE ts >= TIMESTAMPTZ '2026-02-24 00:00:00+00'
