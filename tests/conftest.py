@@ -23,12 +23,14 @@ def spark():
         app_name="tidepool-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
-            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.memory": "8g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get("spark.checkpoint.dir", None):
+        # Only when the environment names no shared folder: a local one for the tests.
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "checkpoints"))
     yield session
 
 
