@@ -73,3 +73,12 @@ def test_top_n_and_bucket_join_agree_with_single_aggregate(spark):
         sorted(tuple(r) for r in single.collect())
     top = ops.top_n(df.select("id", "composite"), [F.col("composite").desc(), F.col("id")], 3).collect()
     assert [r["rank"] for r in top] == [1, 2, 3]
+
+
+def test_random_column_keyed_is_repeatable_and_in_range(spark):
+    df = spark.range(0, 2000)
+    a = [r["random_value"] for r in ops.random_column(df, seed=3, key="id").orderBy("id").collect()]
+    b = [r["random_value"] for r in ops.random_column(df.repartition(5), seed=3, key="id").orderBy("id").collect()]
+    assert a == b and all(0.0 <= v < 1.0 for v in a) and len(set(a)) > 1990
+    seeded = ops.random_column(df, seed=1).agg(F.min("random_value"), F.max("random_value")).first()
+    assert 0.0 <= seeded[0] and seeded[1] < 1.0

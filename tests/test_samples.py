@@ -127,3 +127,11 @@ def test_threshold_band(spark):
     steps = [(None, "green"), (0.5, "yellow"), (1.0, "red")]
     got = [r["band"] for r in ops.threshold_band(df, "v", steps).collect()]
     assert got == ["green", "yellow", "yellow", "red", "green", "green"]
+
+
+def test_latency_histogram_successes_only(spark):
+    log = spark.createDataFrame(
+        [(1, "w", 200, 20.0, None), (2, "w", 500, 40.0, "HTTP 500"), (3, "w", None, 5.0, "timeout")],
+        "response_id long, worker string, status_code int, elapsed_ms double, error string")
+    rows = {r["le"]: r for r in latency_histogram(log, successes_only=True).collect()}
+    assert rows["+Inf"]["bucket_count"] == 1 and rows["+Inf"]["count"] == 1

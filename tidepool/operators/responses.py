@@ -94,15 +94,16 @@ def request_counter(log: DataFrame) -> DataFrame:
 
 
 def latency_histogram(log: DataFrame, bounds=DEFAULT_BUCKETS,
-                      observed: Column | None = None) -> DataFrame:
+                      observed: Column | None = None, successes_only: bool = False) -> DataFrame:
     """Cumulative latency histogram per worker: ``worker, le, bucket_count, sum_seconds, count``.
 
     One aggregate computes every bucket (``count_if(latency <= bound)``), so the log is
     read and shuffled once however many bounds there are. ``observed`` selects the
-    responses that enter the histogram; by default those with a status code.
+    responses that enter the histogram; by default those with a status code, or only the
+    successful ones with ``successes_only``.
     """
     if observed is None:
-        observed = F.col("status_code").isNotNull()
+        observed = F.col("error").isNull() if successes_only else F.col("status_code").isNotNull()
     d = distinct_responses(log, ["worker", "status_code", "error", "elapsed_ms"]).filter(observed)
     latency = F.col("elapsed_ms") / 1000.0
     buckets = [F.struct(F.lit(bound_label(b)).alias("le"),
