@@ -54,3 +54,17 @@ def test_latest_per_key_ties_by_greatest_id(spark):
                                 "response_id long, req_id long, fetched_at timestamp")
     got = {r["req_id"]: r["response_id"] for r in ops.latest_per_key(log).collect()}
     assert got == {10: 2, 11: 3}
+
+
+def test_merge_keeps_newest_per_request_across_runs(spark, tmp_path):
+    import datetime as dt
+
+    t = dt.datetime(2026, 3, 2)
+    cols = "response_id long, req_id long, status_code int, fetched_at timestamp"
+    first = spark.createDataFrame([(1, 10, 500, t), (2, 11, 200, t)], cols)
+    later = spark.createDataFrame([(3, 10, 200, t + dt.timedelta(minutes=1)),
+                                   (4, 11, 503, t - dt.timedelta(minutes=1)), (5, 12, 200, t)], cols)
+    target = os.path.join(tmp_path, "latest")
+    jobs.merge_latest_responses(spark, first, target)
+    got = {r["req_id"]: r["response_id"] for r in jobs.merge_latest_responses(spark, later, target).collect()}
+    assert got == {10: 3, 11: 2, 12: 5}

@@ -79,13 +79,16 @@ def host_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_latest_responses(spark: SparkSession, updates: DataFrame, target: str,
-                           key: str = "req_id") -> DataFrame:
+                           key: str = "req_id", fmt: str = "parquet") -> DataFrame:
     """Merge responses into the table at ``target``, keeping each key's newest response.
 
-    The merged result is checkpointed to the shared folder first, which cuts its lineage
-    to the old files, and then overwrites the target; a lost executor recomputes from the
-    checkpoint, never from a half-replaced target.
+    Parquet: the merged result is checkpointed to the shared folder first, which cuts its
+    lineage to the old files, and then overwrites the target; a lost executor recomputes
+    from the checkpoint, never from a half-replaced target. Delta (``fmt="delta"``, needs
+    the Delta package): a ``MERGE`` that only rewrites the files holding changed keys.
     """
+    if fmt == "delta":
+        return _merge_into_delta(spark, updates, target, key)
     incoming = updates.dropDuplicates(["response_id"])
     if path_exists(spark, target):
         current = spark.read.parquet(target)
@@ -95,6 +98,23 @@ def merge_latest_responses(spark: SparkSession, updates: DataFrame, target: str,
     return spark.read.parquet(target)
 
 
+def _merge_into_delta(spark: SparkSession, updates: DataFrame, target: str, key: str) -> DataFrame:
+    from delta.tables import DeltaTable
+
+    newest = ops.latest_per_key(updates.dropDuplicates(["response_id"]), key=key)
+    if not path_exists(spark, target):
+        newest.write.format("delta").save(target)
+    else:
+        newer = ("s.fetched_at > t.fetched_at OR "
+                 "(s.fetched_at = t.fetched_at AND s.response_id > t.response_id)")
+        (DeltaTable.forPath(spark, target).alias("t")
+         .merge(newest.alias("s"), f"t.{key} = s.{key}")
+         .whenMatchedUpdateAll(condition=newer)
+         .whenNotMatchedInsertAll()
+         .execute())
+    return spark.read.format("delta").load(target)
+
+
 def upsert_latest_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The response log merged into a table keyed by request."""
     target = target or run_dir(spark, "latest_responses")
