@@ -255,8 +255,15 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
     stream = stream_source(spark, source, SAMPLE_SCHEMA, files_per_batch=files_per_batch)
     horizon = lateness_us + range_us
 
+    last: dict[int, tuple] = {}
+
     def sink(batch: DataFrame, batch_id: int) -> None:
-        w_prev, emitted = _progress(spark, table, batch_id)
+        # The previous batch's progress is kept in memory; after a restart (or a replay)
+        # it is read back from the progress table.
+        if batch_id - 1 in last:
+            w_prev, emitted = last[batch_id - 1]
+        else:
+            w_prev, emitted = _progress(spark, table, batch_id)
         rows = (batch.withColumn("_iu", F.unix_micros("ingested_at"))
                 .withColumn("_tu", F.unix_micros("ts"))).persist()
         try:
@@ -281,6 +288,8 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
                 write_batch(rates, f"{table}/emitted", batch_id)
         progress = spark.createDataFrame([(w_new, until)], "w_us bigint, emitted_until_us bigint")
         write_batch(progress, f"{table}/progress", batch_id)
+        last.clear()
+        last[batch_id] = (w_new, until)
 
     run_until_drained(_start(stream, sink, checkpoint))
     flush_counter_rate(spark, table, range_us)
