@@ -26,7 +26,7 @@ def test_rolling_mean_small_frame(spark):
     assert got == [8.0, 7.0, 6.0, 4.0]
 
 
-@pytest.mark.parametrize("block", [5, 7, 64])
+@pytest.mark.parametrize("block", [1, 2, 5, 7, 64])
 def test_rolling_mean_equals_plain_window(spark, block):
     rnd = random.Random(block)
     values = [None if rnd.random() < 0.1 else round(rnd.random(), 2) for _ in range(300)]

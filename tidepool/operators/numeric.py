@@ -117,15 +117,17 @@ def rolling_mean(indexed: DataFrame, value_col: str, size: int = 1000, idx: str
 
     Early rows use a shorter frame; NULL values are skipped and an all-NULL frame gives
     NULL. The sum is exact (decimal), so the mean is the correctly rounded value up to
-    the 18th decimal. Each block of ``block`` rows is one window partition.
+    the 18th decimal. Row ``i`` is copied into blocks ``i div block`` through
+    ``(i + size - 1) div block``, so every block holds the ``size - 1`` rows before its
+    own rows and each frame is complete inside one window partition; with
+    ``block >= size - 1`` that is at most two copies of a row.
     """
-    if block < size:
-        raise ValueError("block must hold at least one frame")
+    if block < 1 or size < 1:
+        raise ValueError("block and size must be positive")
     i = F.col(idx)
     own = F.floor(i / F.lit(block)).cast("long")
-    halo = F.when(i % F.lit(block) >= F.lit(block - size + 1), own + 1)
-    copies = indexed.withColumn("_blk", F.explode(F.filter(F.array(own, halo),
-                                                             lambda b: b.isNotNull())))
+    last = F.floor((i + F.lit(size - 1)) / F.lit(block)).cast("long")
+    copies = indexed.withColumn("_blk", F.explode(F.sequence(own, last)))
     w = Window.partitionBy("_blk").orderBy(idx)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     v = F.col(value_col).cast(EXACT)
