@@ -150,3 +150,46 @@ def test_response_ingest_and_request_metrics(spark, tmp_path):
         assert metrics[w]["successes"] == sum(1 for r in mine if r["error"] is None)
         assert metrics[w]["errors"] == sum(1 for r in mine if r["error"] is not None)
         assert metrics[w]["p95_seconds"] is not None
+
+
+def test_request_metrics_survive_restart(spark, tmp_path):
+    from tidepool.operators.responses import latency_quantile
+
+    resp_schema = jobs.RESPONSE_SCHEMA
+    base = T0.replace(tzinfo=None)
+    rnd = random.Random(5)
+    rows = []
+    for i in range(120):
+        status = rnd.choice([200, 200, 200, 404, 503, None])
+        err = None if status == 200 else (f"HTTP {status}" if status else "ConnectTimeout: made up")
+        rows.append((i, i, f"https://t.test/{i}", status, "{}", "application/json",
+                     rnd.uniform(1, 3000), rnd.choice(["w0", "w1", "spark-worker-1"]), err,
+                     base + dt.timedelta(seconds=i)))
+    rows += [rows[3], rows[70], rows[71]]  # copies arriving later
+    feed = os.path.join(tmp_path, "feed")
+    os.makedirs(feed)
+    table, ckpt = os.path.join(tmp_path, "t"), os.path.join(tmp_path, "c")
+
+    def stage(part, start):
+        for k, chunk in enumerate([part[j:j + 25] for j in range(0, len(part), 25)]):
+            tmp = tempfile.mkdtemp()
+            spark.createDataFrame(chunk, resp_schema).coalesce(1).write.mode("overwrite").parquet(tmp)
+            (src,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+            dst = os.path.join(feed, f"r-{start + k:03d}.parquet")
+            shutil.copy(os.path.join(tmp, src), dst)
+            os.utime(dst, (1_700_000_000 + start + k, 1_700_000_000 + start + k))
+
+    stage(rows[:60], 0)
+    jobs.stream_request_metrics(spark, feed, table, ckpt, files_per_batch=1)
+    stage(rows[60:], 10)
+    got = {r["worker"]: r for r in jobs.stream_request_metrics(spark, feed, table, ckpt,
+                                                                files_per_batch=1).collect()}
+    log = spark.createDataFrame(rows, resp_schema)
+    p95 = {r["worker"]: r["p95_seconds"] for r in latency_quantile(log).collect()}
+    distinct = log.dropDuplicates(["response_id"]).collect()
+    for w, row in got.items():
+        mine = [r for r in distinct if r["worker"] == w]
+        assert row["successes"] == sum(1 for r in mine if r["error"] is None)
+        assert row["errors"] == sum(1 for r in mine if r["error"] is not None)
+        assert row["p95_seconds"] == p95[w]
+    assert set(got) == {"w0", "w1", "spark-worker-1"}
