@@ -135,3 +135,32 @@ def test_latency_histogram_successes_only(spark):
         "response_id long, worker string, status_code int, elapsed_ms double, error string")
     rows = {r["le"]: r for r in latency_histogram(log, successes_only=True).collect()}
     assert rows["+Inf"]["bucket_count"] == 1 and rows["+Inf"]["count"] == 1
+
+
+def test_panels_with_explicit_now_equal_default(spark, sf_small):
+    from tidepool.plans import metrics
+
+    # Collected timestamps are naive in the session time zone, which the tests set to UTC.
+    newest = spark.read.parquet(f"{sf_small}/metric_samples.parquet").agg(F.max("ts")).first()[0]
+    newest = newest.replace(tzinfo=dt.timezone.utc)
+    for job in (metrics.cpu_usage_panel, metrics.workers_alive_panel, metrics.memory_usage_panel,
+                metrics.latency_p95_panel):
+        default = sorted(map(tuple, job(spark, sf_small).collect()))
+        given = sorted(map(tuple, job(spark, sf_small, at=newest).collect()))
+        assert default == given, job.__name__
+
+
+def test_retention_prunes_day_partitions(spark, tmp_path):
+    import os
+
+    from tidepool.sources.tables import utc_day, write_partitioned
+
+    rows = [("m", {}, T0 - dt.timedelta(days=d), float(d), T0) for d in range(10)]
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("day", utc_day("ts"))
+    out = os.path.join(tmp_path, "by_day")
+    write_partitioned(df, out, "day", "metric")
+    stored = spark.read.parquet(out)
+    kept = ops.retain_recent(stored, F.lit(T0), 3 * 24 * 60 * ops.MINUTE_US)
+    assert sorted(r["value"] for r in kept.collect()) == [0.0, 1.0, 2.0, 3.0]
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan

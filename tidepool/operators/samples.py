@@ -273,9 +273,18 @@ def threshold_band(df: DataFrame, col: str, steps: list[tuple[float | None, str]
     return df.withColumn(name, F.when(v.isNull(), F.lit(base)).otherwise(expr))
 
 
-def retain_recent(samples: DataFrame, as_of: Column, age_us: int) -> DataFrame:
-    """Rows with ``ts >= as_of - age`` (newer rows, repeats included, stay)."""
-    return samples.filter(F.col("ts") >= F.timestamp_micros(F.unix_micros(as_of) - F.lit(age_us)))
+def retain_recent(samples: DataFrame, as_of: Column, age_us: int, day_col: str = "day") -> DataFrame:
+    """Rows with ``ts >= as_of - age`` (newer rows, repeats included, stay).
+
+    When the table is partitioned by UTC day (``day_col``), the same bound is applied to
+    the day too, so whole older day folders are pruned instead of read.
+    """
+    cutoff_us = F.unix_micros(as_of) - F.lit(age_us)
+    kept = samples.filter(F.col("ts") >= F.timestamp_micros(cutoff_us))
+    if day_col in samples.columns:
+        cutoff_day = F.date_from_unix_date(F.floor(cutoff_us / F.lit(86_400_000_000)).cast("int"))
+        kept = kept.filter(F.col(day_col) >= cutoff_day)
+    return kept
 
 
 def latest_push(pushes: DataFrame, keys: tuple[str, ...] = ("job", "worker")) -> DataFrame:

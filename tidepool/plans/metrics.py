@@ -4,6 +4,9 @@ Each function reads ``metric_samples`` (or ``metric_pushes``) from a data folder
 dashboard panels are the tables behind a Spark cluster dashboard: live workers, active
 applications, successful requests by worker, request latency P95, and CPU, memory,
 network and disk per container over the last 15 minutes.
+
+"Now" is the newest sample time by default, which costs a scan of the ``ts`` column;
+a dashboard that knows its clock passes ``at`` and skips that scan.
 """
 
 from __future__ import annotations
@@ -51,10 +54,15 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.dedupe_samples(spread_rows(chosen)).select("series", "ts", "value")
 
 
-def latest_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def _now(samples: DataFrame, at: dt.datetime | None):
+    """The evaluation time: ``at`` when given (no scan), else the newest sample time."""
+    return F.lit(at) if at is not None else ops.newest_ts(samples)
+
+
+def latest_value(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Newest sample of every series at the end of the data, five-minute lookback."""
     samples = _samples(spark, data_dir)
-    return ops.latest_value(samples, ops.newest_ts(samples), LOOKBACK_US)
+    return ops.latest_value(samples, _now(samples, at), LOOKBACK_US)
 
 
 def resample_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,80 +128,83 @@ def samples_table_write(spark: SparkSession, data_dir: str, out_dir: str | None
 
 # --- dashboard panels ---------------------------------------------------------------
 
-def _stat_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None) -> DataFrame:
+def _stat_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None,
+                at: dt.datetime | None = None) -> DataFrame:
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, metric, equals=equals)
-    return ops.latest_value(chosen, ops.newest_ts(samples), LOOKBACK_US, keep=["labels"])
+    return ops.latest_value(chosen, _now(samples, at), LOOKBACK_US, keep=["labels"])
 
 
-def workers_alive_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def workers_alive_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Live workers now; red below two, green from two (NaN is red)."""
-    latest = _stat_panel(spark, data_dir, "metrics_master_aliveWorkers_Value")
+    latest = _stat_panel(spark, data_dir, "metrics_master_aliveWorkers_Value", at=at)
     return ops.threshold_band(latest, "value", WORKER_BANDS).select("series", "value", "band")
 
 
-def active_apps_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def active_apps_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Active applications now."""
-    return _stat_panel(spark, data_dir, "metrics_master_apps_Value").select("series", "value")
+    return _stat_panel(spark, data_dir, "metrics_master_apps_Value", at=at).select("series", "value")
 
 
-def http_requests_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def http_requests_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Successful requests by worker: the counter's current value."""
-    latest = _stat_panel(spark, data_dir, "spark_http_requests_total", equals={"status": "success"})
+    latest = _stat_panel(spark, data_dir, "spark_http_requests_total", equals={"status": "success"},
+                         at=at)
     return latest.select("series", label("labels", "worker").alias("worker"), "value")
 
 
-def latency_p95_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_p95_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """P95 request latency now, per label set without ``le``: yellow from 0.5 s, red from 1 s."""
     samples = _samples(spark, data_dir)
     buckets = ops.select_series(samples, "spark_http_request_duration_seconds_bucket")
-    now = Grid(F.unix_micros(ops.newest_ts(samples)), MINUTE_US, F.lit(1))
+    now = Grid(F.unix_micros(_now(samples, at)), MINUTE_US, F.lit(1))
     p95 = ops.histogram_quantile(spread_rows(buckets), now, 0.95, LOOKBACK_US)
     return ops.threshold_band(p95, "value", LATENCY_BANDS).select("group", "value", "band")
 
 
-def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None) -> DataFrame:
+def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None,
+                at: dt.datetime | None = None) -> DataFrame:
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, metric, equals=equals, matches={"name": SPARK_CONTAINER})
-    grid = Grid.trailing(ops.newest_ts(samples), PANEL_SPAN_US, PANEL_STEP_US)
+    grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
     rates = ops.counter_rate(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
                              RATE_RANGE_US, keep=["name"])
     return rates.select("series", "name", "t", "rate")
 
 
-def cpu_usage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cpu_usage_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """CPU seconds per second of each Spark container, last 15 minutes."""
-    return _rate_panel(spark, data_dir, "container_cpu_usage_seconds_total")
+    return _rate_panel(spark, data_dir, "container_cpu_usage_seconds_total", at=at)
 
 
-def network_tx_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_tx_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Bytes per second sent on eth0 by each Spark container, last 15 minutes."""
     return _rate_panel(spark, data_dir, "container_network_transmit_bytes_total",
-                       equals={"interface": "eth0"})
+                       equals={"interface": "eth0"}, at=at)
 
 
-def network_rx_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_rx_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Bytes per second received on eth0 by each Spark container, last 15 minutes."""
     return _rate_panel(spark, data_dir, "container_network_receive_bytes_total",
-                       equals={"interface": "eth0"})
+                       equals={"interface": "eth0"}, at=at)
 
 
-def disk_read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def disk_read_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Bytes per second read from disk by each Spark container, last 15 minutes."""
-    return _rate_panel(spark, data_dir, "container_fs_reads_bytes_total")
+    return _rate_panel(spark, data_dir, "container_fs_reads_bytes_total", at=at)
 
 
-def disk_write_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def disk_write_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Bytes per second written to disk by each Spark container, last 15 minutes."""
-    return _rate_panel(spark, data_dir, "container_fs_writes_bytes_total")
+    return _rate_panel(spark, data_dir, "container_fs_writes_bytes_total", at=at)
 
 
-def memory_usage_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+def memory_usage_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Memory bytes of each Spark container at every 15 s of the last 15 minutes."""
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, "container_memory_usage_bytes",
                                matches={"name": SPARK_CONTAINER})
-    grid = Grid.trailing(ops.newest_ts(samples), PANEL_SPAN_US, PANEL_STEP_US)
+    grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
     return (ops.resample(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
                          LOOKBACK_US, keep=["name"])
             .select("series", "name", "t", "value"))
