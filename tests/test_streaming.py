@@ -193,3 +193,23 @@ def test_request_metrics_survive_restart(spark, tmp_path):
         assert row["errors"] == sum(1 for r in mine if r["error"] is not None)
         assert row["p95_seconds"] == p95[w]
     assert set(got) == {"w0", "w1", "spark-worker-1"}
+
+
+def test_bounded_dedupe_state_gives_the_same_table(spark, tmp_path):
+    resp_schema = jobs.RESPONSE_SCHEMA
+    base = T0.replace(tzinfo=None)
+    rows = [(i, i, f"https://t.test/{i}", 200, "{}", "application/json", 5.0, "w", None,
+             base + dt.timedelta(seconds=i)) for i in range(30)]
+    rows += rows[10:14]  # copies arriving in a later file, within the window
+    feed = os.path.join(tmp_path, "feed")
+    os.makedirs(feed)
+    for k, chunk in enumerate([rows[:17], rows[17:]]):
+        tmp = tempfile.mkdtemp()
+        spark.createDataFrame(chunk, resp_schema).coalesce(1).write.mode("overwrite").parquet(tmp)
+        (src,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+        dst = os.path.join(feed, f"r-{k}.parquet")
+        shutil.copy(os.path.join(tmp, src), dst)
+        os.utime(dst, (1_700_000_000 + k, 1_700_000_000 + k))
+    landed = jobs.ingest_responses(spark, feed, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "c"),
+                                   files_per_batch=1, dedupe_window="1 hour")
+    assert sorted(r["response_id"] for r in landed.collect()) == list(range(30))

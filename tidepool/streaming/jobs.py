@@ -23,8 +23,8 @@ and restarts.
   with a distributed prefix maximum over arrival times in each micro-batch.
 
 State notes: the de-duplication state of ``ingest_responses`` and
-``stream_request_metrics`` holds every response id; use the RocksDB state store provider
-for large logs. ``stream_latest_value`` keeps one row per series and
+``stream_request_metrics`` holds every response id unless ``dedupe_window`` bounds it to
+a span of ``fetched_at``; use the RocksDB state store provider for large logs. ``stream_latest_value`` keeps one row per series and
 ``stream_request_metrics`` one per worker.
 """
 
@@ -123,11 +123,27 @@ def read_samples_table(spark: SparkSession, table: str) -> DataFrame:
 
 # --- response ingest ------------------------------------------------------------------
 
+def distinct_responses_stream(stream: DataFrame, dedupe_window: str | None = None) -> DataFrame:
+    """Responses with repeated rows once.
+
+    Without ``dedupe_window`` the state keeps every response id seen (exact for any
+    delay between copies). With a window such as ``"1 hour"`` the state only covers that
+    span of ``fetched_at`` (copies share it, being identical rows), so it stays bounded;
+    rows arriving later than the window behind the newest ``fetched_at`` are dropped.
+    """
+    if dedupe_window is None:
+        return stream.dropDuplicates(["response_id"])
+    return (stream.withWatermark("fetched_at", dedupe_window)
+            .dropDuplicatesWithinWatermark(["response_id"]))
+
+
 def ingest_responses(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_batch: int | None = None) -> DataFrame:
+                     files_per_batch: int | None = None,
+                     dedupe_window: str | None = None) -> DataFrame:
     """Land response batches into one table, one row per response id, exactly once."""
-    stream = (stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch)
-              .dropDuplicates(["response_id"]))
+    stream = distinct_responses_stream(
+        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
+        dedupe_window)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
@@ -162,10 +178,12 @@ def read_latest_values(spark: SparkSession, table: str) -> DataFrame:
 # --- request metrics --------------------------------------------------------------------
 
 def stream_request_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
-                           files_per_batch: int | None = None, q: float = 0.95) -> DataFrame:
+                           files_per_batch: int | None = None, q: float = 0.95,
+                           dedupe_window: str | None = None) -> DataFrame:
     """Running success and error counts and the latency histogram per worker."""
-    stream = (stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch)
-              .dropDuplicates(["response_id"]))
+    stream = distinct_responses_stream(
+        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
+        dedupe_window)
     observed = F.col("status_code").isNotNull()
     latency = F.col("elapsed_ms") / 1000.0
     buckets = [F.count_if(observed & (latency <= F.lit(b))).alias(f"le_{i}")
