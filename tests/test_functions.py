@@ -45,3 +45,10 @@ def test_case_insensitive_search_uses_simple_mapping(spark):
     assert failed == ["Login FAILED", "FAİLED twice"]
     up = [r[0] for r in df.filter(contains_any_ignore_case(F.col("line"), ["upgrade", "migrat"])).collect()]
     assert up == ["Migration step", "pg_upgrade ran"]
+
+
+def test_text_length_counts_code_points(spark):
+    from tidepool.operators.responses import text_length
+
+    df = spark.createDataFrame([("é😀",), ("",), (None,)], "title string")
+    assert [r["title_length"] for r in text_length(df, "title").collect()] == [2, 0, None]

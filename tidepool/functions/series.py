@@ -47,8 +47,3 @@ def label(labels: Column | str, key: str) -> Column:
     labels = F.col(labels) if isinstance(labels, str) else labels
     return F.coalesce(F.element_at(labels, F.lit(key)), F.lit(""))
 
-
-def with_series(samples, labels_col: str = "labels", metric_col: str = "metric",
-                name: str = "series"):
-    """Add the rendered series column to a sample DataFrame."""
-    return samples.withColumn(name, render_series(metric_col, labels_col))

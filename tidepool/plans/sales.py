@@ -55,11 +55,6 @@ def sales_bad_fields(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return spark.read.parquet(out)
 
 
-def product_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product report without the file round trip (for callers that only read it)."""
-    return ops.product_sales(typed_sales(spark, data_dir))
-
-
 # SQL stating the expected typed lines and reports, over a view named sales_raw.
 TYPED_SALES_SQL = r"""
 WITH typed AS (

@@ -38,7 +38,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.series import render_series
 from tidepool.operators import ordered
 from tidepool.operators import samples as sops
-from tidepool.operators.responses import DEFAULT_BUCKETS, bound_label
+from tidepool.operators.responses import DEFAULT_BUCKETS
 from tidepool.operators.samples import MINUTE_US, Grid
 from tidepool.sources.tables import path_exists
 
@@ -213,10 +213,6 @@ def read_request_metrics(spark: SparkSession, table: str, q: float = 0.95) -> Da
     return latest.select("worker", "successes", "errors", p.alias("p95_seconds"))
 
 
-def bucket_labels() -> list[str]:
-    return [bound_label(b) for b in DEFAULT_BUCKETS]
-
-
 # --- continuous counter rate -------------------------------------------------------------
 
 def _progress(spark: SparkSession, table: str, batch_id: int):
