@@ -311,7 +311,12 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
 
 
 def flush_counter_rate(spark: SparkSession, table: str, range_us: int = MINUTE_US) -> None:
-    """At the end of the input, emit every window not emitted yet (idempotent)."""
+    """At the end of the input, emit every window not emitted yet (idempotent).
+
+    The flush is provisional: it lives in its own partition, and a later run that resumes
+    with more input emits those windows from its batches and rewrites the flush, so no
+    window appears twice.
+    """
     w_last, emitted = _progress(spark, table, 1 << 62)
     kept_path = f"{table}/kept"
     if w_last is None or not path_exists(spark, kept_path):
