@@ -75,9 +75,22 @@ def kafka_source(spark: SparkSession, bootstrap_servers: str, topic: str, schema
             .select("r.*"))
 
 
-def run_until_drained(stream_writer) -> None:
-    """Process everything available now in micro-batches, then stop."""
-    query = stream_writer.trigger(availableNow=True).start()
+def run_until_drained(stream_writer, state_partitions: int | None = None) -> None:
+    """Process everything available now in micro-batches, then stop.
+
+    ``state_partitions`` sizes the query's shuffle and state partitions when it first
+    starts (the count is then fixed in the checkpoint); by default the session's
+    ``spark.sql.shuffle.partitions`` applies.
+    """
+    spark = stream_writer._df.sparkSession
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    if state_partitions:
+        spark.conf.set(key, str(state_partitions))
+    try:
+        query = stream_writer.trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(key, previous)
     query.awaitTermination()
     error = query.exception()
     if error is not None:
@@ -138,8 +151,8 @@ def distinct_responses_stream(stream: DataFrame, dedupe_window: str | None = Non
 
 
 def ingest_responses(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_batch: int | None = None,
-                     dedupe_window: str | None = None) -> DataFrame:
+                     files_per_batch: int | None = None, dedupe_window: str | None = None,
+                     state_partitions: int | None = None) -> DataFrame:
     """Land response batches into one table, one row per response id, exactly once."""
     stream = distinct_responses_stream(
         stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
@@ -148,14 +161,15 @@ def ingest_responses(spark: SparkSession, source: str, table: str, checkpoint: s
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
 
-    run_until_drained(_start(stream, sink, checkpoint))
+    run_until_drained(_start(stream, sink, checkpoint), state_partitions)
     return spark.read.parquet(table).drop("batch_id")
 
 
 # --- latest value -----------------------------------------------------------------------
 
 def stream_latest_value(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        files_per_batch: int | None = None) -> DataFrame:
+                        files_per_batch: int | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Keep each series' newest sample as samples arrive; return the current state."""
     stream = stream_source(spark, source, SAMPLE_SCHEMA, files_per_batch=files_per_batch)
     state = (stream.withColumn("series", render_series("metric", "labels"))
@@ -164,7 +178,7 @@ def stream_latest_value(spark: SparkSession, source: str, table: str, checkpoint
     def sink(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed.select("series", "b.ts", "b.value"), table, batch_id)
 
-    run_until_drained(_start(state, sink, checkpoint, mode="update"))
+    run_until_drained(_start(state, sink, checkpoint, mode="update"), state_partitions)
     return read_latest_values(spark, table)
 
 
@@ -179,7 +193,8 @@ def read_latest_values(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_request_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_batch: int | None = None, q: float = 0.95,
-                           dedupe_window: str | None = None) -> DataFrame:
+                           dedupe_window: str | None = None,
+                           state_partitions: int | None = None) -> DataFrame:
     """Running success and error counts and the latency histogram per worker."""
     stream = distinct_responses_stream(
         stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
@@ -195,7 +210,7 @@ def stream_request_metrics(spark: SparkSession, source: str, table: str, checkpo
     def sink(changed: DataFrame, batch_id: int) -> None:
         write_batch(changed, table, batch_id)
 
-    run_until_drained(_start(state, sink, checkpoint, mode="update"))
+    run_until_drained(_start(state, sink, checkpoint, mode="update"), state_partitions)
     return read_request_metrics(spark, table, q)
 
 
