@@ -119,14 +119,15 @@ def merge_sample_partials(partials: DataFrame) -> DataFrame:
 
 
 def ingest_samples(spark: SparkSession, source: str, table: str, checkpoint: str,
-                   files_per_batch: int | None = None) -> DataFrame:
+                   files_per_batch: int | None = None,
+                   state_partitions: int | None = None) -> DataFrame:
     """Stream the sample feed into the de-duplicated sample table; return the table."""
     stream = stream_source(spark, source, SAMPLE_SCHEMA, files_per_batch=files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(sops.dedupe_samples(batch), table, batch_id)
 
-    run_until_drained(_start(stream, sink, checkpoint))
+    run_until_drained(_start(stream, sink, checkpoint), state_partitions)
     return read_samples_table(spark, table)
 
 
@@ -273,7 +274,8 @@ def _emit(spark: SparkSession, table: str, from_us: int | None, until_us: int,
 def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None, lateness_us: int = 10 * MINUTE_US,
                         range_us: int = MINUTE_US,
-                        counters: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+                        counters: Callable[[DataFrame], DataFrame] | None = None,
+                        state_partitions: int | None = None) -> DataFrame:
     """Continuous per-second counter rates, each window emitted once and never revised.
 
     A sample is dropped when ``ts < W - lateness - range``, ``W`` being the greatest
@@ -320,7 +322,7 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
         last.clear()
         last[batch_id] = (w_new, until)
 
-    run_until_drained(_start(stream, sink, checkpoint))
+    run_until_drained(_start(stream, sink, checkpoint), state_partitions)
     flush_counter_rate(spark, table, range_us)
     return read_counter_rates(spark, table)
 
