@@ -28,6 +28,7 @@ def _features(spark, data_dir) -> DataFrame:
 
 
 def math_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trigonometric, root and log features of each point's random value."""
     return _features(spark, data_dir).select(
         "id", "random_value", "sin_val", "cos_val", "sqrt_val", "log_val", "composite")
 

@@ -37,31 +37,38 @@ def _requests(spark, data_dir):
 
 
 def classify_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct response marked success, HTTP error or transport error."""
     return ops.classify_responses(_log(spark, data_dir)).select(
         "response_id", "worker", "status_code", "outcome")
 
 
 def successful_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The success table: distinct responses without an error."""
     return ops.successful_responses(_log(spark, data_dir))
 
 
 def failed_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The failure report: URL, error text and worker of each failed response."""
     return ops.failed_responses(_log(spark, data_dir))
 
 
 def requests_per_worker(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successful responses served by each worker."""
     return ops.requests_per_worker(_log(spark, data_dir))
 
 
 def fetch_summary(spark: SparkSession, data_dir: str, wall_seconds: float = 60.0) -> DataFrame:
+    """Totals, successes, failures and wall time per response of a fetch run."""
     return ops.fetch_summary(_log(spark, data_dir), wall_seconds)
 
 
 def request_counter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request counter: responses by worker and success/error status."""
     return ops.request_counter(_log(spark, data_dir))
 
 
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative latency histogram per worker with the default bounds."""
     return ops.latency_histogram(_log(spark, data_dir))
 
 
@@ -71,10 +78,12 @@ def p95_latency_by_worker(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate p50, p95 and p99 latency per worker, for very large logs."""
     return ops.approx_latency_quantiles(_log(spark, data_dir))
 
 
 def host_error_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses, failures and failure share per target host."""
     return ops.host_error_rates(_log(spark, data_dir))
 
 
@@ -203,6 +212,7 @@ def post_records_strict(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def entity_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed entity records from successful entity responses (not written)."""
     log = ops.distinct_responses(_log(spark, data_dir),
                                  ["url", "worker", "elapsed_ms", "body", "error"])
     scoped = log.filter(F.col("error").isNull()

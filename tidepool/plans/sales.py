@@ -21,6 +21,7 @@ CATEGORY_REPORT_SCHEMA = ("category string, transactions bigint, total_items big
 
 
 def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales lines typed by the declared schema, with revenue and the exact price."""
     raw = read_table(spark, data_dir, "sales_raw", spread=True)
     return ops.line_revenue(ops.type_sales_fields(raw))
 
