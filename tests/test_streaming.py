@@ -213,3 +213,14 @@ def test_bounded_dedupe_state_gives_the_same_table(spark, tmp_path):
     landed = jobs.ingest_responses(spark, feed, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "c"),
                                    files_per_batch=1, dedupe_window="1 hour")
     assert sorted(r["response_id"] for r in landed.collect()) == list(range(30))
+
+
+def test_compacted_samples_equal_merged_table(spark, tmp_path):
+    rows = _made_up_samples(n=200, seed=2)
+    feed = os.path.join(tmp_path, "feed")
+    os.makedirs(feed)
+    table, ckpt = os.path.join(tmp_path, "table"), os.path.join(tmp_path, "ckpt")
+    _stage(spark, rows, feed, 0, 3)
+    merged = sorted(map(tuple, jobs.ingest_samples(spark, feed, table, ckpt, files_per_batch=1).collect()))
+    compacted = jobs.compact_samples(spark, table, os.path.join(tmp_path, "compact"))
+    assert sorted(map(tuple, compacted.collect())) == merged

@@ -10,7 +10,8 @@ and restarts.
 * ``ingest_samples``: the scraped-sample feed into a de-duplicated sample table. Each
   batch is reduced to one row per series and time; the table merges the batches on read
   (the merge keeps the greatest value and earliest arrival, so batch order and replays
-  do not matter). Late and backfilled samples are kept.
+  do not matter), and ``compact_samples`` writes the merged table out. Late and
+  backfilled samples are kept.
 * ``ingest_responses``: the fetcher's response batches into one table with one row per
   ``response_id`` (streaming de-duplication state, so copies arriving apart count once).
 * ``stream_latest_value``: per series, the sample with the greatest time seen so far
@@ -132,9 +133,24 @@ def ingest_samples(spark: SparkSession, source: str, table: str, checkpoint: str
 
 
 def read_samples_table(spark: SparkSession, table: str) -> DataFrame:
+    """The de-duplicated sample table: the per-batch partials merged on read."""
     return merge_sample_partials(spark.read.parquet(table).drop("batch_id"))
 
 
+def compact_samples(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the merged sample table to ``out``, partitioned by UTC day.
+
+    Reads of a long-running ingest merge every batch's partial; compacting into a new
+    location turns that into a plain day-partitioned table (older days are pruned by time
+    filters). The partials are left in place; the ingest keeps appending to them.
+    """
+    from tidepool.sources.tables import utc_day, write_partitioned
+
+    merged = read_samples_table(spark, table).withColumn("day", utc_day("ts"))
+    write_partitioned(merged, out, "day", "series")
+    return spark.read.parquet(out).select("series", "metric", "ts", "value", "ingested_at")
+
+
 # --- response ingest ------------------------------------------------------------------
 
 def distinct_responses_stream(stream: DataFrame, dedupe_window: str | None = None) -> DataFrame:
