@@ -46,12 +46,22 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_idx") -> tu
     return indexed, total
 
 
-def exclusive_prefix_max(df: DataFrame, key: str, value: str,
-                         name: str = "prefix_max") -> tuple[DataFrame, object]:
+def exclusive_prefix_max(df: DataFrame, key: str, value: str, name: str = "prefix_max",
+                         single_task_limit: int = 0) -> tuple[DataFrame, object]:
     """For each row, the maximum of ``value`` over the rows with a strictly smaller ``key``
     (NULL when there is none); also returns the maximum over all rows. ``key`` must be
-    unique."""
+    unique.
+
+    With ``single_task_limit``, an input of at most that many rows (counted first) is
+    scanned by one ordered window, which saves the sort and checkpoint; larger inputs
+    always take the distributed path.
+    """
     spark = df.sparkSession
+    if single_task_limit:
+        size, overall = df.agg(F.count(F.lit(1)), F.max(value)).first()
+        if size <= single_task_limit:
+            w = Window.orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+            return df.withColumn(name, F.max(value).over(w)), overall
     mid = _sorted_with_position(df, [F.col(key).asc()])
     maxima = mid.groupBy("_part").agg(F.max(value).alias("m")).collect()
     carry, best = [], None

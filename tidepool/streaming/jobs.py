@@ -49,6 +49,10 @@ RESPONSE_SCHEMA = ("response_id bigint, req_id bigint, url string, status_code i
                    "content_type string, elapsed_ms double, worker string, error string, "
                    "fetched_at timestamp")
 HOUR_US = 60 * MINUTE_US
+# Micro-batches with at most this many distinct arrival times compute the arrival-order
+# prefix maximum in one ordered window (a bounded, checked size); larger ones use the
+# distributed range-sort path.
+SMALL_BATCH_ARRIVALS = 200_000
 
 
 def stream_source(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
@@ -315,7 +319,8 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
                 .withColumn("_tu", F.unix_micros("ts"))).persist()
         try:
             arrivals = rows.groupBy("_iu").agg(F.max("_tu").alias("_m"))
-            earlier, batch_max = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
+            earlier, batch_max = ordered.exclusive_prefix_max(
+                arrivals, "_iu", "_m", "_w", single_task_limit=SMALL_BATCH_ARRIVALS)
             w_col = F.greatest(F.col("_w"), F.lit(w_prev).cast("bigint"))
             judged = rows.join(earlier.select("_iu", w_col.alias("_w")), "_iu")
             kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
