@@ -107,7 +107,8 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 15) -> np.
             value = rows.sum(axis=1) + columns.sum(axis=1) - rows[diagonal, diagonal] - columns[diagonal, diagonal]
             corner = table[diagonal, diagonal]
             value += gain(corner + after + before + itself) - gain(corner)
-            for total, more in ((table.sum(axis=1), after.sum() + itself), (table.sum(axis=0), before.sum() + itself)):
+            for total, more in ((table.sum(axis=1) + before, after.sum() + itself),
+                                (table.sum(axis=0) + after, before.sum() + itself)):
                 value -= gain(total + more) - gain(total)
             new = int(np.argmax(value)) if value.max() > value[old] + 1e-6 else old
             moved += new != old
@@ -143,12 +144,27 @@ def _units(known: np.ndarray, numbers: np.ndarray, keys: np.ndarray, endings: np
     return np.where(known[at] == keys, numbers[at], UNIT_WORDS + endings) if len(known) else UNIT_WORDS + endings
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most ``most``: all from a count on that a histogram of
+    the counts' magnitudes gives, so that no task has to sort the words."""
+    level = F.floor(8 * F.log2("n"))
+    least, total = None, 0
+    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return counts.where(F.lit(False) if least is None else level >= least)
+
+
 def fit_class_model(counts: DataFrame, docs: DataFrame, text_col: str = "text") -> ClassModel:
     """Fit to all texts of ``docs``; ``counts`` is their ``word_counts``, already stored."""
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("word")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).toArrow()
+    top = most_frequent(counts, HELD_WORDS).toArrow()
     keys = top["word"].to_numpy().view(np.uint64)
     n, ending = top["n"].to_numpy(), top["ending"].to_numpy()
+    order = np.lexsort((keys, -n))
+    keys, n, ending = keys[order], n[order], ending[order]
     single = np.flatnonzero(keys != END)[:UNIT_WORDS]
     order = np.argsort(keys[single])
     unit_keys, unit_numbers = keys[single][order], order
