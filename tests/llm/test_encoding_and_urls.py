@@ -36,10 +36,12 @@ def rows() -> list[tuple]:
 def test_pieces_equal_the_sentencepiece_library(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_proto=model)
-    got = {r.doc_id: r for r in decode_pieces(encode_pieces(spark.createDataFrame(rows(), SCHEMA), model), model).collect()}
+    got = {r.doc_id: r for r in decode_pieces(
+        encode_pieces(spark.createDataFrame(rows(), SCHEMA), model, restored="same"), model).collect()}
     for i, text in enumerate(TEXTS):
         assert got[10 * i].ids == library.encode(text or "")
         assert got[10 * i].decoded == library.decode(got[10 * i].ids)
+        assert got[10 * i].same == (got[10 * i].decoded == (text or ""))
     assert encode_pieces(spark.createDataFrame([], SCHEMA), model).collect() == []
 
 

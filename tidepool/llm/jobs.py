@@ -16,7 +16,7 @@ from tidepool.llm.decontamination import find_contamination
 from tidepool.llm.fingerprints import fingerprint_edits
 from tidepool.llm.labels import fold, labelled_sample
 from tidepool.llm.near_duplicates import near_duplicates
-from tidepool.llm.piece_encoding import decode_pieces, encode_pieces
+from tidepool.llm.piece_encoding import encode_pieces
 from tidepool.llm.quality import SAMPLE_ROWS, score_quality
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.url_reputation import filter_urls
@@ -70,11 +70,9 @@ def toxicity_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text again."""
-    model = tokenizer_file("piece_bpe_32k.model")
-    docs = encode_pieces(_table(spark, data_dir, "documents").select("doc_id", "text"), model)
-    return decode_pieces(docs, model).select(
-        "doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    encoded = encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"), restored="restored")
+    return encoded.select("doc_id", "ids", F.size("ids").cast("long").alias("n_tokens"), "restored")
 
 
 def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:

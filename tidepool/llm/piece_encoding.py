@@ -39,23 +39,34 @@ def piece_encoder(model: bytes) -> WordwiseEncoder:
                            apart=_not_by_words if by_words else lambda c: np.ones(len(c), bool))
 
 
-def encode_pieces(docs: DataFrame, model: bytes, name: str = "ids", text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: bytes, name: str = "ids", text_col: str = "text",
+                  restored: str | None = None) -> DataFrame:
     """Add the token ids of every text (array<int>).
 
     ``model`` is the content of a SentencePiece model file. NULL and empty texts have no
-    ids (an empty array). An existing column ``name`` is replaced.
+    ids (an empty array). ``restored`` names a column that says whether the ids decode to
+    the text again, found while the text is at hand. Existing columns of these names are
+    replaced.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)  # about a megabyte
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = piece_encoder(sent.value)
         for texts in batches:
-            parts = [pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32))
-                     for _, ids, bounds in encoder.encode(texts)]
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    return docs.withColumn(name, encoded(F.col(text_col)))
+            parts, same = [], []
+            for first, ids, bounds in encoder.encode(texts):
+                parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32)))
+                if restored:
+                    decoded = encoder.tokenizer.decode_batch(parts[-1].to_pylist(), skip_special_tokens=False)
+                    plain = texts.slice(first, len(decoded)).to_pylist()
+                    same += [a == (b or "") for a, b in zip(decoded, plain, strict=True)]
+            yield pa.StructArray.from_arrays(
+                [pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32())),
+                 pa.array(same if restored else [None] * len(texts), pa.bool_())], ["ids", "restored"])
+
+    out = docs.withColumn("_encoded", encoded(F.col(text_col))).withColumn(name, F.col("_encoded.ids"))
+    return (out.withColumn(restored, F.col("_encoded.restored")) if restored else out).drop("_encoded")
 
 
 def decode_pieces(docs: DataFrame, model: bytes, name: str = "decoded", ids_col: str = "ids") -> DataFrame:
