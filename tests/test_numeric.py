@@ -84,13 +84,16 @@ def test_random_column_keyed_is_repeatable_and_in_range(spark):
     assert 0.0 <= seeded[0] and seeded[1] < 1.0
 
 
-def test_exclusive_prefix_max_small_path_equals_distributed(spark):
+def test_exclusive_prefix_max_over_many_partitions(spark):
     import random as _r
 
     rnd = _r.Random(4)
     rows = [(k, rnd.randint(0, 1000)) for k in rnd.sample(range(100000), 500)]
     df = spark.createDataFrame(rows, "k long, v long").repartition(5)
-    big, overall_big = exclusive_prefix_max(df, "k", "v", "p")
-    small, overall_small = exclusive_prefix_max(df, "k", "v", "p", single_task_limit=10_000)
-    assert overall_big == overall_small == max(v for _, v in rows)
-    assert sorted(map(tuple, big.collect())) == sorted(map(tuple, small.collect()))
+    out, overall = exclusive_prefix_max(df, "k", "v", "p")
+    expected, best = {}, None
+    for k, v in sorted(rows):
+        expected[k] = best
+        best = v if best is None else max(best, v)
+    assert {r["k"]: r["p"] for r in out.collect()} == expected
+    assert overall == best

@@ -195,12 +195,14 @@ def test_request_metrics_survive_restart(spark, tmp_path):
     assert set(got) == {"w0", "w1", "spark-worker-1"}
 
 
-def test_bounded_dedupe_state_gives_the_same_table(spark, tmp_path):
+def test_copies_land_once_and_late_new_responses_stay(spark, tmp_path):
     resp_schema = jobs.RESPONSE_SCHEMA
     base = T0.replace(tzinfo=None)
     rows = [(i, i, f"https://t.test/{i}", 200, "{}", "application/json", 5.0, "w", None,
              base + dt.timedelta(seconds=i)) for i in range(30)]
-    rows += rows[10:14]  # copies arriving in a later file, within the window
+    rows += rows[10:14]  # copies arriving in a later file
+    rows.append((99, 99, "https://t.test/99", 200, "{}", "application/json", 5.0, "w", None,
+                 base - dt.timedelta(days=3)))  # new, but days late
     feed = os.path.join(tmp_path, "feed")
     os.makedirs(feed)
     for k, chunk in enumerate([rows[:17], rows[17:]]):
@@ -211,8 +213,8 @@ def test_bounded_dedupe_state_gives_the_same_table(spark, tmp_path):
         shutil.copy(os.path.join(tmp, src), dst)
         os.utime(dst, (1_700_000_000 + k, 1_700_000_000 + k))
     landed = jobs.ingest_responses(spark, feed, os.path.join(tmp_path, "t"), os.path.join(tmp_path, "c"),
-                                   files_per_batch=1, dedupe_window="1 hour")
-    assert sorted(r["response_id"] for r in landed.collect()) == list(range(30))
+                                   files_per_batch=1)
+    assert sorted(r["response_id"] for r in landed.collect()) == [*range(30), 99]
 
 
 def test_compacted_samples_equal_merged_table(spark, tmp_path):

@@ -13,10 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole-field patterns (ASCII digits only).
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-INT_PATTERN = r"^-?[0-9]+$"
-DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_PATTERN = r"^-?[0-9]+\z"
+DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # Exact money: up to 14 integer digits and 10 decimals, enough for prices written as text.
 MONEY_TYPE = "decimal(24,10)"

@@ -184,9 +184,15 @@ def pending_requests(requests: DataFrame, log: DataFrame) -> DataFrame:
 # --- typed records from JSON bodies ---------------------------------------------------
 
 def is_json_object(body: Column) -> Column:
-    """True when the text is a JSON object (NULL-safe)."""
+    """True when the text is one JSON object and nothing else (NULL-safe).
+
+    The parser stops after the first value, so the text must also be the only element of
+    an array, and the only value of an object, around it.
+    """
     return F.coalesce(F.json_object_keys(body).isNotNull()
-                      & F.rtrim(body).endswith("}"), F.lit(False))
+                      & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1)
+                      & F.json_object_keys(F.concat(F.lit('{"w":'), body, F.lit("}"))).isNotNull(),
+                      F.lit(False))
 
 
 def json_text(body: Column, path: str) -> Column:
@@ -203,11 +209,16 @@ def json_has_keys(body: Column, keys: list[str]) -> Column:
     return F.coalesce(cond, F.lit(False))
 
 
+# A number outside strings, with all that comes before it since the last match.
+BARE_NUMBER = r'\G((?:[^"0-9\-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'
+
+
 def with_json_fields(df: DataFrame, body: str, keys: list[str], prefix: str = "_j_") -> DataFrame:
     """Add the text of top-level JSON keys as ``<prefix><key>`` columns, parsing each body
-    once (``json_tuple``); strings come unquoted, JSON null or a missing key is NULL."""
+    once (``json_tuple``); strings come unquoted, JSON null or a missing key is NULL.
+    Numbers are put in quotes first, so that they come as they are written."""
     names = [prefix + k for k in keys]
-    return df.select("*", F.json_tuple(F.col(body), *keys).alias(*names))
+    return df.select("*", F.json_tuple(F.regexp_replace(F.col(body), BARE_NUMBER, '$1"$2"'), *keys).alias(*names))
 
 
 def post_fields(df: DataFrame, ok: Column, body: str, fallback_id: Column) -> DataFrame:

@@ -57,7 +57,7 @@ def dedupe_samples(samples: DataFrame) -> DataFrame:
 
 def regex_full(value: Column, pattern: str) -> Column:
     """Anchored regular-expression match on the whole value."""
-    return value.rlike(f"^(?:{pattern})$")
+    return value.rlike(f"^(?:{pattern})\\z")
 
 
 def select_series(samples: DataFrame, metric: str, equals: dict[str, str] | None = None,

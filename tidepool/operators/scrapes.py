@@ -17,13 +17,16 @@ from tidepool.functions.series import render_series
 
 NAME = r"[a-zA-Z_:][a-zA-Z0-9_:]*"
 LABEL_NAME = r"[a-zA-Z_][a-zA-Z0-9_]*"
-LABEL_VALUE = r'"(?:[^"\\\n]|\\[\\"n])*"'
+# Possessive, so that a label of any length is matched without recursion.
+LABEL_TEXT = r'[^"\\\n]*+(?:\\[\\"n][^"\\\n]*+)*+'
+LABEL_VALUE = f'"{LABEL_TEXT}"'
 LABEL = f"{LABEL_NAME}={LABEL_VALUE}"
-LABELS = rf"\{{(?:{LABEL}(?:,{LABEL})*,?)?\}}"
+LABELS = rf"\{{(?:{LABEL}(?:,{LABEL})*+,?)?\}}"
 VALUE = r"NaN|[+-]Inf|[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 TIMESTAMP = r"-?[0-9]+"
 LINE = rf"^({NAME})({LABELS})? ({VALUE})(?: ({TIMESTAMP}))?\z"
-LABEL_PAIR = rf'({LABEL_NAME})="((?:[^"\\]|\\.)*)"'
+LABEL_PAIR = f'({LABEL_NAME})="({LABEL_TEXT})"'
+MOST_MILLIS = (2**63 - 1) // 1000  # what a timestamp can hold
 
 # Scrape targets by port: the job name a target on that port is scraped under.
 JOBS_BY_PORT = {"8080": "spark-master", "8081": "spark-workers", "9091": "pushgateway"}
@@ -84,6 +87,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     raw_values = F.regexp_extract_all(labels_text, F.lit(LABEL_PAIR), 2)
     ts_text = F.regexp_extract(line, LINE, 4)
     ts_ms = F.when(ts_text != "", ts_text.try_cast("bigint"))
+    ts_ms = F.when(ts_ms.between(-MOST_MILLIS, MOST_MILLIS), ts_ms)
     parsed = (lines
               .withColumn("_names", names)
               .withColumn("_values", F.transform(raw_values, unescape_label_value))

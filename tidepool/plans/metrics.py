@@ -20,7 +20,7 @@ from tidepool.functions.series import label, render_series
 from tidepool.operators import samples as ops
 from tidepool.operators.samples import MINUTE_US, SECOND_US, Grid
 from tidepool.session import run_dir
-from tidepool.sources.tables import read_table, spread_rows, utc_day, write_partitioned
+from tidepool.sources.tables import read_table, utc_day, write_partitioned
 
 PANEL_SPAN_US = 15 * MINUTE_US
 PANEL_STEP_US = 15 * SECOND_US
@@ -39,7 +39,7 @@ def _samples(spark, data_dir):
 
 def _all_samples(spark, data_dir):
     """Every sample, spread over the cluster before the per-row series rendering."""
-    return read_table(spark, data_dir, "metric_samples", spread=True)
+    return read_table(spark, data_dir, "metric_samples")
 
 
 def dedupe_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +51,7 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network-transmit samples of Spark containers on eth0."""
     chosen = ops.select_series(_samples(spark, data_dir), "container_network_transmit_bytes_total",
                                equals={"interface": "eth0"}, matches={"name": SPARK_CONTAINER})
-    return ops.dedupe_samples(spread_rows(chosen)).select("series", "ts", "value")
+    return ops.dedupe_samples(chosen).select("series", "ts", "value")
 
 
 def _now(samples: DataFrame, at: dt.datetime | None):
@@ -68,21 +68,21 @@ def latest_value(spark: SparkSession, data_dir: str, at: dt.datetime | None = No
 def resample_gauge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The memory gauge at every whole minute of its data, five-minute lookback."""
     memory = ops.select_series(_samples(spark, data_dir), "container_memory_usage_bytes")
-    return ops.resample(spread_rows(memory), Grid.whole_minutes(memory), LOOKBACK_US)
+    return ops.resample(memory, Grid.whole_minutes(memory), LOOKBACK_US)
 
 
 def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-second rate of every counter over one minute, at each whole minute."""
     samples = _samples(spark, data_dir)
     counters = samples.filter(F.col("metric").endswith("_total"))
-    return ops.counter_rate(spread_rows(counters), Grid.whole_minutes(counters), RATE_RANGE_US)
+    return ops.counter_rate(counters, Grid.whole_minutes(counters), RATE_RANGE_US)
 
 
 def histogram_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """P95 request latency from the scraped histogram buckets at every whole minute."""
     buckets = ops.select_series(_samples(spark, data_dir),
                                 "spark_http_request_duration_seconds_bucket")
-    return ops.histogram_quantile(spread_rows(buckets), Grid.whole_minutes(buckets), 0.95,
+    return ops.histogram_quantile(buckets, Grid.whole_minutes(buckets), 0.95,
                                   LOOKBACK_US)
 
 
@@ -158,7 +158,7 @@ def latency_p95_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None
     samples = _samples(spark, data_dir)
     buckets = ops.select_series(samples, "spark_http_request_duration_seconds_bucket")
     now = Grid(F.unix_micros(_now(samples, at)), MINUTE_US, F.lit(1))
-    p95 = ops.histogram_quantile(spread_rows(buckets), now, 0.95, LOOKBACK_US)
+    p95 = ops.histogram_quantile(buckets, now, 0.95, LOOKBACK_US)
     return ops.threshold_band(p95, "value", LATENCY_BANDS).select("group", "value", "band")
 
 
@@ -167,7 +167,7 @@ def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = No
     samples = _samples(spark, data_dir)
     chosen = ops.select_series(samples, metric, equals=equals, matches={"name": SPARK_CONTAINER})
     grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
-    rates = ops.counter_rate(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
+    rates = ops.counter_rate(chosen.withColumn("name", label("labels", "name")), grid,
                              RATE_RANGE_US, keep=["name"])
     return rates.select("series", "name", "t", "rate")
 
@@ -205,7 +205,7 @@ def memory_usage_panel(spark: SparkSession, data_dir: str, at: dt.datetime | Non
     chosen = ops.select_series(samples, "container_memory_usage_bytes",
                                matches={"name": SPARK_CONTAINER})
     grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
-    return (ops.resample(spread_rows(chosen).withColumn("name", label("labels", "name")), grid,
+    return (ops.resample(chosen.withColumn("name", label("labels", "name")), grid,
                          LOOKBACK_US, keep=["name"])
             .select("series", "name", "t", "value"))
 

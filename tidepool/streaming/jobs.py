@@ -24,8 +24,8 @@ and restarts.
   with a distributed prefix maximum over arrival times in each micro-batch.
 
 State notes: the de-duplication state of ``ingest_responses`` and
-``stream_request_metrics`` holds every response id unless ``dedupe_window`` bounds it to
-a span of ``fetched_at``; use the RocksDB state store provider for large logs. ``stream_latest_value`` keeps one row per series and
+``stream_request_metrics`` holds every response id;
+use the RocksDB state store provider for large logs. ``stream_latest_value`` keeps one row per series and
 ``stream_request_metrics`` one per worker.
 """
 
@@ -49,10 +49,6 @@ RESPONSE_SCHEMA = ("response_id bigint, req_id bigint, url string, status_code i
                    "content_type string, elapsed_ms double, worker string, error string, "
                    "fetched_at timestamp")
 HOUR_US = 60 * MINUTE_US
-# Micro-batches with at most this many distinct arrival times compute the arrival-order
-# prefix maximum in one ordered window (a bounded, checked size); larger ones use the
-# distributed range-sort path.
-SMALL_BATCH_ARRIVALS = 200_000
 
 
 def stream_source(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
@@ -157,27 +153,20 @@ def compact_samples(spark: SparkSession, table: str, out: str) -> DataFrame:
 
 # --- response ingest ------------------------------------------------------------------
 
-def distinct_responses_stream(stream: DataFrame, dedupe_window: str | None = None) -> DataFrame:
-    """Responses with repeated rows once.
+def distinct_responses_stream(stream: DataFrame) -> DataFrame:
+    """Responses with repeated rows once, whatever the delay between copies.
 
-    Without ``dedupe_window`` the state keeps every response id seen (exact for any
-    delay between copies). With a window such as ``"1 hour"`` the state only covers that
-    span of ``fetched_at`` (copies share it, being identical rows), so it stays bounded;
-    rows arriving later than the window behind the newest ``fetched_at`` are dropped.
+    The state keeps every response id seen; the RocksDB state store holds it on disk.
     """
-    if dedupe_window is None:
-        return stream.dropDuplicates(["response_id"])
-    return (stream.withWatermark("fetched_at", dedupe_window)
-            .dropDuplicatesWithinWatermark(["response_id"]))
+    return stream.dropDuplicates(["response_id"])
 
 
 def ingest_responses(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     files_per_batch: int | None = None, dedupe_window: str | None = None,
+                     files_per_batch: int | None = None,
                      state_partitions: int | None = None) -> DataFrame:
     """Land response batches into one table, one row per response id, exactly once."""
     stream = distinct_responses_stream(
-        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
-        dedupe_window)
+        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table, batch_id)
@@ -214,12 +203,10 @@ def read_latest_values(spark: SparkSession, table: str) -> DataFrame:
 
 def stream_request_metrics(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_batch: int | None = None, q: float = 0.95,
-                           dedupe_window: str | None = None,
                            state_partitions: int | None = None) -> DataFrame:
     """Running success and error counts and the latency histogram per worker."""
     stream = distinct_responses_stream(
-        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch),
-        dedupe_window)
+        stream_source(spark, source, RESPONSE_SCHEMA, files_per_batch=files_per_batch))
     observed = F.col("status_code").isNotNull()
     latency = F.col("elapsed_ms") / 1000.0
     buckets = [F.count_if(observed & (latency <= F.lit(b))).alias(f"le_{i}")
@@ -319,8 +306,7 @@ def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint
                 .withColumn("_tu", F.unix_micros("ts"))).persist()
         try:
             arrivals = rows.groupBy("_iu").agg(F.max("_tu").alias("_m"))
-            earlier, batch_max = ordered.exclusive_prefix_max(
-                arrivals, "_iu", "_m", "_w", single_task_limit=SMALL_BATCH_ARRIVALS)
+            earlier, batch_max = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
             w_col = F.greatest(F.col("_w"), F.lit(w_prev).cast("bigint"))
             judged = rows.join(earlier.select("_iu", w_col.alias("_w")), "_iu")
             kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
