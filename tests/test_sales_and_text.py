@@ -2,11 +2,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from tidepool.operators import sales, text
-from tidepool.sources.files import csv_scan
+from tidepool.plans.sales import CSV_FIELDS, csv_folder_reports
+from tidepool.sources.files import csv_scan, csv_sink
 
 SALES_CSV = """date,product,category,quantity,price
 2024-01-01,pen,office,2,1.25
@@ -64,6 +66,41 @@ def test_mean_rounds_half_up_exactly(spark):
     assert row["total_revenue"] == 2.01 and row["avg_transaction_value"] == 1.01
 
 
+def test_money_is_exact_at_any_size(spark):
+    lines = [("a", 3, "1e15"), ("a", 2, "0.004999"), ("a", -1, "1234567890123456789012345.675"), ("a", 1, None),
+             ("b", 1, "0.0049999999"), ("c", -1, "0.005"), ("d", 2, "1e308"), ("e", 5, "1e-400"), ("e", 1, "-0.0"),
+             ("f", None, "2"), ("g", 7, "1E+2"), ("g", 1, "0005.10")]
+    df = spark.createDataFrame([(k, str(q) if q is not None else None, p, None) for k, q, p in lines],
+                               "category string, quantity string, price string, date string")
+    got = {r["category"]: r for r in sales.category_sales(sales.type_sales_fields(df)).collect()}
+    exact = 3 * Fraction("1e15") + 2 * Fraction("0.004999") - Fraction("1234567890123456789012345.675")
+    assert got["a"]["total_revenue"] == float(exact) and got["a"]["transactions"] == 4
+    assert got["a"]["total_items"] == 5 and got["a"]["avg_transaction_value"] == float(exact / 3)
+    assert {k: got[k]["total_revenue"] for k in "bcdefg"} == {
+        "b": 0.0, "c": -0.01, "d": float("inf"), "e": 0.0, "f": None, "g": 705.1}
+
+
+def test_csv_folder_reports_keep_text(spark, tmp_path):
+    """The names are made up: line breaks, quotes, a backslash, empty text and none."""
+    names = ["a\nb", "a\r\nb", 'q"uo"te', "back\\", "", None, " pad ", ","]
+    df = spark.createDataFrame([("2025-01-01", n, n, "2", "1.5") for n in names] * 2, CSV_FIELDS)
+    csv_sink(df.repartition(3), str(tmp_path / "in"))
+    rows = csv_folder_reports(spark, str(tmp_path / "in"), str(tmp_path / "out")).collect()
+    key = lambda r: (r[0], r[1] is None, r[1] or "")
+    assert sorted(map(tuple, rows), key=key) == sorted(
+        [("product", n, None, 4, 6.0, None) for n in names] + [("category", n, 2, 4, 6.0, 3.0) for n in names], key=key)
+
+
+def test_monthly_trend_needs_the_month_directly_before(spark):
+    df = spark.createDataFrame(
+        [("2024-12-05", "1", "1.005"), ("2025-01-01", "1", "2"), ("2025-01-31", "1", "x"), ("2025-03-01", "2", "1"),
+         ("2025-04-01", "y", "1"), ("bad", "1", "9")], "date string, quantity string, price string")
+    rows = sales.monthly_trend(sales.type_sales_fields(df.withColumn("category", F.lit("a")))).collect()
+    assert {str(r["month"]): tuple(r)[2:] for r in rows} == {
+        "2024-12-01": (1.01, None, 1.01), "2025-01-01": (2.0, 1.0, 2.0), "2025-03-01": (2.0, None, 4.0),
+        "2025-04-01": (None, None, 4.0), "None": (9.0, None, None)}
+
+
 def test_tokenizer_edge_cases(spark):
     df = spark.createDataFrame([(1, "a  b "), (2, ""), (3, "Go go, go"), (4, "x\ny"), (5, None),
                                 (6, "é😀 tab\there")], "id long, t string")

@@ -18,9 +18,6 @@ INT_PATTERN = r"^-?[0-9]+\z"
 DOUBLE_PATTERN = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 LENIENT_INT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
-# Exact money: up to 14 integer digits and 10 decimals, enough for prices written as text.
-MONEY_TYPE = "decimal(24,10)"
-
 
 def strip_whitespace(text: Column) -> Column:
     """Remove leading and trailing white space (not only the space character)."""
@@ -42,9 +39,30 @@ def strict_double(text: Column) -> Column:
     return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast("double"))
 
 
-def strict_decimal(text: Column, dtype: str = MONEY_TYPE) -> Column:
-    """The same rule as :func:`strict_double`, but exact, as a decimal."""
-    return F.when(text.rlike(DOUBLE_PATTERN), text.try_cast(dtype))
+def decimal_limbs(text: Column) -> Column:
+    """A number text as exact pieces ``struct(exponent, digits)``: it is the sum of all
+    ``digits * 10^exponent``. NULL where :func:`strict_double` is.
+
+    A piece holds 15 digits, so nearly every number has one. A number too small for a double is 0,
+    one too large is 10^400.
+    """
+    number = strict_double(text)
+    mantissa, power = (F.split_part(F.lower(text), F.lit("e"), F.lit(i)) for i in (1, 2))
+    digits = F.ltrim(F.translate(mantissa, "-.", ""), F.lit("0"))
+    exponent = F.coalesce(power.try_cast("int"), F.lit(0)) - F.length(F.split_part(mantissa, F.lit("."), F.lit(2)))
+    sign = F.when(text.startswith("-"), -1).otherwise(1).cast("decimal(1,0)")
+
+    def piece(start):
+        part = F.substring(digits, start, F.lit(15))
+        return F.struct((exponent + F.length(digits) - (start - 1) - F.length(part)).alias("exponent"),
+                        (sign * part.cast("decimal(15,0)")).cast("decimal(16,0)").alias("digits"))
+
+    def whole(exponent, digits):
+        return F.array(F.struct(F.lit(exponent).alias("exponent"), digits.cast("decimal(16,0)").alias("digits")))
+
+    return (F.when(number == 0, whole(0, F.lit(0)))
+            .when(F.abs(number) == float("inf"), whole(400, sign))
+            .when(number.isNotNull(), F.transform(F.sequence(F.lit(1), F.length(digits), F.lit(15)), piece)))
 
 
 def lenient_int(text: Column) -> Column:

@@ -1,19 +1,19 @@
-"""Sales analytics: typing raw CSV fields, revenue, and product and category reports.
+"""Sales analytics: typing raw CSV fields, revenue, and reports by product, category and month.
 
-Money is summed exactly: revenue for the reports is ``quantity * price`` in decimal,
-computed from the price text, and only the rounded result is cast to double. Rounding is
-half up (away from zero), applied after aggregation. A NULL key forms its own group.
-Both reports are one ``groupBy`` each, so Spark aggregates partially before the shuffle
-and a hot product or category never lands whole in one task.
+Money is summed exactly, whatever its size: ``quantity * price`` is taken from the price
+text as whole numbers, which Spark adds up per key and power of ten. Each report row then
+combines its few sums and rounds once, halves away from zero. A NULL key forms its own
+group. Sums are partial before the shuffle, so a hot product or category never lands
+whole in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from tidepool.functions.parsing import (MONEY_TYPE, strict_date, strict_decimal, strict_double,
-                                         strict_int)
+from tidepool.functions.parsing import decimal_limbs, strict_date, strict_double, strict_int
 
 # The declared schema of a sales CSV file.
 SALES_SCHEMA = "date date, product string, category string, quantity int, price double"
@@ -25,10 +25,10 @@ def type_sales_fields(raw: DataFrame) -> DataFrame:
     """Type the text fields ``date``, ``quantity`` and ``price`` by the declared schema.
 
     A field converts only when the whole text is well formed; otherwise it is NULL and the
-    line stays. ``price_exact`` keeps the price as a decimal for exact money sums.
+    line stays. ``price_text`` keeps the price as written, for exact money sums.
     """
     return (raw
-            .withColumn("price_exact", strict_decimal(F.col("price")))
+            .withColumn("price_text", F.col("price"))
             .withColumn("date", strict_date(F.col("date")))
             .withColumn("quantity", strict_int(F.col("quantity")))
             .withColumn("price", strict_double(F.col("price"))))
@@ -39,56 +39,72 @@ def line_revenue(sales: DataFrame) -> DataFrame:
     return sales.withColumn("revenue", F.col("quantity") * F.col("price"))
 
 
-def _exact_revenue(sales: DataFrame) -> Column:
-    if "price_exact" in sales.columns:
-        price = F.col("price_exact")
-    else:
-        price = F.col("price").cast(MONEY_TYPE)
-    return F.col("quantity").cast("decimal(10,0)") * price
-
-
-def _round_half_up(value: Column, scale: int = 2) -> Column:
-    return F.round(value, scale)
-
-
-def _mean_half_up(total: Column, count: Column, scale: int = 2) -> Column:
-    """``total / count`` rounded half up to ``scale`` decimals, decided exactly.
-
-    Computes ``floor((2*|a|*10^scale + b) / (2b))`` as ``(n - n % d) / d``: the remainder
-    is exact and the division then has no fraction, so no intermediate rounding of the
-    quotient can move the result.
-    """
-    factor = 10 ** scale
-    n = F.abs(total) * F.lit(2 * factor) + count
-    d = count * F.lit(2)
-    whole = (n - n % d) / d
-    signed = F.when(total < 0, -whole).otherwise(whole)
-    return F.when(count > 0, signed / F.lit(factor))
+def revenue_sums(sales: DataFrame, *keys: str) -> DataFrame:
+    """Per key: ``transactions`` (lines), ``items``, ``priced`` (lines with a revenue) and
+    ``revenue``, an exact sum as ``struct(exponent, digits)`` pieces."""
+    price = F.col("price_text") if "price_text" in sales.columns else F.col("price").cast("string")
+    pieces = F.when(F.col("quantity").isNotNull(), decimal_limbs(price))
+    rows = sales.select(*keys, "quantity", F.posexplode_outer(pieces).alias("_pos", "_piece"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == 0  # a line counts once, however many pieces it has
+    by_exponent = rows.groupBy(*keys, F.col("_piece.exponent").alias("exponent")).agg(
+        F.count_if(first).alias("transactions"), F.sum(F.when(first, F.col("quantity"))).alias("items"),
+        F.count_if(F.col("_pos") == 0).alias("priced"),
+        F.sum(F.col("quantity") * F.col("_piece.digits")).cast("decimal(38,0)").alias("digits"))
+    piece = F.when(F.col("exponent").isNotNull(), F.struct("exponent", "digits"))
+    return by_exponent.groupBy(*keys).agg(
+        F.sum("transactions").alias("transactions"), F.sum("items").alias("items"),
+        F.sum("priced").alias("priced"), F.collect_list(piece).alias("revenue"))
+
+
+@F.udf(DoubleType())
+def money(pieces, count):
+    """An exact sum divided by ``count``, rounded to 2 decimals, halves away from zero.
+    NULL without pieces or count."""
+    if not pieces or not count:
+        return None
+    low = min(0, *(p["exponent"] for p in pieces))
+    total = sum(int(p["digits"]) * 10 ** (p["exponent"] - low) for p in pieces)
+    unit = count * 10 ** -low
+    cents = (200 * abs(total) + unit) // (2 * unit)
+    try:
+        value = cents / 100
+    except OverflowError:
+        value = float("inf")
+    return -value if total < 0 else value
 
 
 def product_sales(sales: DataFrame) -> DataFrame:
     """By product: ``total_quantity`` and ``total_revenue`` (2 decimals, exact sum)."""
-    return (sales
-            .withColumn("_rev", _exact_revenue(sales))
-            .groupBy("product")
-            .agg(F.sum("quantity").cast("bigint").alias("total_quantity"),
-                 _round_half_up(F.sum("_rev"), 2).cast("double").alias("total_revenue")))
+    return revenue_sums(sales, "product").select(
+        "product", F.col("items").alias("total_quantity"), money("revenue", F.lit(1)).alias("total_revenue"))
 
 
 def category_sales(sales: DataFrame) -> DataFrame:
     """By category: ``transactions`` (all lines), ``total_items``, ``total_revenue`` and
     ``avg_transaction_value`` (mean of non-NULL revenues), money at 2 decimals."""
-    agg = (sales
-           .withColumn("_rev", _exact_revenue(sales))
-           .groupBy("category")
-           .agg(F.count(F.lit(1)).alias("transactions"),
-                F.sum("quantity").cast("bigint").alias("total_items"),
-                F.sum("_rev").alias("_sum_rev"),
-                F.count("_rev").alias("_n_rev")))
-    return agg.select(
-        "category", "transactions", "total_items",
-        _round_half_up(F.col("_sum_rev"), 2).cast("double").alias("total_revenue"),
-        _mean_half_up(F.col("_sum_rev"), F.col("_n_rev")).cast("double").alias("avg_transaction_value"))
+    return revenue_sums(sales, "category").select(
+        "category", "transactions", F.col("items").alias("total_items"),
+        money("revenue", F.lit(1)).alias("total_revenue"),
+        money("revenue", "priced").alias("avg_transaction_value"))
+
+
+def monthly_trend(sales: DataFrame) -> DataFrame:
+    """By category and calendar month: ``revenue``, its ``change`` from the month before and the
+    ``year_to_date``. Lines without a date form the month NULL, which has neither.
+
+    The windows run over the monthly sums, a row for each month of a category.
+    """
+    sums = revenue_sums(sales.withColumn("month", F.trunc("date", "month")), "category", "month")
+    months = Window.partitionBy("category").orderBy("month")
+    year = Window.partitionBy("category", F.year("month")).orderBy("month")
+    before = F.when(F.lag("month").over(months) == F.add_months("month", -1), F.lag("revenue").over(months))
+    negated = F.transform("before", lambda p: F.struct(
+        p["exponent"].alias("exponent"), (-p["digits"]).alias("digits")))
+    placed = sums.withColumn("before", before).withColumn("year", F.flatten(F.collect_list("revenue").over(year)))
+    change = F.when((F.size("revenue") > 0) & (F.size("before") > 0), F.concat("revenue", negated))
+    return placed.select(
+        "category", "month", money("revenue", F.lit(1)).alias("revenue"), money(change, F.lit(1)).alias("change"),
+        money(F.when(F.col("month").isNotNull(), F.col("year")), F.lit(1)).alias("year_to_date"))
 
 
 def by_revenue(report: DataFrame, key: str) -> DataFrame:
