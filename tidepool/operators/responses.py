@@ -137,6 +137,23 @@ def host_error_rates(log: DataFrame) -> DataFrame:
             .withColumn("failure_share", F.col("failed") / F.col("responses")))
 
 
+def retry_report(log: DataFrame, attempts: DataFrame) -> DataFrame:
+    """Per worker and target host: ``requests``, ``retried_requests`` (with an attempt above
+    the first) and ``retry_ms``, the time that those attempts and their pauses took.
+
+    Requests are combined before workers and hosts, so a busy pair is spread over its requests.
+    """
+    retries = (attempts.filter((F.col("attempt") > 1) & F.col("response_id").isNotNull())
+               .dropDuplicates(["attempt_id"]).groupBy("response_id")
+               .agg(F.sum(F.col("wait_ms") + F.col("elapsed_ms")).alias("retry_ms")))
+    by_request = (distinct_responses(log, ["req_id", "worker", "url"]).join(retries, "response_id", "left")
+                  .groupBy("worker", url_host(F.col("url")).alias("host"), "req_id")
+                  .agg(F.sum("retry_ms").alias("retry_ms")))
+    return by_request.groupBy("worker", "host").agg(
+        F.count(F.lit(1)).alias("requests"), F.count("retry_ms").alias("retried_requests"),
+        F.coalesce(F.sum("retry_ms"), F.lit(0.0)).alias("retry_ms"))
+
+
 def latest_per_key(log: DataFrame, key: str = "req_id",
                    order: tuple[str, ...] = ("fetched_at", "response_id")) -> DataFrame:
     """For each key, the row with the greatest ``order`` tuple, all columns unchanged.

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.series import label, render_series
@@ -303,3 +303,34 @@ def approx_distinct_series(samples: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Estimated number of distinct label sets per metric (HyperLogLog++)."""
     return (with_series(samples).groupBy("metric")
             .agg(F.approx_count_distinct("series", rsd).alias("series_estimate")))
+
+
+def hourly_rollup(samples: DataFrame) -> DataFrame:
+    """One row per series and UTC hour: how many samples, their least, greatest, mean and last
+    value. Repeats count once; NaN samples only mark a series as gone and are left out."""
+    hour_us = ts_us() - F.pmod(ts_us(), F.lit(60 * MINUTE_US))
+    return (dedupe_samples(samples).filter(~F.isnan("value"))
+            .groupBy("series", F.timestamp_micros(hour_us).alias("hour"))
+            .agg(F.count("value").alias("samples"), F.min("value").alias("min_value"),
+                 F.max("value").alias("max_value"), F.avg("value").alias("mean_value"),
+                 F.max_by("value", "ts").alias("last_value")))
+
+
+def scrape_outages(samples: DataFrame, gap_us: int = 5 * MINUTE_US,
+                   backfill_us: int = 24 * 60 * MINUTE_US) -> DataFrame:
+    """When each target (labels ``job`` and ``instance``) gave no sample for longer than
+    ``gap_us``; ``up_again`` is NULL if it is still silent at the newest sample.
+
+    Samples that arrived more than ``backfill_us`` late do not show that a target was up. Two
+    samples of one time slot of ``gap_us`` are never too far apart, so the first and last sample
+    of each slot are enough: a busy target shrinks to its slots before any row is compared.
+    """
+    live = samples.filter(ts_us("ingested_at") - ts_us() <= backfill_us)
+    slots = live.groupBy(label("labels", "job").alias("job"), label("labels", "instance").alias("instance"),
+                         F.floor(ts_us() / F.lit(gap_us)).alias("slot")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("down_from"))
+    following = Window.partitionBy("job", "instance").orderBy("slot")
+    silent_us = ts_us(F.coalesce(F.col("up_again"), newest_ts(live))) - ts_us("down_from")
+    return (slots.withColumn("up_again", F.lead("first").over(following))
+            .withColumn("silent_us", silent_us).filter(F.col("silent_us") > gap_us)
+            .select("job", "instance", "down_from", "up_again", (F.col("silent_us") / 1e6).alias("seconds")))

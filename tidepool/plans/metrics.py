@@ -126,6 +126,24 @@ def samples_table_write(spark: SparkSession, data_dir: str, out_dir: str | None
             .agg(F.count(F.lit(1)).alias("samples"), F.countDistinct("series").alias("series")))
 
 
+def _scraped_samples(spark, data_dir):
+    """The samples of all scrape targets, push gateways included."""
+    return _samples(spark, data_dir).unionByName(read_table(spark, data_dir, "gateway_samples"))
+
+
+def hourly_metric_rollup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Long-term history: every series condensed to one row per hour, stored by UTC day."""
+    out = out_dir or run_dir(spark, "hourly_metrics")
+    hourly = ops.hourly_rollup(_scraped_samples(spark, data_dir))
+    write_partitioned(hourly.withColumn("day", utc_day("hour")), out, "day", "series")
+    return spark.read.parquet(out).drop("day")
+
+
+def scrape_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each scrape target was silent for more than five minutes."""
+    return ops.scrape_outages(_scraped_samples(spark, data_dir))
+
+
 # --- dashboard panels ---------------------------------------------------------------
 
 def _stat_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None,
@@ -430,3 +448,21 @@ NETWORK_TX_PANEL_SQL = rate_panel_sql("container_network_transmit_bytes_total",
 NETWORK_RX_PANEL_SQL = rate_panel_sql("container_network_receive_bytes_total", True)
 DISK_READ_PANEL_SQL = rate_panel_sql("container_fs_reads_bytes_total", False)
 DISK_WRITE_PANEL_SQL = rate_panel_sql("container_fs_writes_bytes_total", False)
+
+SCRAPED = "(SELECT * FROM metric_samples UNION ALL BY NAME SELECT * FROM gateway_samples)"
+
+HOURLY_METRIC_ROLLUP_SQL = f"""
+WITH s AS (SELECT {SERIES} AS series, ts, max(value) AS value FROM {SCRAPED} a GROUP BY ALL)
+SELECT series, {_ts(f"{TS_US} - {TS_US} % 3600000000")} AS hour, COUNT(*) AS samples, min(value) AS min_value,
+       max(value) AS max_value, avg(value) AS mean_value, arg_max(value, ts) AS last_value
+FROM s WHERE NOT isnan(value) GROUP BY series, hour
+"""
+
+SCRAPE_OUTAGES_SQL = f"""
+WITH s AS (SELECT DISTINCT coalesce(labels['job'], '') AS job, coalesce(labels['instance'], '') AS instance, ts
+           FROM {SCRAPED} a WHERE ingested_at - ts <= INTERVAL 1 DAY),
+g AS (SELECT job, instance, ts AS down_from, lead(ts) OVER (PARTITION BY job, instance ORDER BY ts) AS up_again,
+             max(ts) OVER () AS newest FROM s)
+SELECT job, instance, down_from, up_again, (epoch_us(coalesce(up_again, newest)) - epoch_us(down_from)) / 1e6 AS seconds
+FROM g WHERE epoch_us(coalesce(up_again, newest)) - epoch_us(down_from) > 300000000
+"""

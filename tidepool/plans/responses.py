@@ -124,6 +124,11 @@ def _merge_into_delta(spark: SparkSession, updates: DataFrame, target: str, key:
     return spark.read.format("delta").load(target)
 
 
+def fetch_retry_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests of each worker and host needed retries, and what those cost."""
+    return ops.retry_report(_log(spark, data_dir), read_table(spark, data_dir, "fetch_attempts"))
+
+
 def upsert_latest_responses(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The response log merged into a table keyed by request."""
     target = target or run_dir(spark, "latest_responses")
@@ -381,3 +386,15 @@ SELECT response_id, url, worker, elapsed_ms,
   CASE WHEN ok THEN {_lenient_sql("json_extract_string(jbody, '$.base_experience')")} END AS base_xp
 FROM (SELECT *, CASE WHEN ok THEN body ELSE '{{}}' END AS jbody FROM s)
 """
+
+FETCH_RETRY_REPORT_SQL = f"""
+WITH r AS (SELECT response_id, worker, req_id, trim(url) AS u FROM {DISTINCT_LOG} r),
+h AS (SELECT response_id, worker, req_id, CASE WHEN u LIKE 'http://%' OR u LIKE 'https://%'
+        THEN lower(regexp_replace(regexp_replace(regexp_extract(u, '^https?://([^/?#]*)', 1),
+                                                  '^.*@', ''), ':[0-9]*$', '')) END AS host FROM r),
+a AS (SELECT response_id, SUM(wait_ms + elapsed_ms) AS ms FROM (SELECT DISTINCT * FROM fetch_attempts)
+      WHERE attempt > 1 GROUP BY response_id)
+SELECT worker, host, COUNT(DISTINCT req_id) AS requests,
+       COUNT(DISTINCT CASE WHEN ms IS NOT NULL THEN req_id END) AS retried_requests, coalesce(SUM(ms), 0) AS retry_ms
+FROM h LEFT JOIN a USING (response_id) GROUP BY worker, host
+"""
