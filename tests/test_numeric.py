@@ -40,6 +40,13 @@ def test_rolling_mean_equals_plain_window(spark, block):
         assert (got[k] is None and plain[k] is None) or got[k] == pytest.approx(plain[k], abs=1e-15)
 
 
+def test_rolling_mean_keeps_nan_and_huge_values_in_their_frames(spark):
+    values = [1.0, 1e21, 2.0, 3.0, 4.0, float("nan"), 5.0, 6.0, 7.0]
+    df = spark.createDataFrame(list(enumerate(values)), "row_idx long, v double")
+    got = [r["rolling_avg"] for r in ops.rolling_mean(df, "v", size=2, block=4).orderBy("row_idx").collect()]
+    assert [str(v) for v in got] == [str(v) for v in [1.0, 5e20, 5e20, 2.5, 3.5, float("nan"), float("nan"), 5.5, 6.5]]
+
+
 def test_dense_index_is_a_permutation_with_ties(spark):
     df = spark.createDataFrame([(i, float(i % 3)) for i in range(1000)], "id long, c double").repartition(7)
     indexed, total = dense_index(df, [F.col("c").desc(), F.col("id").asc()])

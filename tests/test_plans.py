@@ -37,6 +37,23 @@ def test_scans_prune_columns_and_push_filters(spark, sf_small):
     assert "body" not in schema and "url" not in schema
 
 
+@pytest.mark.parametrize("job", [
+    metrics.latest_value, metrics.workers_alive_panel, metrics.active_apps_panel, metrics.http_requests_panel,
+    metrics.latency_p95_panel, metrics.cpu_usage_panel, metrics.memory_usage_panel, metrics.network_tx_panel,
+    metrics.network_rx_panel, metrics.disk_read_panel, metrics.disk_write_panel], ids=lambda j: j.__name__)
+def test_panels_read_only_their_minutes(spark, sf_small, job):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # print all pushed filters
+    pushed = re.search(r"PushedFilters: \[(.*)", _plan(job(spark, sf_small))).group(1)
+    assert "GreaterThanOrEqual(ts," in pushed and "LessThanOrEqual(ts," in pushed
+
+
+def test_bodies_are_filtered_before_they_are_shuffled(spark, sf_small):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = _plan(responses.entity_record_rows(spark, sf_small))
+    shuffled = plan[plan.index("Exchange hashpartitioning"):]  # what feeds the shuffle is printed below it
+    assert "StartsWith(regexp_replace(url" in shuffled
+
+
 def test_snapshot_reports_shuffle_once(spark, sf_small):
     for job in (runbook.longest_running, runbook.database_sizes, runbook.sessions_by_state):
         plan = _plan(job(spark, sf_small))

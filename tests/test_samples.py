@@ -158,7 +158,7 @@ def test_retention_prunes_day_partitions(spark, tmp_path):
     rows = [("m", {}, T0 - dt.timedelta(days=d), float(d), T0) for d in range(10)]
     df = spark.createDataFrame(rows, SCHEMA).withColumn("day", utc_day("ts"))
     out = os.path.join(tmp_path, "by_day")
-    write_partitioned(df, out, "day", "metric")
+    write_partitioned(df, out, "day")
     stored = spark.read.parquet(out)
     kept = ops.retain_recent(stored, F.lit(T0), 3 * 24 * 60 * ops.MINUTE_US)
     assert sorted(r["value"] for r in kept.collect()) == [0.0, 1.0, 2.0, 3.0]

@@ -12,8 +12,9 @@ Here the global order is built instead from a range-partitioned sort:
    the partition, so ``row_idx = offset + position`` is dense from 0.
 3. The rolling mean runs per block of ``B`` consecutive indices. Each block also receives
    the last ``size - 1`` rows of the block before it, so every frame is complete inside
-   one block. Within a block a running exact (decimal) sum minus the same sum ``size`` rows
-   earlier gives the frame sum in one pass, with no cancellation error.
+   one block. The indices are also cut into tiles of ``size`` rows. A frame is the end of
+   one tile and the start of the next, so two running sums per tile give every frame's sum.
+   Nothing is subtracted: large values leave no error behind and NaN stays in its frames.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.ordered import dense_index
 
-EXACT = "decimal(38,18)"
-
 
 def random_column(df: DataFrame, seed: int | None = None, key: str | None = None,
                   name: str = "random_value") -> DataFrame:
@@ -116,8 +115,7 @@ def rolling_mean(indexed: DataFrame, value_col: str, size: int = 1000, idx: str
     """Mean of ``value_col`` over the rows with index in ``[idx - size + 1, idx]``.
 
     Early rows use a shorter frame; NULL values are skipped and an all-NULL frame gives
-    NULL. The sum is exact (decimal), so the mean is the correctly rounded value up to
-    the 18th decimal. Row ``i`` is copied into blocks ``i div block`` through
+    NULL; a frame with NaN gives NaN. Row ``i`` is copied into blocks ``i div block`` through
     ``(i + size - 1) div block``, so every block holds the ``size - 1`` rows before its
     own rows and each frame is complete inside one window partition; with
     ``block >= size - 1`` that is at most two copies of a row.
@@ -128,13 +126,16 @@ def rolling_mean(indexed: DataFrame, value_col: str, size: int = 1000, idx: str
     own = F.floor(i / F.lit(block)).cast("long")
     last = F.floor((i + F.lit(size - 1)) / F.lit(block)).cast("long")
     copies = indexed.withColumn("_blk", F.explode(F.sequence(own, last)))
+    tile = Window.partitionBy("_blk", F.floor(i / F.lit(size)))
     w = Window.partitionBy("_blk").orderBy(idx)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    v = F.col(value_col).cast(EXACT)
-    with_sums = (copies.withColumn("_s", F.sum(v).over(running))
-                 .withColumn("_c", F.count(v).over(running)))
-    frame_sum = F.col("_s") - F.coalesce(F.lag("_s", size).over(w), F.lit(0))
-    frame_cnt = F.col("_c") - F.coalesce(F.lag("_c", size).over(w), F.lit(0))
-    result = (with_sums.withColumn(name, F.try_divide(frame_sum, frame_cnt).cast("double"))
-              .filter(F.col("_blk") == own))
-    return result.drop("_blk", "_s", "_c")
+    v = F.col(value_col).cast("double")
+    sums = (copies.withColumn("_to_end", F.struct(F.sum(v).over(tile.orderBy(i.desc())).alias("s"),
+                                                  F.count(v).over(tile.orderBy(i.desc())).alias("n")))
+            .withColumn("_from_start", F.struct(F.sum(v).over(tile.orderBy(i)).alias("s"),
+                                                F.count(v).over(tile.orderBy(i)).alias("n")))
+            # The frame's first row lies in the tile before, unless the frame is a whole tile.
+            .withColumn("_before", F.when(i % size != size - 1, F.lag("_to_end", size - 1).over(w))))
+    total, count = (F.coalesce(F.col(f"_from_start.{f}"), F.lit(0)) + F.coalesce(F.col(f"_before.{f}"), F.lit(0))
+                    for f in ("s", "n"))
+    return (sums.withColumn(name, F.when(count > 0, total / count)).filter(F.col("_blk") == own)
+            .drop("_blk", "_to_end", "_from_start", "_before"))

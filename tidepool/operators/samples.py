@@ -79,6 +79,13 @@ def newest_ts(samples: DataFrame) -> Column:
     return samples.select(F.max("ts")).scalar()
 
 
+def within(samples: DataFrame, end: Column, span_us: int) -> DataFrame:
+    """Samples with ``ts`` in ``[end - span, end]``. With a literal ``end`` the scan skips
+    everything outside."""
+    start = F.timestamp_micros(F.unix_micros(end) - F.lit(span_us))
+    return samples.filter((F.col("ts") >= start) & (F.col("ts") <= end))
+
+
 def latest_value(samples: DataFrame, at: Column, lookback_us: int = 5 * MINUTE_US,
                  keep: Iterable[str] = ()) -> DataFrame:
     """Each series' newest sample with ``ts`` in ``[at - lookback, at]``.
@@ -87,9 +94,7 @@ def latest_value(samples: DataFrame, at: Column, lookback_us: int = 5 * MINUTE_U
     separate cleaning. Series without a recent sample give no row.
     """
     keep = list(keep)
-    at_us = F.unix_micros(at)
-    recent = samples.filter((ts_us() <= at_us) & (ts_us() >= at_us - F.lit(lookback_us)))
-    rendered = with_series(recent)
+    rendered = with_series(within(samples, at, lookback_us))
     extra = [F.first(F.col(k)).alias(k) for k in keep]
     return (rendered.groupBy("series")
             .agg(F.max(F.struct("ts", "value")).alias("b"), *extra)

@@ -5,8 +5,9 @@ dashboard panels are the tables behind a Spark cluster dashboard: live workers,
 applications, successful requests by worker, request latency P95, and CPU, memory,
 network and disk per container over the last 15 minutes.
 
-"Now" is the newest sample time by default, which costs a scan of the ``ts`` column;
-a dashboard that knows its clock passes ``at`` and skips that scan.
+"Now" is the newest sample time by default, which costs a scan of the ``ts`` column first;
+a dashboard that knows its clock passes ``at`` and skips that scan. Either way it is a
+literal in the query, so only the panel's minutes are read.
 """
 
 from __future__ import annotations
@@ -56,7 +57,10 @@ def select_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _now(samples: DataFrame, at: dt.datetime | None):
     """The evaluation time: ``at`` when given (no scan), else the newest sample time."""
-    return F.lit(at) if at is not None else ops.newest_ts(samples)
+    if at is not None:
+        return F.lit(at)
+    newest = samples.select(F.max(ops.ts_us())).first()[0]
+    return F.timestamp_micros(F.lit(newest).cast("bigint"))
 
 
 def latest_value(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
@@ -99,7 +103,7 @@ def retain_recent(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     kept = ops.retain_recent(_samples(spark, data_dir), F.lit(as_of), age_us)
     out = out_dir or run_dir(spark, "retained_samples")
-    write_partitioned(kept.withColumn("day", utc_day("ts")), out, "day", "metric")
+    write_partitioned(kept.withColumn("day", utc_day("ts")), out, "day")
     return spark.read.parquet(out).select("metric", "labels", "ts", "value", "ingested_at")
 
 
@@ -120,7 +124,7 @@ def samples_table_write(spark: SparkSession, data_dir: str, out_dir: str | None
     """Write the cleaned samples partitioned by UTC day, then describe each partition."""
     out = out_dir or run_dir(spark, "samples_by_day")
     cleaned = ops.dedupe_samples(_all_samples(spark, data_dir)).withColumn("day", utc_day("ts"))
-    write_partitioned(cleaned, out, "day", "series")
+    write_partitioned(cleaned, out, "day")
     stored = spark.read.parquet(out)
     return (stored.groupBy(F.col("day").cast("date").alias("day"))
             .agg(F.count(F.lit(1)).alias("samples"), F.countDistinct("series").alias("series")))
@@ -135,7 +139,7 @@ def hourly_metric_rollup(spark: SparkSession, data_dir: str, out_dir: str | None
     """Long-term history: every series condensed to one row per hour, stored by UTC day."""
     out = out_dir or run_dir(spark, "hourly_metrics")
     hourly = ops.hourly_rollup(_scraped_samples(spark, data_dir))
-    write_partitioned(hourly.withColumn("day", utc_day("hour")), out, "day", "series")
+    write_partitioned(hourly.withColumn("day", utc_day("hour")), out, "day")
     return spark.read.parquet(out).drop("day")
 
 
@@ -174,8 +178,9 @@ def http_requests_panel(spark: SparkSession, data_dir: str, at: dt.datetime | No
 def latency_p95_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """P95 request latency now, per label set without ``le``: yellow from 0.5 s, red from 1 s."""
     samples = _samples(spark, data_dir)
-    buckets = ops.select_series(samples, "spark_http_request_duration_seconds_bucket")
-    now = Grid(F.unix_micros(_now(samples, at)), MINUTE_US, F.lit(1))
+    end = _now(samples, at)
+    buckets = ops.select_series(ops.within(samples, end, LOOKBACK_US), "spark_http_request_duration_seconds_bucket")
+    now = Grid(F.unix_micros(end), MINUTE_US, F.lit(1))
     p95 = ops.histogram_quantile(buckets, now, 0.95, LOOKBACK_US)
     return ops.threshold_band(p95, "value", LATENCY_BANDS).select("group", "value", "band")
 
@@ -183,8 +188,10 @@ def latency_p95_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None
 def _rate_panel(spark, data_dir, metric: str, equals: dict[str, str] | None = None,
                 at: dt.datetime | None = None) -> DataFrame:
     samples = _samples(spark, data_dir)
-    chosen = ops.select_series(samples, metric, equals=equals, matches={"name": SPARK_CONTAINER})
-    grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
+    end = _now(samples, at)
+    chosen = ops.select_series(ops.within(samples, end, PANEL_SPAN_US + RATE_RANGE_US), metric, equals=equals,
+                               matches={"name": SPARK_CONTAINER})
+    grid = Grid.trailing(end, PANEL_SPAN_US, PANEL_STEP_US)
     rates = ops.counter_rate(chosen.withColumn("name", label("labels", "name")), grid,
                              RATE_RANGE_US, keep=["name"])
     return rates.select("series", "name", "t", "rate")
@@ -220,9 +227,10 @@ def disk_write_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None
 def memory_usage_panel(spark: SparkSession, data_dir: str, at: dt.datetime | None = None) -> DataFrame:
     """Memory bytes of each Spark container at every 15 s of the last 15 minutes."""
     samples = _samples(spark, data_dir)
-    chosen = ops.select_series(samples, "container_memory_usage_bytes",
+    end = _now(samples, at)
+    chosen = ops.select_series(ops.within(samples, end, PANEL_SPAN_US + LOOKBACK_US), "container_memory_usage_bytes",
                                matches={"name": SPARK_CONTAINER})
-    grid = Grid.trailing(_now(samples, at), PANEL_SPAN_US, PANEL_STEP_US)
+    grid = Grid.trailing(end, PANEL_SPAN_US, PANEL_STEP_US)
     return (ops.resample(chosen.withColumn("name", label("labels", "name")), grid,
                          LOOKBACK_US, keep=["name"])
             .select("series", "name", "t", "value"))

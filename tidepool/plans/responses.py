@@ -98,7 +98,7 @@ def merge_latest_responses(spark: SparkSession, updates: DataFrame, target: str,
     """
     if fmt == "delta":
         return _merge_into_delta(spark, updates, target, key)
-    incoming = updates.dropDuplicates(["response_id"])
+    incoming = updates
     if path_exists(spark, target):
         current = spark.read.parquet(target)
         incoming = current.unionByName(incoming.select(*current.columns))
@@ -110,7 +110,7 @@ def merge_latest_responses(spark: SparkSession, updates: DataFrame, target: str,
 def _merge_into_delta(spark: SparkSession, updates: DataFrame, target: str, key: str) -> DataFrame:
     from delta.tables import DeltaTable
 
-    newest = ops.latest_per_key(updates.dropDuplicates(["response_id"]), key=key)
+    newest = ops.latest_per_key(updates, key=key)
     if not path_exists(spark, target):
         newest.write.format("delta").save(target)
     else:
@@ -171,9 +171,8 @@ def _in_scope_posts(spark, data_dir) -> DataFrame:
             .filter(ops.normalised_method(F.col("method")) == "GET")
             .filter(strip_whitespace(F.col("url")).startswith(POSTS_PREFIX))
             .select("req_id", "item_id"))
-    log = ops.distinct_responses(_log(spark, data_dir),
-                                 ["req_id", "body", "worker", "error"])
-    return log.join(reqs, "req_id")
+    log = _log(spark, data_dir).select("response_id", "req_id", "body", "worker", "error")
+    return log.join(reqs, "req_id").dropDuplicates(["req_id", "response_id"])
 
 
 def post_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,10 +217,9 @@ def post_records_strict(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def entity_record_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed entity records from successful entity responses (not written)."""
-    log = ops.distinct_responses(_log(spark, data_dir),
-                                 ["url", "worker", "elapsed_ms", "body", "error"])
-    scoped = log.filter(F.col("error").isNull()
-                        & strip_whitespace(F.col("url")).startswith(ENTITIES_PREFIX))
+    found = _log(spark, data_dir).filter(
+        F.col("error").isNull() & strip_whitespace(F.col("url")).startswith(ENTITIES_PREFIX))
+    scoped = ops.distinct_responses(found, ["url", "worker", "elapsed_ms", "body", "error"])
     return ops.entity_fields(scoped, "body").select(
         "response_id", "url", "worker", "elapsed_ms", "name", "pokedex_id", "height", "weight",
         "base_xp")

@@ -35,18 +35,14 @@ def write_any(df: DataFrame, uri: str, fmt: str = "parquet", mode: str = "overwr
     writer.save(uri)
 
 
-def write_partitioned(df: DataFrame, uri: str, partition_col: str, spread_col: str,
-                      writers_per_partition: int = 16, fmt: str = "parquet",
+def write_partitioned(df: DataFrame, uri: str, partition_col: str, fmt: str = "parquet",
                       mode: str = "overwrite") -> None:
-    """Write a table partitioned by ``partition_col`` with a bounded number of files.
+    """Write a table partitioned by ``partition_col`` with files of an even size.
 
-    Rows are first shuffled by ``(partition_col, hash(spread_col) mod writers)``: each
-    partition value is written by at most ``writers_per_partition`` tasks, so a day that
-    holds a third of all rows is still written in parallel, and no task writes a small
-    file into every partition.
+    Rows are rebalanced by ``partition_col``: adaptive execution gives a large day to many
+    tasks and several small ones to one, so neither huge nor countless tiny files arise.
     """
-    salt = F.pmod(F.xxhash64(F.col(spread_col)), F.lit(writers_per_partition))
-    (df.repartition(F.col(partition_col), salt)
+    (df.hint("rebalance", F.col(partition_col))
      .write.format(fmt).mode(mode).partitionBy(partition_col).save(uri))
 
 

@@ -147,7 +147,7 @@ def compact_samples(spark: SparkSession, table: str, out: str) -> DataFrame:
     from tidepool.sources.tables import utc_day, write_partitioned
 
     merged = read_samples_table(spark, table).withColumn("day", utc_day("ts"))
-    write_partitioned(merged, out, "day", "series")
+    write_partitioned(merged, out, "day")
     return spark.read.parquet(out).select("series", "metric", "ts", "value", "ingested_at")
 
 
