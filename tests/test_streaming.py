@@ -110,7 +110,7 @@ def test_counter_rate_stream_matches_batch_over_kept_rows(spark, tmp_path):
     _stage(spark, rows[:250], feed, 0, 2)
     jobs.stream_counter_rate(spark, feed, table, ckpt, files_per_batch=1)
     _stage(spark, rows[250:], feed, 2, 3)
-    got = jobs.stream_counter_rate(spark, feed, table, ckpt, files_per_batch=1)
+    got = jobs.stream_counter_rate(spark, feed, table, ckpt, files_per_batch=1, end_of_input=True)
     kept = _kept_by_rule(rows, dt.timedelta(minutes=11))
     assert len(kept) < len(rows)
     counters = spark.createDataFrame(kept, SCHEMA).filter(F.col("metric").endswith("_total"))
@@ -119,6 +119,49 @@ def test_counter_rate_stream_matches_batch_over_kept_rows(spark, tmp_path):
         sorted((r[0], r[1], round(r[2], 9)) for r in expected.collect())
 
 
+def _sample(metric, second, value, arrival):
+    return (metric, {"s": "a"}, T0 + dt.timedelta(seconds=second), float(value),
+            T0 + dt.timedelta(seconds=arrival))
+
+
+def _rates(df):
+    return sorted((r[0], r[1], round(r[2], 9)) for r in df.collect())
+
+
+def test_counter_rate_windows_stay_after_resume(spark, tmp_path):
+    feed = os.path.join(tmp_path, "feed")
+    os.makedirs(feed)
+    table, ckpt = os.path.join(tmp_path, "table"), os.path.join(tmp_path, "ckpt")
+    run = lambda end: _rates(jobs.stream_counter_rate(spark, feed, table, ckpt, files_per_batch=1, end_of_input=end))
+    _stage(spark, [_sample("c_total", 20 * i, i, 20 * i) for i in range(20)], feed, 0, 2)
+    assert run(False) == []  # the newest sample is not late enough to close any window
+    closed = run(True)
+    assert len(closed) == 6
+    assert run(True) == closed
+    _stage(spark, [_sample("g", 5000, 1, 5000)], feed, 2, 1)  # only a newer gauge sample
+    assert run(True) == closed
+    late = [_sample("c_total", 350, 900, 5000), _sample("c_total", 5010, 950, 5010), _sample("c_total", 5035, 975, 5040)]
+    _stage(spark, late, feed, 3, 1)
+    after = run(True)
+    assert [r for r in after if r in closed] == closed
+    assert len(after) == len(set(r[:2] for r in after))
+
+
+def test_counter_rate_with_equal_arrivals_and_early_last_counter(spark, tmp_path):
+    feed = os.path.join(tmp_path, "feed")
+    os.makedirs(feed)
+    table, ckpt = os.path.join(tmp_path, "table"), os.path.join(tmp_path, "ckpt")
+    together = [_sample("g", 9000, 1, 100)] + [_sample("c_total", 15 * i, i * i, 100) for i in range(15)]
+    rows = [_sample("c_total", 0, 3, 50), *together, *[_sample("g", 9000 + i, 1, 9000 + i) for i in range(4)]]
+    _stage(spark, rows, feed, 0, 4)  # the rows that arrive together span several batches
+    got = _rates(jobs.stream_counter_rate(spark, feed, table, ckpt, files_per_batch=1, end_of_input=True))
+    kept = _kept_by_rule(rows, dt.timedelta(minutes=11))
+    assert len(kept) == len(rows)
+    counters = spark.createDataFrame(kept, SCHEMA).filter(F.col("metric").endswith("_total"))
+    assert got == _rates(sops.counter_rate(counters, sops.Grid.whole_minutes(counters)))
+    assert got[-1][1] == T0.replace(tzinfo=None) + dt.timedelta(minutes=3)
+
+
 def test_response_ingest_and_request_metrics(spark, tmp_path):
     resp_schema = jobs.RESPONSE_SCHEMA
     base = T0.replace(tzinfo=None)

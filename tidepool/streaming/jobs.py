@@ -32,6 +32,7 @@ use the RocksDB state store provider for large logs. ``stream_latest_value`` kee
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ from tidepool.operators import ordered
 from tidepool.operators import samples as sops
 from tidepool.operators.responses import DEFAULT_BUCKETS
 from tidepool.operators.samples import MINUTE_US, Grid
-from tidepool.sources.tables import path_exists
+from tidepool.sources.tables import path_exists, utc_day, write_partitioned
 
 SAMPLE_SCHEMA = ("metric string, labels map<string,string>, ts timestamp, value double, "
                  "ingested_at timestamp")
@@ -144,8 +145,6 @@ def compact_samples(spark: SparkSession, table: str, out: str) -> DataFrame:
     location turns that into a plain day-partitioned table (older days are pruned by time
     filters). The partials are left in place; the ingest keeps appending to them.
     """
-    from tidepool.sources.tables import utc_day, write_partitioned
-
     merged = read_samples_table(spark, table).withColumn("day", utc_day("ts"))
     write_partitioned(merged, out, "day")
     return spark.read.parquet(out).select("series", "metric", "ts", "value", "ingested_at")
@@ -238,123 +237,170 @@ def read_request_metrics(spark: SparkSession, table: str, q: float = 0.95) -> Da
 
 # --- continuous counter rate -------------------------------------------------------------
 
-def _progress(spark: SparkSession, table: str, batch_id: int):
-    """The newest sample time seen and the emitted-window bound before ``batch_id``."""
+# Steps of a counter-rate table: batch ``n`` is step ``2n``, the end of the input after it
+# step ``2n + 1``. Every step owns its folders, so a replay replaces what it wrote before.
+PROGRESS_SCHEMA = ("arrived_us bigint, before_us bigint, newest_us bigint, counted_us bigint, "
+                   "emit_from_us bigint, emit_until_us bigint, step bigint")
+KEPT_SCHEMA = "series string, ts timestamp, value double, step bigint, ts_hour bigint"
+
+
+class CounterProgress(NamedTuple):
+    """What a counter-rate stream knows after a step (times in microseconds).
+
+    ``arrived_us`` is the newest arrival time, ``newest_us`` the greatest sample time and
+    ``before_us`` the greatest among strictly earlier arrivals than the newest;
+    ``counted_us`` is the greatest time of a kept counter sample. The step emitted the
+    windows from ``emit_from_us`` up to, not including, ``emit_until_us``.
+    """
+
+    arrived_us: int | None = None
+    before_us: int | None = None
+    newest_us: int | None = None
+    counted_us: int | None = None
+    emit_from_us: int | None = None
+    emit_until_us: int | None = None
+    step: int = -1
+
+
+def _greatest(*values: int | None) -> int | None:
+    return max((v for v in values if v is not None), default=None)
+
+
+def _progress(spark: SparkSession, table: str, before_step: int | None = None) -> CounterProgress:
+    """The progress of the newest step, or of the newest one before ``before_step``."""
     path = f"{table}/progress"
     if not path_exists(spark, path):
-        return None, None
-    rows = (spark.read.parquet(path).filter(F.col("batch_id") < batch_id)
-            .orderBy(F.col("batch_id").desc()).limit(1).collect())
-    if not rows:
-        return None, None
-    return rows[0]["w_us"], rows[0]["emitted_until_us"]
+        return CounterProgress()
+    steps = spark.read.schema(PROGRESS_SCHEMA).parquet(path)
+    if before_step is not None:
+        steps = steps.filter(F.col("step") < before_step)
+    rows = steps.orderBy(F.col("step").desc()).limit(1).collect()
+    return CounterProgress(**rows[0].asDict()) if rows else CounterProgress()
+
+
+def _write_progress(spark: SparkSession, table: str, progress: CounterProgress) -> None:
+    (spark.createDataFrame([progress], PROGRESS_SCHEMA).drop("step").coalesce(1)
+     .write.mode("overwrite").parquet(f"{table}/progress/step={progress.step}"))
 
 
 def _minute_ceil(us: int) -> int:
     return -(-us // MINUTE_US) * MINUTE_US
 
 
-def _emit(spark: SparkSession, table: str, from_us: int | None, until_us: int,
-          range_us: int) -> DataFrame | None:
-    """Rates at whole minutes ``t`` with ``from <= t < until`` over the kept samples."""
-    kept_path = f"{table}/kept"
-    if not path_exists(spark, kept_path):
-        return None
-    kept = spark.read.parquet(kept_path)
+def _emit(spark: SparkSession, table: str, progress: CounterProgress, range_us: int) -> None:
+    """Write the rates of the windows that a step emits, from the kept samples they cover."""
+    if progress.emit_until_us is None:
+        return
+    kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{table}/kept")
+    from_us = progress.emit_from_us
     if from_us is None:
-        lo = kept.select(F.min(F.unix_micros("ts"))).first()[0]
-        if lo is None:
-            return None
-        from_us = lo
+        from_us = kept.select(F.min(F.unix_micros("ts"))).first()[0]
     start = _minute_ceil(from_us)
-    last = _minute_ceil(until_us) - MINUTE_US
+    last = _minute_ceil(progress.emit_until_us) - MINUTE_US
     if last < start:
-        return None
-    lo_hour, hi_hour = (start - range_us) // HOUR_US, last // HOUR_US
-    window = kept.filter((F.col("ts_hour") >= lo_hour) & (F.col("ts_hour") <= hi_hour)
-                         & (F.unix_micros("ts") >= start - range_us)
-                         & (F.unix_micros("ts") <= last))
+        return
+    first_us = start - range_us
+    window = kept.filter(F.col("ts_hour").between(first_us // HOUR_US, last // HOUR_US)
+                         & F.unix_micros("ts").between(first_us, last))
     grid = Grid(F.lit(start), MINUTE_US, F.lit((last - start) // MINUTE_US + 1))
-    return sops.counter_rate(window, grid, range_us)
+    (sops.counter_rate(window, grid, range_us)
+     .write.mode("overwrite").parquet(f"{table}/emitted/step={progress.step}"))
+
+
+def _keep_samples(batch: DataFrame, table: str, step: int, seen: CounterProgress, horizon: int,
+                  counters: Callable[[DataFrame], DataFrame]) -> CounterProgress:
+    """Write a batch's counter samples that are not too late; return what is known after it."""
+    rows = (batch.withColumn("_iu", F.unix_micros("ingested_at"))
+            .withColumn("_tu", F.unix_micros("ts"))).persist()
+    try:
+        arrivals = rows.filter(F.col("_iu").isNotNull()).groupBy("_iu").agg(F.max("_tu").alias("_m"))
+        earlier, batch_newest = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
+        # Rows that arrived together may span two batches: the newest arrival time seen so far
+        # is not earlier than itself.
+        before = F.lit(seen.before_us).cast("bigint")
+        if seen.arrived_us is not None:
+            before = F.when(F.col("_iu") > seen.arrived_us, F.lit(seen.newest_us)).otherwise(before)
+        earlier = earlier.select("_iu", F.greatest("_w", before).alias("_w"))
+        judged = rows.join(earlier, "_iu", "left")
+        kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
+        samples = counters(kept).select(render_series("metric", "labels").alias("series"), "ts", "value",
+                                        F.floor(F.col("_tu") / HOUR_US).alias("ts_hour"))
+        write_partitioned(samples, f"{table}/kept/step={step}", "ts_hour")
+        last = earlier.agg(F.max(F.struct("_iu", "_w")).alias("last")).select("last.*").first()
+    finally:
+        rows.unpersist()
+    counted = (batch.sparkSession.read.schema(KEPT_SCHEMA).parquet(f"{table}/kept")
+               .filter(F.col("step") == step).select(F.max(F.unix_micros("ts"))).first()[0])
+    arrived, before_us = seen.arrived_us, seen.before_us
+    if last["_iu"] is not None:
+        if arrived is None or last["_iu"] >= arrived:
+            arrived, before_us = last["_iu"], last["_w"]
+        else:
+            before_us = _greatest(before_us, batch_newest)
+    return CounterProgress(arrived, before_us, _greatest(seen.newest_us, batch_newest),
+                           _greatest(seen.counted_us, counted), seen.emit_until_us, seen.emit_until_us, step)
 
 
 def stream_counter_rate(spark: SparkSession, source: str, table: str, checkpoint: str,
                         files_per_batch: int | None = None, lateness_us: int = 10 * MINUTE_US,
                         range_us: int = MINUTE_US,
                         counters: Callable[[DataFrame], DataFrame] | None = None,
-                        state_partitions: int | None = None) -> DataFrame:
+                        state_partitions: int | None = None, end_of_input: bool = False) -> DataFrame:
     """Continuous per-second counter rates, each window emitted once and never revised.
 
-    A sample is dropped when ``ts < W - lateness - range``, ``W`` being the greatest
-    sample time among rows that arrived strictly earlier. Window ``t`` is final once
-    ``t < W - lateness - range``; the rest are emitted when the input is drained.
+    The stream is read in order of arrival. A sample is dropped when
+    ``ts < W - lateness - range``, ``W`` being the greatest sample time among rows that
+    arrived strictly earlier. Window ``t`` is emitted once no sample that it covers can be
+    kept any more and a counter sample of ``t`` or later is there, so the windows end where
+    those of the batch job over the same samples end.
+
+    With ``end_of_input`` the windows still open are emitted too after the last batch. They
+    are final like all others: a later run over more input goes on behind them.
     """
     counters = counters or (lambda df: df.filter(F.col("metric").endswith("_total")))
     stream = stream_source(spark, source, SAMPLE_SCHEMA, files_per_batch=files_per_batch)
     horizon = lateness_us + range_us
-
-    last: dict[int, tuple] = {}
+    latest = _progress(spark, table)
+    if latest.step % 2 and latest.step > 0 and not path_exists(spark, f"{table}/emitted/step={latest.step}/_SUCCESS"):
+        _emit(spark, table, latest, range_us)  # the last run stopped while it closed its windows
+    known = {latest.step: latest}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        # The previous batch's progress is kept in memory; after a restart (or a replay)
-        # it is read back from the progress table.
-        if batch_id - 1 in last:
-            w_prev, emitted = last[batch_id - 1]
-        else:
-            w_prev, emitted = _progress(spark, table, batch_id)
-        rows = (batch.withColumn("_iu", F.unix_micros("ingested_at"))
-                .withColumn("_tu", F.unix_micros("ts"))).persist()
-        try:
-            arrivals = rows.groupBy("_iu").agg(F.max("_tu").alias("_m"))
-            earlier, batch_max = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
-            w_col = F.greatest(F.col("_w"), F.lit(w_prev).cast("bigint"))
-            judged = rows.join(earlier.select("_iu", w_col.alias("_w")), "_iu")
-            kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
-            (counters(kept).select(render_series("metric", "labels").alias("series"), "ts", "value",
-                                   F.floor(F.col("_tu") / HOUR_US).alias("ts_hour"))
-             .write.mode("append").partitionBy("ts_hour").parquet(f"{table}/kept"))
-        finally:
-            rows.unpersist()
-        w_new = max([v for v in (w_prev, batch_max) if v is not None], default=None)
-        until = emitted
-        if w_new is not None:
-            until = w_new - horizon
-            if emitted is not None:
-                until = max(until, emitted)
-            rates = _emit(spark, table, emitted, until, range_us)
-            if rates is not None:
-                write_batch(rates, f"{table}/emitted", batch_id)
-        progress = spark.createDataFrame([(w_new, until)], "w_us bigint, emitted_until_us bigint")
-        write_batch(progress, f"{table}/progress", batch_id)
-        last.clear()
-        last[batch_id] = (w_new, until)
+        step = 2 * batch_id
+        seen = known.get(step - 1) or known.get(step - 2) or _progress(spark, table, step)
+        now = _keep_samples(batch, table, step, seen, horizon, counters)
+        if now.before_us is not None and now.counted_us is not None:
+            closed = min(now.before_us - horizon, now.counted_us // MINUTE_US * MINUTE_US + 1)
+            now = now._replace(emit_until_us=_greatest(closed, now.emit_from_us))
+        _emit(spark, table, now, range_us)
+        _write_progress(spark, table, now)
+        known.clear()
+        known[step] = now
 
     run_until_drained(_start(stream, sink, checkpoint), state_partitions)
-    flush_counter_rate(spark, table, range_us)
+    if end_of_input:
+        close_counter_rate(spark, table, range_us)
     return read_counter_rates(spark, table)
 
 
-def flush_counter_rate(spark: SparkSession, table: str, range_us: int = MINUTE_US) -> None:
-    """At the end of the input, emit every window not emitted yet (idempotent).
+def close_counter_rate(spark: SparkSession, table: str, range_us: int = MINUTE_US) -> None:
+    """Emit every window not emitted yet, for good.
 
-    The flush is provisional: it lives in its own partition, and a later run that resumes
-    with more input emits those windows from its batches and rewrites the flush, so no
-    window appears twice.
+    The decision is recorded before the rates are written: if the job stops in between, the
+    next run writes them first.
     """
-    w_last, emitted = _progress(spark, table, 1 << 62)
-    kept_path = f"{table}/kept"
-    if w_last is None or not path_exists(spark, kept_path):
-        return
-    hi = spark.read.parquet(kept_path).select(F.max(F.unix_micros("ts"))).first()[0]
-    if hi is None:
+    latest = _progress(spark, table)
+    if latest.counted_us is None or latest.step % 2:
         return
-    rates = _emit(spark, table, emitted, hi // MINUTE_US * MINUTE_US + 1, range_us)
-    if rates is not None:
-        rates.write.mode("overwrite").parquet(f"{table}/emitted/batch_id=final")
+    end = _greatest(latest.counted_us // MINUTE_US * MINUTE_US + 1, latest.emit_until_us)
+    closing = latest._replace(emit_from_us=latest.emit_until_us, emit_until_us=end, step=latest.step + 1)
+    _write_progress(spark, table, closing)
+    _emit(spark, table, closing, range_us)
 
 
 def read_counter_rates(spark: SparkSession, table: str) -> DataFrame:
+    schema = "series string, t timestamp, rate double"
     path = f"{table}/emitted"
     if not path_exists(spark, path):
-        return spark.createDataFrame([], "series string, t timestamp, rate double")
-    return spark.read.parquet(path).select("series", "t", "rate")
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select("series", "t", "rate")
