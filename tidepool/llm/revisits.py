@@ -74,9 +74,11 @@ def resolve_revisits(captures: DataFrame, id_col: str = "capture_id", url_col: s
     targets = (found.where(F.col("place.late") & (F.col("latest.url") == F.col("place.url")))
                .groupBy(F.col("place.id").alias("id")).agg(F.max("latest.id").alias("source_id")))
     sources = (rows.where(full).dropDuplicates(["id"])
-               .select(F.col("id").alias("source_id"), F.col("headers").alias("old"), F.col("body").alias("content")))
-    out = (rows.where(revisit).select("id", "url", "headers").join(targets, "id", "left")
-           .join(sources, "source_id", "left"))
+               .select(F.col("id").alias("wanted"), F.col("headers").alias("old"), F.col("body").alias("content")))
+    # Revisits without a response are spread by their own id instead of meeting on one NULL key.
+    waiting = (rows.where(revisit).select("id", "url", "headers").join(targets, "id", "left")
+               .withColumn("wanted_by", F.coalesce("source_id", "id")))
+    out = waiting.join(sources, (F.col("wanted_by") == F.col("wanted")) & F.col("source_id").isNotNull(), "left")
     fits = _agree(F.col("headers"), F.col("old"))
     outcome = F.when(F.col("source_id").isNull(), "missing").when(fits, "resolved").otherwise("changed")
     renewed = F.map_filter("headers", lambda name, _: ~name.isin(*KEPT_HEADERS))
