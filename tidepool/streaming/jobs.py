@@ -49,7 +49,7 @@ SAMPLE_SCHEMA = ("metric string, labels map<string,string>, ts timestamp, value
 RESPONSE_SCHEMA = ("response_id bigint, req_id bigint, url string, status_code int, body string, "
                    "content_type string, elapsed_ms double, worker string, error string, "
                    "fetched_at timestamp")
-HOUR_US = 60 * MINUTE_US
+DAY_US = 24 * 60 * MINUTE_US
 
 
 def stream_source(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
@@ -241,7 +241,9 @@ def read_request_metrics(spark: SparkSession, table: str, q: float = 0.95) -> Da
 # step ``2n + 1``. Every step owns its folders, so a replay replaces what it wrote before.
 PROGRESS_SCHEMA = ("arrived_us bigint, before_us bigint, newest_us bigint, counted_us bigint, "
                    "emit_from_us bigint, emit_until_us bigint, step bigint")
-KEPT_SCHEMA = "series string, ts timestamp, value double, step bigint, ts_hour bigint"
+# Kept samples lie in day folders, with times as integers: the scan then skips row groups
+# outside the windows that a step emits.
+KEPT_SCHEMA = "series string, ts_us bigint, value double, step bigint, ts_day bigint"
 
 
 class CounterProgress(NamedTuple):
@@ -294,14 +296,15 @@ def _emit(spark: SparkSession, table: str, progress: CounterProgress, range_us:
     kept = spark.read.schema(KEPT_SCHEMA).parquet(f"{table}/kept")
     from_us = progress.emit_from_us
     if from_us is None:
-        from_us = kept.select(F.min(F.unix_micros("ts"))).first()[0]
+        from_us = kept.select(F.min("ts_us")).first()[0]
     start = _minute_ceil(from_us)
     last = _minute_ceil(progress.emit_until_us) - MINUTE_US
     if last < start:
         return
     first_us = start - range_us
-    window = kept.filter(F.col("ts_hour").between(first_us // HOUR_US, last // HOUR_US)
-                         & F.unix_micros("ts").between(first_us, last))
+    window = (kept.filter(F.col("ts_day").between(first_us // DAY_US, last // DAY_US)
+                          & F.col("ts_us").between(first_us, last))
+              .select("series", F.timestamp_micros("ts_us").alias("ts"), "value"))
     grid = Grid(F.lit(start), MINUTE_US, F.lit((last - start) // MINUTE_US + 1))
     (sops.counter_rate(window, grid, range_us)
      .write.mode("overwrite").parquet(f"{table}/emitted/step={progress.step}"))
@@ -323,14 +326,15 @@ def _keep_samples(batch: DataFrame, table: str, step: int, seen: CounterProgress
         earlier = earlier.select("_iu", F.greatest("_w", before).alias("_w"))
         judged = rows.join(earlier, "_iu", "left")
         kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
-        samples = counters(kept).select(render_series("metric", "labels").alias("series"), "ts", "value",
-                                        F.floor(F.col("_tu") / HOUR_US).alias("ts_hour"))
-        write_partitioned(samples, f"{table}/kept/step={step}", "ts_hour")
+        samples = counters(kept).select(render_series("metric", "labels").alias("series"),
+                                        F.col("_tu").alias("ts_us"), "value",
+                                        F.floor(F.col("_tu") / DAY_US).alias("ts_day"))
+        write_partitioned(samples, f"{table}/kept/step={step}", "ts_day")
         last = earlier.agg(F.max(F.struct("_iu", "_w")).alias("last")).select("last.*").first()
     finally:
         rows.unpersist()
     counted = (batch.sparkSession.read.schema(KEPT_SCHEMA).parquet(f"{table}/kept")
-               .filter(F.col("step") == step).select(F.max(F.unix_micros("ts"))).first()[0])
+               .filter(F.col("step") == step).select(F.max("ts_us")).first()[0])
     arrived, before_us = seen.arrived_us, seen.before_us
     if last["_iu"] is not None:
         if arrived is None or last["_iu"] >= arrived:
