@@ -44,6 +44,21 @@ def test_toxic_texts_are_found(spark):
     assert not any(r.toxic for r in score_toxicity(docs, none).collect())
 
 
+def test_repeated_stem_with_ever_new_endings_is_toxic(spark):
+    """Made-up texts: toxic ones repeat one stem, clean ones have it once at most."""
+    random.seed(5)
+    ending = lambda: "".join(random.choice("abcdefghijklmnop") for _ in range(5))
+    rows = []
+    for i in range(600):
+        text = [ending() for _ in range(40)] + ["grübnak" + ending() for _ in range(4 if i % 4 == 0 else i % 2)]
+        random.shuffle(text)
+        rows.append((i, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sample = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(400)], "_id long, _target int")
+    got = score_toxicity(docs, fit_toxicity(docs, sample)).where("doc_id >= 400").collect()
+    assert sum(r.toxic == (r.doc_id % 4 == 0) for r in got) >= 198
+
+
 def test_expected_severity_follows_the_grades():
     random.seed(6)
     texts, grades = [], []

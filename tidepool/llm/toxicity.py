@@ -1,4 +1,4 @@
-"""Toxicity grades by ordinal regression over the words of a text.
+"""Toxicity grades by ordinal regression over the words of a text and their beginnings.
 
 Grades are ordered (0: clean, then ever more severe). A text's words give it one score,
 and each grade begins at a threshold on that score: P(grade > k) = s(score - threshold k),
@@ -8,6 +8,10 @@ expected grade, so texts can be ordered by severity and not only be told apart.
 Words are hashed into a fixed number of weights. Each weight is scaled by how strongly the
 word leans towards toxic texts in the labelled sample, which keeps the thousands of
 neutral words of a long text from adding up.
+
+Many languages give one insult many endings, each of them rare. So the beginnings of words
+have weights too, and further ones for being there twice, three times and more often: a
+stem that any text may hold once can still tell a text that repeats it.
 """
 
 from __future__ import annotations
@@ -20,18 +24,50 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.tokens import FOLDED, KINDS, grouped_unique, tokenize
+from tidepool.llm.tokens import BASE, FOLDED, KINDS, Tokens, grouped_unique, mix, tokenize
 
-SLOTS = 1 << 20
+SLOTS = 1 << 22
+BEGINNINGS = (4, 6, 8)  # bytes
 SAMPLE_ROWS = 8_000
-LEAST_TEXTS = 4  # a word in fewer labelled texts gets no weight
+LEAST_TEXTS = 4  # a word or beginning in fewer labelled texts gets no weight
 WORDS = np.where(KINDS == 3, 0, KINDS)  # letters and digits; signs separate
 
 
+def beginnings(part: Tokens) -> tuple[np.ndarray, np.ndarray]:
+    """Keys for the beginnings of a slice's words, and the text of each.
+
+    A beginning has one key for being there at all, and one more for each of the counts 2,
+    3, 4, 8, 16 and so on that it reaches in its text.
+    """
+    keys, texts = [], []
+    start, size, text = part.start, part.end - part.start, part.text
+    key = np.zeros(len(start), np.uint64)
+    for length in range(1, max(BEGINNINGS) + 1):
+        long = size >= length
+        start, size, text, key = start[long], size[long], text[long], key[long]
+        key = key * BASE + FOLDED[part.data[start + length - 1]]
+        if length in BEGINNINGS:
+            own = mix(key + np.uint64(length))
+            order = np.lexsort((own, text))
+            own, where = own[order], text[order]
+            new = np.ones(len(own), bool)
+            new[1:] = (own[1:] != own[:-1]) | (where[1:] != where[:-1])
+            first = np.flatnonzero(new)
+            count = np.arange(len(own)) - np.repeat(first, np.diff(np.append(first, len(own)))) + 1
+            told = (count == 3) | (count & (count - 1) == 0)
+            keys.append(mix(own[told] + count[told].astype(np.uint64)))
+            texts.append(where[told])
+    return np.concatenate(keys), np.concatenate(texts)
+
+
 def word_slots(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The distinct words of each text, as slots of the weight table."""
+    """The distinct words of each text and their beginnings, as slots of the weight table."""
     for part in tokenize(column, WORDS, FOLDED):
-        keys, bounds = grouped_unique(part.key % np.uint64(SLOTS), part.bounds)
+        keys, text = beginnings(part)
+        keys, text = np.concatenate([part.key, keys]), np.concatenate([part.text, text])
+        order = np.argsort(text, kind="stable")
+        keys, bounds = grouped_unique(keys[order] % np.uint64(SLOTS),
+                                      np.searchsorted(text[order], np.arange(part.n_texts + 1)))
         yield part.first, keys.astype(np.int64), bounds
 
 
@@ -48,7 +84,7 @@ class OrdinalModel:
 
 
 def fit_ordinal(slots: np.ndarray, bounds: np.ndarray, grade: np.ndarray, steps: int = 300,
-                rate: float = 0.1, decay: float = 1e-3) -> OrdinalModel:
+                rate: float = 0.1, decay: float = 1e-4) -> OrdinalModel:
     """Fit shared weights and ordered thresholds to graded texts by gradient descent.
 
     With texts of one grade only (or none), every text is given grade 0.
@@ -106,8 +142,8 @@ def word_leaning(slots: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> np.n
 
 
 def severity_grades(slots: np.ndarray, bounds: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Grades from yes-or-no labels: 0 for clean texts; toxic texts get 2 if they have more
-    words that lean strongly to toxic texts than the median toxic text, else 1."""
+    """Grades from yes-or-no labels: 0 for clean texts; toxic texts get 2 if more of
+    their words and beginnings lean strongly to toxic texts than in the median one, else 1."""
     text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
     strong = word_leaning(slots, text, toxic)[slots] > 3
     count = np.bincount(text[strong], minlength=len(toxic))
