@@ -34,11 +34,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id. Of rows
-    that repeat an id one stays; rows without an id stay if nothing else is like them."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("_kept")).distinct()
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]).select(*docs.columns))
+    """One document of each group of near duplicates: the one with the smallest id, or one
+    without an id if the group has no other. Texts that are not alike all stay, also if they
+    share an id or have none."""
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(rows, id_col="_row").select("_row", F.col("component_id").alias("_group")).distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_row"))
+    kept = (rows.select("doc_id", "_row").join(groups, "_row").groupBy("_group").agg(first.alias("_first"))
+            .select("_first._row"))
+    return rows.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from corpus_pipeline import one_of_each
 from tidepool.llm.class_model import exchange, score_texts
 from tidepool.llm.components import connected_components
 from tidepool.llm.fingerprints import Fingerprint, PrefixHashes, fingerprint_edits, likeness
@@ -72,6 +73,14 @@ def test_near_duplicates_of_empty_table_repeated_rows_and_null_ids(spark):
         ("5", "5", True), ("5", "5", True), ("None", "5", False), ("None", "None", True)]
 
 
+def test_one_of_each_keeps_different_texts_without_or_with_equal_ids(spark):
+    rows = [(None, "red green blue"), (None, "one two three"), (None, "one two three"), (7, "a b c"), (7, "d e f"),
+            (9, "d e f"), (3, "x y z"), (None, "x y z"), (4, "x y z")]
+    got = one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((str(r.doc_id), r.text) for r in got) == [
+        ("3", "x y z"), ("7", "a b c"), ("7", "d e f"), ("None", "one two three"), ("None", "red green blue")]
+
+
 def test_large_bucket_in_blocks_keeps_all_links(spark, monkeypatch):
     monkeypatch.setattr("tidepool.llm.near_duplicates.CELL_SHINGLES", 900)
     rows = [(i, " ".join(f"w{k}" for k in range(i, i + 100)), "", "", 0) for i in range(40)]  # a chain
