@@ -111,6 +111,16 @@ def test_questions_are_found_with_other_values(spark):
         (0, 0): True, (1, 0): False, (3, 0): True, (8, 0): True, (0, 4): True, (1, 4): False, (3, 4): True, (8, 4): True}
 
 
+def test_whole_numbers_are_compared(spark):
+    item = ("A pen costs 1.50 euros and a book costs 1.75 euros in the small shop at the corner, "
+            "so how much do two pens and four books cost there together?")
+    other = item.replace("1.50", "2.25").replace("1.75", "3.10")
+    assert found(spark, [item, other, item.replace("1.50", "1.99")], [item]) == {
+        (0, 0): True, (1, 0): False, (2, 0): False}
+    chance = item.replace("1.50", "3").replace("1.75", "3")  # equal prices that differ in the copy
+    assert found(spark, [chance.replace("3", "4", 1)], [chance]) == {(0, 0): False}
+
+
 def test_items_in_blocks_and_no_items(spark, monkeypatch):
     items = [f"question number {w} asks about the {w} thing and nothing else" for w in ("red", "blue", "green", "grey")]
     whole = found(spark, items, items)

@@ -10,7 +10,7 @@ that share nothing but common phrasing.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from tidepool.llm.tokens import FOLDED, KINDS, Tokens, tokenize, windows
+from tidepool.llm.tokens import FOLDED, KINDS, Tokens, mix, tokenize, windows
 
 WINDOW = 8
 LEAST_WORDS = 4  # plain words that a window needs beside its placeholders
@@ -48,7 +48,7 @@ def templates(part: Tokens, names: bool = True) -> tuple[np.ndarray, np.ndarray,
     """Template words and original words (hashed) of each text, and the bounds.
 
     A name is a capitalised word that does not begin a sentence. A number with points,
-    commas or colons inside is one number.
+    commas or colons inside is one number, with one hash for all of it.
     """
     data, start, end = part.data, part.start, part.end
     if not len(start):
@@ -67,7 +67,12 @@ def templates(part: Tokens, names: bool = True) -> tuple[np.ndarray, np.ndarray,
     template[after & np.isin(part.key, _UNIT_KEYS)] = UNIT
     template[number] = NUMBER
     keep = ~joined
-    return template[keep], part.key[keep], np.concatenate([[0], np.cumsum(keep)])[part.bounds]
+    place = np.arange(len(start))
+    digits = place - np.maximum.accumulate(np.where(keep, place, 0))  # groups since the number began
+    sign = data[np.maximum(start - 1, 0)].astype(np.uint64)
+    more = np.where(joined, mix(part.key + mix(digits.astype(np.uint64) * np.uint64(256) + sign)), np.uint64(0))
+    words = np.add.reduceat(np.where(keep, part.key, more), np.flatnonzero(keep))
+    return template[keep], words, np.concatenate([[0], np.cumsum(keep)])[part.bounds]
 
 
 def _usable(template: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -136,7 +141,11 @@ class Questions:
                 yield text, item, share, same
 
     def _consistent(self, item: int, found: set, words: np.ndarray) -> tuple[set, bool]:
-        """Windows in runs whose placeholders are filled consistently; whether with the same values."""
+        """Windows whose placeholders are filled consistently; whether with the same values.
+
+        A person with two names makes another question of the whole run. Numbers may be equal
+        by chance, so one with two values only costs the windows that hold it.
+        """
         template, original = self.originals[item]
         runs = defaultdict(set)
         for shift, p, width in found:
@@ -145,11 +154,16 @@ class Questions:
         for shift, places in runs.items():
             at = np.unique(np.concatenate([np.arange(p, p + width) for p, width in places]))
             slots = at[template[at] <= NAME]
-            filled = {}
-            pairs = [(int(original[s]), int(words[s + shift])) for s in slots]
-            if all(filled.setdefault(a, b) == b for a, b in pairs):
-                covered |= {p for p, _ in places}
-                same &= all(a == b for a, b in pairs)
+            filled = defaultdict(Counter)
+            for s in slots:
+                filled[int(original[s])][int(words[s + shift])] += 1
+            usual = {a: b.most_common(1)[0][0] for a, b in filled.items()}
+            odd = [int(s) for s in slots if usual[int(original[s])] != int(words[s + shift])]
+            if any(template[s] == NAME for s in odd):
+                continue
+            kept = {p for p, width in places if not any(p <= s < p + width for s in odd)}
+            covered |= kept
+            same &= not kept or (not odd and all(a == b for a, b in usual.items()))
         return covered, same
 
 
