@@ -121,6 +121,13 @@ def test_whole_numbers_are_compared(spark):
     assert found(spark, [chance.replace("3", "4", 1)], [chance]) == {(0, 0): False}
 
 
+def test_short_items_and_text_without_spaces(spark):
+    items = ["Who wrote Hamlet?", "谁写了哈姆雷特这部著名的戏剧?", "ใครเขียนแฮมเล็ต", "Who met Alice and Bob?"]
+    texts = ["Asked: who wrote Hamlet? Nobody knew.", "Who wrote Faust?", "老师问:谁写了哈姆雷特这部著名的戏剧?没有人知道。",
+             "เขาถามว่าใครเขียนแฮมเล็ตเมื่อวาน", "今天天气很好", "Who met Alice and Bob?"]
+    assert found(spark, texts, items) == {(0, 0): True, (2, 1): True, (3, 2): True, (5, 3): True}
+
+
 def test_items_in_blocks_and_no_items(spark, monkeypatch):
     items = [f"question number {w} asks about the {w} thing and nothing else" for w in ("red", "blue", "green", "grey")]
     whole = found(spark, items, items)

@@ -6,6 +6,9 @@ the benchmark's windows. Where windows of one item line up in a document, the pl
 must have been filled consistently: a value of the question always with the same value of
 the document. That catches a question that was only given other values, and drops texts
 that share nothing but common phrasing.
+
+Questions with too few plain words for that, such as "Who wrote Hamlet?", are looked up as
+they are written. Text without spaces is taken character by character.
 """
 
 from __future__ import annotations
@@ -89,40 +92,44 @@ class Questions:
 
     An item is held as it is written and with its names as plain words, which is what a
     copy in other case looks like. Items shorter than a window are one window of their own
-    length; items with fewer than ``LEAST_WORDS`` plain words cannot be told from chance.
+    length. Without a window of ``LEAST_WORDS`` plain words a template cannot be told from
+    chance; such an item is held by its original words.
     """
 
     def __init__(self, ids: list, texts: list[str | None]):
         self.ids, self.originals, self.n_windows = [], [], []
         found = defaultdict(list)
         for names in (True, False):
-            for part in tokenize(pa.array(texts, pa.string()), WORDS, FOLDED):
+            for part in tokenize(pa.array(texts, pa.string()), WORDS, FOLDED, characters=True):
                 template, words, bounds = templates(part, names)
                 for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
                     width = min(WINDOW, int(b - a))
                     if not width:
                         continue
-                    own = np.array([0, b - a])
-                    keys, _ = windows(template[a:b], own, width)
-                    good = np.flatnonzero(_usable(template[a:b], own, width))
+                    own, held = np.array([0, b - a]), template[a:b]
+                    good = np.flatnonzero(_usable(held, own, width))
+                    exact = names and not len(good)
+                    if exact:
+                        held, good = words[a:b], np.arange(b - a - width + 1)
                     if len(good):
+                        keys, _ = windows(held, own, width)
                         item = len(self.ids)
                         self.ids.append(ids[part.first + i])
-                        self.originals.append((template[a:b], words[a:b]))
+                        self.originals.append((held, words[a:b]))
                         self.n_windows.append(len(good))
-                        found[width] += [(keys[p], item, p) for p in good]
+                        found[width, exact] += [(keys[p], item, p) for p in good]
         self.tables = {}
-        for width, rows in found.items():
+        for kind, rows in found.items():
             keys = np.array([r[0] for r in rows], np.uint64)
             order = np.argsort(keys, kind="stable")
-            self.tables[width] = (keys[order], np.array([r[1:] for r in rows], np.int64)[order])
+            self.tables[kind] = (keys[order], np.array([r[1:] for r in rows], np.int64)[order])
 
     def matches(self, part: Tokens, least_share: float) -> Iterator[tuple[int, int, float, bool]]:
         """Text, item, share of the item's windows found, and whether all values are the same."""
         template, words, bounds = templates(part)
         hits = defaultdict(set)
-        for width, (known, rows) in self.tables.items():
-            keys, ends = windows(template, bounds, width)
+        for (width, exact), (known, rows) in self.tables.items():
+            keys, ends = windows(words if exact else template, bounds, width)
             low = np.searchsorted(known, keys)
             there = np.flatnonzero((low < len(known)) & (known[np.minimum(low, len(known) - 1)] == keys))
             text = np.searchsorted(ends, there, "right") - 1
@@ -202,7 +209,7 @@ def _look_up(questions: Broadcast, spec: str, arrow_type: pa.DataType, least_sha
     def look_up(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             out = [{} for _ in range(len(texts))]
-            for part in tokenize(texts, WORDS, FOLDED):
+            for part in tokenize(texts, WORDS, FOLDED, characters=True):
                 for text, item, share, same in questions.value.matches(part, least_share):
                     own, key = out[part.first + text], questions.value.ids[item]
                     own[key] = max(own.get(key, (0.0, False)), (share, same))

@@ -97,29 +97,49 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def tokenize(column: pa.Array, classes: np.ndarray = SPACES,
-             values: np.ndarray = FOLDED) -> Iterator[Tokens]:
+def tokenize(column: pa.Array, classes: np.ndarray = SPACES, values: np.ndarray = FOLDED,
+             characters: bool = False) -> Iterator[Tokens]:
     """Yield the hashed tokens of a text column, slice by slice; every text is in one slice.
 
     ``classes`` says which bytes form a token (``SPACES``: whatever white space separates);
-    ``values`` says which bytes count as equal (``FOLDED``: A-Z as a-z).
+    ``values`` says which bytes count as equal (``FOLDED``: A-Z as a-z). With ``characters``,
+    each character of a script written without spaces is a token of its own.
     """
     data, offsets = text_bytes(column)
     n, lo = len(offsets) - 1, 0
     while lo < n:
         hi = max(lo + 1, int(np.searchsorted(offsets, offsets[lo] + SLICE_BYTES, "right")) - 1)
         own = offsets[lo:hi + 1] - offsets[lo]
-        yield _slice(lo, data[offsets[lo]:offsets[hi]], own, classes, values)
+        yield _slice(lo, data[offsets[lo]:offsets[hi]], own, classes, values, characters)
         lo = hi
 
 
-def _slice(first, data, offsets, classes, values) -> Tokens:
+def _unspaced(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where characters of Chinese, Japanese, Thai, Lao, Burmese and Khmer begin and end, and
+    which of them are punctuation."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second, third = data[at], data[at + 1], data[at + 2]
+    wide = (lead == 0xEF) & ((second == 0xBC) | (second == 0xBD))  # full-width forms
+    sign = (lead == 0xE3) & (second == 0x80) & ~np.isin(third, [0x85, 0x86, 0x87])
+    sign |= wide & (second == 0xBC) & ((third < 0x90) | ((third > 0x99) & (third < 0xA1)) | (third > 0xBA))
+    sign |= wide & (second == 0xBD) & ((third == 0x80) | ((third > 0x9A) & (third < 0xA6)))
+    own = ((lead >= 0xE3) & (lead <= 0xE9)) | ((lead == 0xE0) & (second >= 0xB8) & (second <= 0xBB))
+    own |= (lead == 0xE1) & np.isin(second, [0x80, 0x81, 0x82, 0x9E, 0x9F])
+    own |= wide | ((lead == 0xEF) & (second >= 0xA4) & (second <= 0xAB)) | ((lead == 0xF0) & (second >= 0xA0))
+    return at[own], (at + np.where(lead >= 0xF0, 4, 3))[own], sign[own]
+
+
+def _slice(first, data, offsets, classes, values, characters=False) -> Tokens:
     size = len(data)
     kind = classes[data]
     edge = np.ones(size + 1, bool)
     np.not_equal(kind[1:], kind[:-1], out=edge[1:size])
     edge[offsets] = True
     inside = kind != 0
+    if characters:
+        begin, close, sign = _unspaced(data)
+        edge[begin] = edge[close] = True
+        inside[(begin[sign, None] + np.arange(3)).ravel()] = False
     start = np.flatnonzero(edge[:-1] & inside)
     end = np.flatnonzero(edge[1:] & inside) + 1
     power, inverse = _power_tables(size)
