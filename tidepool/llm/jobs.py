@@ -15,9 +15,12 @@ from tidepool.llm.class_model import score_texts
 from tidepool.llm.decontamination import find_contamination
 from tidepool.llm.fingerprints import fingerprint_edits
 from tidepool.llm.labels import fold, labelled_sample
+from tidepool.llm.line_dedup import drop_repeated_lines
 from tidepool.llm.near_duplicates import near_duplicates
+from tidepool.llm.periodic_runs import collapse_runs
 from tidepool.llm.piece_encoding import encode_pieces
 from tidepool.llm.quality import SAMPLE_ROWS, score_quality
+from tidepool.llm.token_alignment import align_tokens
 from tidepool.llm.token_files import read_token_files, write_token_files
 from tidepool.llm.url_reputation import filter_urls
 from tidepool.session import run_dir, table_path
@@ -102,3 +105,34 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(fold("doc_id", 4) == 2, F.lit(False))
     sample = labelled_sample(_table(spark, data_dir, "labels").where(~held_out), "quality", SAMPLE_ROWS)
     return score_quality(docs, sample).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenizer cut every document, and how common the
+    links between their tokens are; each document's groups as a checksum."""
+    aligned = align_tokens(_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json").decode(),
+                           tokenizer_file("piece_bpe_32k.model"))
+    groups = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(F.lit(""))
+    return aligned.withColumn("groups_sha256", groups).drop("groups")
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words: their number, the one with most repeats, and
+    checksums of all runs and of the text without them."""
+    runs, top = F.col("runs"), F.col("top")
+    # Of equal numbers of repeats the first run counts, then the one with the smallest period.
+    most = F.array_max(F.transform(runs, lambda run: F.struct(
+        (run["length"] / run["period"]).alias("repeats"), (-run["start"]).alias("start"), (-run["period"]).alias("period"),
+        run["length"].alias("length"))))
+    lines = F.transform(runs, lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return collapse_runs(docs.select("doc_id", "text")).withColumn("top", most).select(
+        "doc_id", F.size(runs).cast("long").alias("n_runs"), (-top["start"]).alias("start"), top["length"].alias("length"),
+        (-top["period"]).alias("period"), F.expr("1000 * top.length div -top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because newer documents repeat them, and a checksum
+    of the rest."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))

@@ -104,13 +104,13 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     given = F.col(id_col).cast("long")
     # Rows without an id get one of the least numbers from their text.
     own_id = F.coalesce(given, F.shiftrightunsigned(F.xxhash64(text), 2) - F.lit(2**63 - 1) - 1)
-    row = [own_id.alias("_own_id"), F.xxhash64(text).alias("_text_hash")]
+    row = [own_id.alias("own_id"), F.xxhash64(text).alias("text_hash")]
 
     def lines(part: DataFrame) -> DataFrame:
         return (part.select(*row, F.posexplode(line_keys(F.split(text, "\n"))).alias("at", "line"))
                 .where(F.length("line") >= min_chars)
-                .select(F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1]), F.col("_own_id").alias("id"),
-                        "_text_hash", "at"))
+                .select(F.xxhash64("line").alias(LINE[0]), F.hash("line").alias(LINE[1]), F.col("own_id").alias("id"),
+                        "text_hash", "at"))
 
     runs = LineRuns(docs.sparkSession, min_docs)
     older = docs
@@ -120,16 +120,19 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
     runs.add(lines(older))
 
     dropped = (lines(docs).join(runs.close(), LINE).where("id < newest")
-               .groupBy(F.col("id").alias("_own_id"), "_text_hash").agg(F.collect_set("at").alias("_dropped")))
+               .groupBy(F.col("id").alias("own_id"), "text_hash").agg(F.collect_set("at").alias("dropped")))
 
     def without_dropped(every: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "_dropped")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(every) - 1), "dropped")
         return F.array_join(F.transform(kept, lambda at: F.get(every, at)), "\n")
 
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    placed = docs.select(whole, *row).join(dropped, ["own_id", "text_hash"], "left")
+    text = F.coalesce(F.col("row")[text_col], F.lit(""))
     # The one-element array makes Spark split the text once, not once for every line.
     rest = F.get(F.transform(F.array(F.split(text, "\n")), without_dropped), F.lit(0))
-    other = [F.col(f"`{c}`") for c in docs.columns if c not in ("kept", "n_lines", "n_dropped")]
-    return docs.select("*", *row).join(dropped, ["_own_id", "_text_hash"], "left").select(
-        *other, F.when(F.col("_dropped").isNull(), text).otherwise(rest).alias("kept"),
+    other = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("kept", "n_lines", "n_dropped")]
+    return placed.select(
+        *other, F.when(F.col("dropped").isNull(), text).otherwise(rest).alias("kept"),
         (F.length(text) - F.length(F.replace(text, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"))

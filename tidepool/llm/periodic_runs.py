@@ -17,7 +17,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from tidepool.llm.tokens import EXACT, Tokens, tokenize
 
@@ -185,20 +185,21 @@ def collapse_runs(docs: DataFrame, text_col: str = "text") -> DataFrame:
     remaining words joined by one space; existing columns of these names are replaced.
     NULL, empty and blank texts have no runs and an empty ``collapsed``.
     """
-    @F.arrow_udf("struct<runs:array<struct<start:long,length:long,period:long>>,collapsed:string>")
-    def collapsed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            lists, rest = [], []
-            for part in tokenize(texts, values=EXACT):
+    others = docs.drop("runs", "collapsed")
+    run = StructType().add("start", LongType()).add("length", LongType()).add("period", LongType())
+    schema = StructType([*others.schema]).add("runs", ArrayType(run)).add("collapsed", StringType())
+
+    def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tokenize(batch.column(text_col), values=EXACT):
                 runs = periodic_runs(part.key, part.bounds)
-                rest.append(_without_repeats(part, runs))
+                rest = _without_repeats(part, runs)
                 text = np.searchsorted(part.bounds, runs[:, 0], "right") - 1
                 runs[:, 0] -= part.bounds[text]
                 fields = pa.StructArray.from_arrays([pa.array(c) for c in runs.T], ["start", "length", "period"])
-                lists.append(pa.ListArray.from_arrays(np.searchsorted(text, np.arange(part.n_texts + 1)).astype(np.int32), fields))
-            columns = [pa.concat_arrays(lists), pa.concat_arrays(rest)] if lists else [
-                pa.array([], pa.list_(pa.struct([(n, pa.int64()) for n in ("start", "length", "period")]))), pa.array([], pa.string())]
-            yield pa.StructArray.from_arrays(columns, ["runs", "collapsed"])
+                bounds = np.searchsorted(text, np.arange(part.n_texts + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.slice(part.first, part.n_texts).columns, pa.ListArray.from_arrays(bounds, fields), rest],
+                    schema.names)
 
-    return (docs.withColumn("_collapsed", collapsed(F.col(text_col))).withColumn("runs", F.col("_collapsed.runs"))
-            .withColumn("collapsed", F.col("_collapsed.collapsed")).drop("_collapsed"))
+    return others.mapInArrow(collapse, schema)
