@@ -18,6 +18,7 @@ from tidepool.llm.blocks import block_starts
 from tidepool.session import run_dir
 
 BATCHES = 4
+HOT_LINES = 1000  # a line that makes up more than this fraction of all lines counts as hot
 RUNS_PER_LEVEL = 2
 
 #: Two hashes, 96 bits together: even among a trillion lines no two different ones are mixed up.
@@ -119,7 +120,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3,
         older = docs.where((given < start) | given.isNull())
     runs.add(lines(older))
 
-    dropped = (lines(docs).join(runs.close(), LINE).where("id < newest")
+    # Hot lines, fewer than HOT_LINES, are looked up in every task, so that none of them meets
+    # all its documents in one. In the join with the other lines they are spread by text.
+    repeated = runs.close()
+    total = repeated.agg(F.sum("docs")).first()[0] or 0
+    hot = repeated.where(F.col("docs") * HOT_LINES > total).select(*LINE, F.col("newest").alias("hot_newest"))
+    others = repeated.where(F.col("docs") * HOT_LINES <= total).select(
+        F.col(LINE[0]).alias("other_hash"), F.col(LINE[1]).alias("other_check"), "newest")
+    spread = F.when(F.col("hot_newest").isNull(), F.col(LINE[0])).otherwise(F.col("text_hash"))
+    newest = F.coalesce("hot_newest", "newest")
+    dropped = (lines(docs).join(F.broadcast(hot), LINE, "left")
+               .join(others, (spread == F.col("other_hash")) & (F.col(LINE[1]) == F.col("other_check")), "left")
+               .where(F.col("id") < newest)
                .groupBy(F.col("id").alias("own_id"), "text_hash").agg(F.collect_set("at").alias("dropped")))
 
     def without_dropped(every: Column) -> Column:

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from tokenizers import Tokenizer, normalizers
 
 from tidepool.llm.piece_encoding import AT_SPACES, _not_by_words, piece_encoder
 from tidepool.llm.sentencepiece_model import BYTE, MARKER, PieceModel
-from tidepool.llm.tokens import EXACT, Tokens, tokenize
+from tidepool.llm.tokens import EXACT, tokenize
 from tidepool.llm.wordwise import WordwiseEncoder
 from tidepool.session import run_dir
 
@@ -130,8 +131,9 @@ class Block:
                                           ["block", "ids", *self.LISTS])
 
 
-def encode_block(pair: TokenizerPair, ids: list, parts: list[Tokens], texts: pa.Array, whole: np.ndarray) -> Block:
-    """Encode documents whose words are ``parts``; those marked in ``whole`` as one word."""
+def encode_block(pair: TokenizerPair, ids: list, texts: pa.Array) -> Block:
+    """Encode some documents, each distinct word once."""
+    parts, whole = list(tokenize(texts, AT_SPACES, EXACT)), _not_by_words(texts)
     sizes = np.concatenate([[0], np.cumsum([len(p.data) for p in parts])])
     data = b"".join(p.data.tobytes() for p in parts)
     start = np.concatenate([p.start + before for p, before in zip(parts, sizes, strict=False)])
@@ -231,14 +233,11 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, number = tokenizer_pair(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
-            texts, ids = batch.column("text"), batch.column("id").to_pylist()
-            whole, parts, first = _not_by_words(texts), [], 0
-            for part in tokenize(texts, AT_SPACES, EXACT):
-                parts.append(part)
-                end = part.first + part.n_texts
-                if sum(len(p.data) for p in parts) >= BLOCK_BYTES or end == len(ids):
-                    yield encode_block(pair, ids[first:end], parts, texts[first:end], whole[first:end]).record(number)
-                    parts, first, number = [], end, number + 1
+            sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
+            for rows in np.split(np.arange(len(sizes)), 1 + np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES))):
+                part = batch.slice(rows[0] if len(rows) else 0, len(rows))  # small parts, as texts are copied
+                yield encode_block(pair, part.column("id").to_pylist(), part.column("text")).record(number)
+                number += 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair = tokenizer_pair(*files.value)
