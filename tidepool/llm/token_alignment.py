@@ -30,7 +30,7 @@ from tidepool.llm.tokens import EXACT, tokenize
 from tidepool.llm.wordwise import WordwiseEncoder
 from tidepool.session import run_dir
 
-BLOCK_BYTES = 1 << 22  # text of one block, about; a longer text is one alone
+BLOCK_BYTES = 1 << 20  # text of one block, about; a longer text is one alone
 
 
 class Vocabulary:
@@ -70,35 +70,31 @@ def piece_tokens(model: bytes) -> list[bytes]:
             for text, _, kind in PieceModel.parse(model).pieces]
 
 
-class TokenizerPair:
-    """A byte-level tokenizer (its JSON) and a SentencePiece model, over text with one space
-    put before it."""
+class Vocabularies:
+    """The tokens of a byte-level tokenizer (its JSON) and of a SentencePiece model."""
 
     def __init__(self, byte_level: str, pieces: bytes):
-        tokenizer = Tokenizer.from_str(byte_level)
-        self.a = Vocabulary(byte_level_tokens(tokenizer))
+        self.a = Vocabulary(byte_level_tokens(Tokenizer.from_str(byte_level)))
         self.b = Vocabulary(piece_tokens(pieces))
-        tokenizer.encode_special_tokens = True  # their strings are plain text here
-        tokenizer.normalizer = normalizers.Prepend(" ")
-        self.encoders = WordwiseEncoder(tokenizer, AT_SPACES, _not_by_words), piece_encoder(pieces)
         known = {t: i for i, t in reversed(list(enumerate(self.b.tokens)))}
-        #: For each token of the first vocabulary, the one of the second with the same bytes, or -1.
+        #: For each token of the first one, the token of the second with the same bytes, or -1.
         self.same = np.array([known.get(t, -1) for t in self.a.tokens])
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Ids of all texts by the first tokenizer, how many each text has, and the same of
-        the second one."""
-        out = []
-        for encoder in self.encoders:
-            parts = [(ids, np.diff(bounds)) for _, ids, bounds in encoder.encode(texts)]
-            out += [np.concatenate(p).astype(np.int32) for p in zip(*parts, strict=True)]
-        return tuple(out)
-
 
 @lru_cache(maxsize=1)
-def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
-    """Kept, with the words it knows, for the next tasks of the same Python process."""
-    return TokenizerPair(byte_level, pieces)
+def encoders(byte_level: str, pieces: bytes) -> tuple[WordwiseEncoder, WordwiseEncoder]:
+    """Encoders of text with one space put before it. They are kept, with the words they
+    know, for the next tasks of the same Python process."""
+    tokenizer = Tokenizer.from_str(byte_level)
+    tokenizer.encode_special_tokens = True  # their strings are plain text here
+    tokenizer.normalizer = normalizers.Prepend(" ")
+    return WordwiseEncoder(tokenizer, AT_SPACES, _not_by_words), piece_encoder(pieces)
+
+
+def forget_encoders() -> None:
+    """Free the memory that encoding took in this Python process."""
+    encoders.cache_clear()
+    piece_encoder.cache_clear()
 
 
 @dataclass
@@ -131,7 +127,7 @@ class Block:
                                           ["block", "ids", *self.LISTS])
 
 
-def encode_block(pair: TokenizerPair, ids: list, texts: pa.Array) -> Block:
+def encode_block(pair: Vocabularies, both: tuple[WordwiseEncoder, ...], ids: list, texts: pa.Array) -> Block:
     """Encode some documents, each distinct word once."""
     parts, whole = list(tokenize(texts, AT_SPACES, EXACT)), _not_by_words(texts)
     sizes = np.concatenate([[0], np.cumsum([len(p.data) for p in parts])])
@@ -150,7 +146,11 @@ def encode_block(pair: TokenizerPair, ids: list, texts: pa.Array) -> Block:
     if not distinct:
         none = np.empty(0, np.int32)
         return Block(ids, n_words, words, none, none, none, none)
-    a, n_a, b, n_b = pair.encode(pa.array(distinct, pa.large_string()))
+    distinct, encoded = pa.array(distinct, pa.large_string()), []
+    for encoder in both:
+        found = [(own, np.diff(bounds)) for _, own, bounds in encoder.encode(distinct)]
+        encoded += [np.concatenate(part).astype(np.int32) for part in zip(*found, strict=True)]
+    a, n_a, b, n_b = encoded
 
     # Words whose bytes the two tokenizers do not both keep lose their tokens, and so do
     # the documents with such words.
@@ -176,7 +176,7 @@ class Links:
     vocabularies tell which token the other one is.
     """
 
-    def __init__(self, pair: TokenizerPair, block: Block):
+    def __init__(self, pair: Vocabularies, block: Block):
         self.a_ends, self.b_ends = np.cumsum(pair.a.size[block.a]), np.cumsum(pair.b.size[block.b])
         # Between two neighbouring token ends, of either side, lies one pair of tokens.
         ends = np.union1d(self.a_ends, self.b_ends)
@@ -228,19 +228,21 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     tokens: zeros and an empty ``groups``. Equal rows count as often as they occur.
     """
     spark, folder = docs.sparkSession, run_dir(docs.sparkSession, "token_alignment")
-    files = spark.sparkContext.broadcast((byte_level, pieces))  # a few megabytes
+    files = spark.sparkContext.broadcast((byte_level, pieces))  # a few megabytes, like the next
+    tokens = spark.sparkContext.broadcast(pair := Vocabularies(byte_level, pieces))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, number = tokenizer_pair(*files.value), TaskContext.get().partitionId() << 32
+        both, number = encoders(*files.value), TaskContext.get().partitionId() << 32
         for batch in batches:
             sizes = pc.binary_length(batch.column("text")).fill_null(0).to_numpy(zero_copy_only=False)
             for rows in np.split(np.arange(len(sizes)), 1 + np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK_BYTES))):
                 part = batch.slice(rows[0] if len(rows) else 0, len(rows))  # small parts, as texts are copied
-                yield encode_block(pair, part.column("id").to_pylist(), part.column("text")).record(number)
+                yield encode_block(tokens.value, both, part.column("id").to_pylist(), part.column("text")).record(number)
                 number += 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair = tokenizer_pair(*files.value)
+        forget_encoders()
+        pair = tokens.value
         regular = np.zeros(len(pair.same), np.int64)
         for batch in batches:
             for row in range(len(batch)):
@@ -268,17 +270,17 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     pairs = spark.read.parquet(f"{folder}/pairs")
 
     # One number for each token of either vocabulary.
-    same = tokenizer_pair(byte_level, pieces).same
-    regular, best = np.zeros(len(same), np.int64), np.zeros(len(tokenizer_pair(byte_level, pieces).b.tokens), np.int64)
+    regular, best = np.zeros(len(pair.a.tokens), np.int64), np.zeros(len(pair.b.tokens), np.int64)
     for b, n in pairs.groupBy("b").agg(F.max("n")).collect():
         best[b] = n
-    with_same = spark.createDataFrame([(a, int(b)) for a, b in enumerate(same) if b >= 0], "a int, b int")
+    with_same = spark.createDataFrame([(a, int(b)) for a, b in enumerate(pair.same) if b >= 0], "a int, b int")
     for a, n in pairs.join(F.broadcast(with_same), ["a", "b"]).select("a", "n").collect():
         regular[a] = n
     known = spark.sparkContext.broadcast((regular, best))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pair, (regular, best) = tokenizer_pair(*files.value), known.value
+        forget_encoders()
+        pair, (regular, best) = tokens.value, known.value
         for batch in batches:
             for row in range(len(batch)):
                 block = Block.read(batch, row)
