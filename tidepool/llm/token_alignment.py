@@ -95,6 +95,7 @@ def forget_encoders() -> None:
     """Free the memory that encoding took in this Python process."""
     encoders.cache_clear()
     piece_encoder.cache_clear()
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass
@@ -273,14 +274,15 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     regular, best = np.zeros(len(pair.a.tokens), np.int64), np.zeros(len(pair.b.tokens), np.int64)
     for b, n in pairs.groupBy("b").agg(F.max("n")).collect():
         best[b] = n
-    with_same = spark.createDataFrame([(a, int(b)) for a, b in enumerate(pair.same) if b >= 0], "a int, b int")
+    known = np.flatnonzero(pair.same >= 0)
+    with_same = spark.createDataFrame(pa.table({"a": known.astype(np.int32), "b": pair.same[known].astype(np.int32)}))
     for a, n in pairs.join(F.broadcast(with_same), ["a", "b"]).select("a", "n").collect():
         regular[a] = n
-    known = spark.sparkContext.broadcast((regular, best))
+    totals = spark.sparkContext.broadcast((regular, best))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        pair, (regular, best) = tokens.value, known.value
+        pair, (regular, best) = tokens.value, totals.value
         for batch in batches:
             for row in range(len(batch)):
                 block = Block.read(batch, row)
@@ -306,6 +308,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     both = (F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("both")
     counts = (links.where("block IS NOT NULL").select("block", "a", "b").join(pairs, ["a", "b"])
               .groupBy("block").agg(F.collect_list(F.struct(both, "n")).alias("counts")))
-    scored = blocks.join(counts, "block", "left").mapInArrow(
+    # As a hash join, for which Spark need not sort the blocks.
+    scored = blocks.join(counts.hint("shuffle_hash"), "block", "left").mapInArrow(
         score, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
     return scored.withColumnRenamed("id", id_col)
