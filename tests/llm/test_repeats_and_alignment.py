@@ -152,8 +152,10 @@ def plain_alignment(a: list[int], b: list[int], a_sizes: list[int], b_sizes: lis
             own[1].append(b[j])
 
 
-def test_alignment_matches_a_walk_over_both_token_lists(spark, monkeypatch):
-    monkeypatch.setattr("tidepool.llm.token_alignment.BLOCK_BYTES", 2000)
+@pytest.mark.parametrize("sent_pairs", [0, 4_000_000])
+def test_alignment_matches_a_walk_over_both_token_lists(spark, monkeypatch, sent_pairs):
+    monkeypatch.setattr("tidepool.llm.token_alignment.SENT_PAIRS", sent_pairs)
+    monkeypatch.setattr("tidepool.llm.token_alignment.BLOCK_BYTES", 9000)
     random.seed(6)
     some = ["tokenization", "re-encode", "naïve", "日本語", "\n\ndef", "x=1;", "the", "of", "1234567", "antidisestablishment", "😀", "I'll"]
     rows = [(i, " ".join(random.choice(some) for _ in range(random.randrange(80)))) for i in range(60)]

@@ -148,6 +148,11 @@ def periodic_runs(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         for at, distance in equal_blocks(here, m):
             text = np.searchsorted(ends, at, "right")
             own = (at + distance + m <= ends[text]) & ~_known(runs, at + moved[at], distance, m)
+            own[own] = _equal_words(here, at[own], distance[own], 1, np.full(own.sum(), m)) == m
+            # Of neighbouring blocks that occur again at one distance, the first one leads to their run.
+            order = np.flatnonzero(own)[np.lexsort((at[own], distance[own]))]
+            follows = (np.diff(at[order]) == m) & (np.diff(distance[order]) == 0) & (np.diff(text[order]) == 0)
+            own = order[np.insert(~follows, 0, True)[:len(order)]]
             at, distance, text = at[own], distance[own], text[own]
             ahead = _equal_words(here, at, distance, 1, ends[text] - at - distance)
             back = _equal_words(here, at - 1, distance, -1, at - ends[text] + sizes[large][text])

@@ -30,6 +30,7 @@ from tidepool.llm.tokens import EXACT, tokenize
 from tidepool.llm.wordwise import WordwiseEncoder
 from tidepool.session import run_dir
 
+SENT_PAIRS = 4_000_000  # so many linked pairs, 64 MB, are sent to every task; more are joined to the blocks
 BLOCK_BYTES = 1 << 20  # text of one block, about; a longer text is one alone
 
 
@@ -278,22 +279,32 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
     with_same = spark.createDataFrame(pa.table({"a": known.astype(np.int32), "b": pair.same[known].astype(np.int32)}))
     for a, n in pairs.join(F.broadcast(with_same), ["a", "b"]).select("a", "n").collect():
         regular[a] = n
-    totals = spark.sparkContext.broadcast((regular, best))
+    both = (F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("both")
+    if pairs.count() <= SENT_PAIRS:
+        table = pairs.select(both, "n").toArrow().sort_by("both")
+        sent = table.column("both").to_numpy(), table.column("n").to_numpy()
+        counted = blocks
+    else:
+        sent = None
+        counts = (links.where("block IS NOT NULL").select("block", "a", "b").join(pairs, ["a", "b"])
+                  .groupBy("block").agg(F.array_sort(F.collect_list(F.struct(both, "n"))).alias("counts")))
+        # As a hash join, for which Spark need not sort the blocks.
+        counted = blocks.join(counts.hint("shuffle_hash"), "block", "left")
+    totals = spark.sparkContext.broadcast((regular, best, sent))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
-        pair, (regular, best) = tokens.value, totals.value
+        pair, (regular, best, sent) = tokens.value, totals.value
         for batch in batches:
             for row in range(len(batch)):
                 block = Block.read(batch, row)
                 links = Links(pair, block)
                 n = regular[links.a]
-                if (counts := batch.column("counts")[row]).is_valid:
-                    key, times = (counts.values.field(name).to_numpy() for name in ("both", "n"))
-                    order = np.argsort(key)
+                key, times = sent or _listed(batch.column("counts")[row])
+                if len(key):
                     own = links.a[~links.regular].astype(np.int64) << 32 | links.b[~links.regular]
-                    place = np.minimum(np.searchsorted(key, own, sorter=order), len(key) - 1)
-                    n[~links.regular] = times[order[place]]  # words of no document find other numbers
+                    place = np.minimum(np.searchsorted(key, own), len(key) - 1)
+                    n[~links.regular] = times[place]  # words of no document may find another number
                 texts = group_texts(block, links)
                 words, ends = block.words.tolist(), np.cumsum(block.n_words).tolist()
                 groups = [b"".join([texts[w] for w in words[end - size:end]])[:-1]
@@ -305,10 +316,12 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
                      pa.array(groups, pa.binary()).cast(pa.string())],
                     ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
 
-    both = (F.shiftleft(F.col("a").cast("long"), 32) + F.col("b")).alias("both")
-    counts = (links.where("block IS NOT NULL").select("block", "a", "b").join(pairs, ["a", "b"])
-              .groupBy("block").agg(F.collect_list(F.struct(both, "n")).alias("counts")))
-    # As a hash join, for which Spark need not sort the blocks.
-    scored = blocks.join(counts.hint("shuffle_hash"), "block", "left").mapInArrow(
+    scored = counted.mapInArrow(
         score, "id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
     return scored.withColumnRenamed("id", id_col)
+
+
+def _listed(counts: pa.Scalar) -> tuple[np.ndarray, np.ndarray]:
+    if not counts.is_valid:
+        return np.empty(0, np.int64), np.empty(0, np.int64)
+    return counts.values.field("both").to_numpy(), counts.values.field("n").to_numpy()
