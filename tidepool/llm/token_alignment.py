@@ -27,10 +27,11 @@ from tokenizers import Tokenizer, normalizers
 from tidepool.llm.piece_encoding import AT_SPACES, _not_by_words, piece_encoder
 from tidepool.llm.sentencepiece_model import BYTE, MARKER, PieceModel
 from tidepool.llm.tokens import EXACT, tokenize
-from tidepool.llm.wordwise import WordwiseEncoder
+from tidepool.llm.wordwise import WordMemory, WordwiseEncoder
 from tidepool.session import run_dir
 
 SENT_PAIRS = 4_000_000  # so many linked pairs, 64 MB, are sent to every task; more are joined to the blocks
+KEPT_WORDS = 700_000  # words that each encoder remembers, about 40 MB
 BLOCK_BYTES = 1 << 20  # text of one block, about; a longer text is one alone
 
 
@@ -241,6 +242,10 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
                 part = batch.slice(rows[0] if len(rows) else 0, len(rows))  # small parts, as texts are copied
                 yield encode_block(tokens.value, both, part.column("id").to_pylist(), part.column("text")).record(number)
                 number += 1
+                pa.default_memory_pool().release_unused()
+                for encoder in both:
+                    if encoder.memory.words > KEPT_WORDS:
+                        encoder.memory = WordMemory()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forget_encoders()
