@@ -8,7 +8,7 @@ import pytest
 
 from tidepool.plans import metrics, numeric, responses, runbook, sales, words
 
-PYTHON_NODES = re.compile(r"MapInPandas|ArrowEvalPython|BatchEvalPython|PythonUDF|FlatMapGroupsInPandas")
+PYTHON_NODES = re.compile(r"MapInPandas|MapInArrow|ArrowEvalPython|BatchEvalPython|PythonUDF|FlatMapGroupsInPandas")
 
 LAZY_JOBS = [
     sales.sales_rows_typed, runbook.sessions_by_state, runbook.connection_usage,

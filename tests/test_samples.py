@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -164,3 +165,34 @@ def test_retention_prunes_day_partitions(spark, tmp_path):
     assert sorted(r["value"] for r in kept.collect()) == [0.0, 1.0, 2.0, 3.0]
     plan = kept._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(day" in plan
+
+
+def _plain_rate(points: list[tuple[int, float]], t: int, reach: int) -> float | None:
+    """The rate over [t - reach, t], straight from all samples there."""
+    inside = sorted((s, v) for s, v in points if t - reach <= s <= t)
+    if len(inside) < 2:
+        return None
+    increase = sum(b if b < a else b - a for (_, a), (_, b) in zip(inside, inside[1:], strict=False))
+    (first, value), (last, _) = inside[0], inside[-1]
+    span, gap = last - first, (last - first) / (len(inside) - 1)
+    head, tail = first - (t - reach), t - last
+    if increase > 0 and value >= 0:
+        head = min(head, span * value / increase)
+    head, tail = (gap / 2 if x >= 1.1 * gap else x for x in (head, tail))
+    return increase * (span + head + tail) / span / reach
+
+
+@pytest.mark.parametrize(("reach", "step"), [(60, 60), (300, 60), (150, 60), (20, 60), (90, 45)])
+def test_rates_over_ranges_that_overlap_or_leave_gaps(spark, reach, step):
+    random.seed(reach + step)
+    start = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = sorted(random.sample(range(-200, 900), 150) + [x for x in range(0, 600, 30)])
+    points = {t: float(random.randrange(50)) for t in times}
+    rows = [("c_total", {"i": "1"}, start + dt.timedelta(seconds=t), v, start) for t, v in points.items()]
+    samples = spark.createDataFrame(rows, "metric string, labels map<string,string>, ts timestamp, value double, ingested_at timestamp")
+    begin = int(start.timestamp()) * 1_000_000
+    grid = ops.Grid(F.lit(begin), step * 1_000_000, F.lit(10))
+    got = {int(r.us - begin) // 1_000_000: r.rate for r in ops.counter_rate(samples, grid, reach * 1_000_000)
+           .select(F.unix_micros("t").alias("us"), "rate").collect()}
+    expected = {t: _plain_rate(list(points.items()), t, reach) for t in range(0, 10 * step, step)}
+    assert got == pytest.approx({t: r for t, r in expected.items() if r is not None})

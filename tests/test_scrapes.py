@@ -10,6 +10,7 @@ import math
 
 from tests import plain_scrape_parser as ref
 from tidepool.operators import scrapes
+from tidepool.operators.scrapes import label_by_target
 
 FETCHED = dt.datetime(2026, 3, 2, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -69,3 +70,23 @@ def test_target_labels(spark):
     assert master["job"] == "spark-master" and master["instance"] == "10.0.0.2:8080"
     assert master["series"] == ('up{exported_instance="i",exported_job="scraped",'
                                 'instance="10.0.0.2:8080",job="spark-master"}')
+
+
+def test_targets_on_one_port_and_labels_that_clash(spark):
+    """Made-up targets: two jobs on one address, one after the other on another address."""
+    day = lambda d, h=0: dt.datetime(2024, 1, d, h)
+    targets = spark.createDataFrame(
+        [(1, "master", "a:8080", "/metrics", None, day(1), None), (2, "containers", "a:8080", "/cadvisor", False, day(1), None),
+         (3, "old", "b:9091", "/metrics", True, day(1), day(3)), (4, "new", "b:9091", "/metrics", True, day(2), day(2, 6))],
+        "target_id long, job string, address string, path string, honor_labels boolean, valid_from timestamp, valid_to timestamp")
+    rows = [("a:8080", "/metrics", day(9), {"job": "x", "exported_job": "y", "instance": ""}, 1,
+             {"job": "master", "instance": "a:8080", "exported_exported_job": "x", "exported_job": "y"}),
+            ("a:8080", "/cadvisor", day(9), {}, 2, {"job": "containers", "instance": "a:8080"}),
+            ("b:9091", "/metrics", day(2), {"job": ""}, 4, {"job": "", "instance": "b:9091"}),
+            ("b:9091", "/metrics", day(2, 6), {}, 3, {"job": "old", "instance": "b:9091"}),
+            ("b:9091", "/metrics", day(3), {"job": "kept"}, None, {"job": "kept"}),
+            (None, "/metrics", day(3), {"job": "kept"}, None, {"job": "kept"})]
+    scrapes = spark.createDataFrame([(i, *r[:4]) for i, r in enumerate(rows)],
+                                    "n int, address string, path string, scraped_at timestamp, labels map<string,string>")
+    got = label_by_target(scrapes, targets).orderBy("n").collect()
+    assert [(r.target_id, r.labels) for r in got] == [r[4:] for r in rows]

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from tidepool.sources import files, jdbc, tables
+from tidepool.sources import files, jdbc, tables, versions
 
 
 def test_json_round_trip_infers_schema(spark, tmp_path):
@@ -72,6 +72,28 @@ def test_jdbc_write_and_split_read(spark):
     assert snap.groupBy("instance").count().count() == 2 and snap.count() == 200
 
 
+def test_repeated_snapshot_replaces_itself(spark, tmp_path):
+    if not _derby_available(spark):
+        pytest.skip("no embedded JDBC driver on the classpath")
+    url = "jdbc:derby:memory:repeated;create=true"
+    driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    jdbc.jdbc_write(spark.range(3), url, "sessions", mode="overwrite", properties=driver)
+    source, out = [jdbc.Instance("db1:5432", url, driver)], str(tmp_path)
+    for hour in (1, 1, 2):
+        when = dt.datetime(2024, 1, 1, hour, tzinfo=dt.timezone.utc)
+        jdbc.append_snapshots(spark, source, out, when, {"db_activity": "sessions"})
+    assert jdbc.read_snapshots(spark, f"{out}/db_activity").groupBy("snapshot_ts").count().orderBy("snapshot_ts").collect() == [
+        (dt.datetime(2024, 1, 1, hour), 3) for hour in (1, 2)]
+
+
+def test_merge_that_stopped_leaves_the_last_version(spark, tmp_path):
+    versions.write_version(spark.range(2), str(tmp_path), 0)
+    (tmp_path / "1").mkdir()  # begun, but never finished
+    assert versions.read_version(spark, str(tmp_path)).count() == 2
+    assert versions.complete_versions(spark, str(tmp_path)) == [0]
+    assert versions.read_version(spark, str(tmp_path / "none")) is None
+
+
 def test_plain_text_log_search(spark, tmp_path):
     from tidepool.operators.runbook import read_log_lines, search_logs
 

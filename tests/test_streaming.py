@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import samples as sops
 from tidepool.streaming import jobs
+from tidepool.streaming.folded import FoldedTable
 
 T0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 SCHEMA = "metric string, labels map<string,string>, ts timestamp, value double, ingested_at timestamp"
@@ -80,9 +81,9 @@ def test_latest_value_and_replayed_batch(spark, tmp_path):
     _stage(spark, rows, feed, 0, 4)
     got = sorted(map(tuple, jobs.stream_latest_value(spark, feed, table, ckpt, files_per_batch=1).collect()))
     # A replayed batch overwrites its own output; the state table does not change.
-    first = spark.read.parquet(os.path.join(table, "batch_id=0"))
+    first = spark.read.parquet(os.path.join(table, "changes", "0", "0"))
     batch0 = spark.createDataFrame(first.collect(), first.schema)
-    jobs.write_batch(batch0, table, 0)
+    jobs.latest_values(spark, table).write(batch0, 0)
     again = jobs.read_latest_values(spark, table)
     df = spark.createDataFrame(rows, SCHEMA)
     expected = (sops.with_series(df).groupBy("series").agg(F.max(F.struct("ts", "value")).alias("b"))
@@ -92,6 +93,26 @@ def test_latest_value_and_replayed_batch(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == exp
 
 
+def test_folded_table_reads_one_snapshot_and_survives_a_stop_while_folding(spark, tmp_path):
+    def newest(changes):
+        return changes.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id"))
+
+    table = FoldedTable(spark, str(tmp_path), newest, batches=3)
+    expected = {}
+    for batch in range(11):
+        changed = {key: 100 * batch + key for key in range(12) if (key + batch) % 4 == 0}
+        if batch == 9:  # as a job leaves it that stops while it folds the third group
+            shutil.copytree(tmp_path / "snapshots" / "1", tmp_path / "snapshots" / "2")
+            os.rename(tmp_path / "snapshots" / "2" / "_SUCCESS", tmp_path / "snapshots" / "2" / "_temporary")
+            assert dict(table.read().collect()) == expected
+        table.write(spark.createDataFrame(list(changed.items()), "key int, value int"), batch)
+        expected |= changed
+        assert dict(table.read().collect()) == expected
+    files = table.read().inputFiles()
+    assert {f.split("/snapshots/")[1].split("/")[0] for f in files if "/snapshots/" in f} == {"2"}
+    assert {f.split("/changes/")[1].split("/")[0] for f in files if "/changes/" in f} == {"3"}
+
+
 def _kept_by_rule(rows, horizon):
     """Brute force: drop a row when ts < (max ts of strictly earlier arrivals) - horizon."""
     kept = []

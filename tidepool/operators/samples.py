@@ -161,52 +161,83 @@ def unique_by_time(s: Column) -> Column:
     return F.filter(s, lambda p, i: F.coalesce(p["ts_us"] != F.get(s, i + 1)["ts_us"], F.lit(True)))
 
 
-def points_rate(pts: Column, t_us: Column, range_us: int) -> Column:
-    """Per-second rate of a counter from sorted, unique points (see :func:`unique_by_time`).
+def _increase(before: Column, after: Column) -> Column:
+    """From one value of a counter to the next; after a drop (a reset) all of it is new."""
+    return F.when(after < before, after).otherwise(after - before)
 
-    The increase adds consecutive differences and, after a drop (a counter reset), the
-    new value. The result is extrapolated toward the range edges as the selector language
-    does: the head is capped where the counter would reach zero, and a distance of at
-    least 1.1 average gaps is replaced by half a gap. Fewer than two points give NULL.
-    """
+
+def stretch_of(pts: Column) -> Column:
+    """Summary of a counter's stretch, from its sorted, unique points (see
+    :func:`unique_by_time`): first and last point, increase and number of points."""
     n = F.size(pts)
-    first, last = F.get(pts, F.lit(0)), F.get(pts, n - 1)
 
     def step(acc, i):
-        cur, prev = F.get(pts, i)["value"], F.get(pts, i - 1)["value"]
-        return acc + F.when(cur < prev, cur).otherwise(cur - prev)
-
-    increase = F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0), step)
-    span = (last["ts_us"] - first["ts_us"]) / 1e6
-    gap = span / (n - 1)
-    head = (first["ts_us"] - (t_us - F.lit(range_us))) / 1e6
-    tail = (t_us - last["ts_us"]) / 1e6
-    to_zero = span * F.try_divide(first["value"], increase)
-    head = F.when((increase > 0) & (first["value"] >= 0) & (to_zero < head), to_zero).otherwise(head)
+        return acc + _increase(F.get(pts, i - 1)["value"], F.get(pts, i)["value"])
+
+    first, last = F.get(pts, F.lit(0)), F.get(pts, n - 1)
+    inside = F.when(n > 1, F.aggregate(F.sequence(F.lit(1), F.greatest(n - 1, F.lit(1))), F.lit(0.0), step)).otherwise(0.0)
+    return F.struct(first["ts_us"].alias("first_us"), first["value"].alias("first"), last["ts_us"].alias("last_us"),
+                    last["value"].alias("last"), inside.alias("increase"), n.alias("n"))
+
+
+def merged_stretches(parts: Column) -> Column:
+    """The summary of a stretch from those of its parts, sorted by time: resets between two
+    parts count like those inside them."""
+    def add(all_, part):
+        between = _increase(all_["last"], part["first"])
+        return F.struct(all_["first_us"].alias("first_us"), all_["first"].alias("first"), part["last_us"].alias("last_us"),
+                        part["last"].alias("last"), (all_["increase"] + between + part["increase"]).alias("increase"),
+                        (all_["n"] + part["n"]).alias("n"))
+
+    rest = F.slice(parts, F.lit(2), F.size(parts))
+    return F.aggregate(rest, F.get(parts, F.lit(0)), add)
+
+
+def stretch_rate(s: Column, t_us: Column, range_us: int) -> Column:
+    """Per-second rate of a counter over ``[t - range, t]``, from the summary of its points there.
+
+    The increase is extrapolated toward the range edges as the selector language
+    does: the head is capped where the counter would reach zero, and a distance of at
+    least 1.1 average gaps is replaced by half a gap. Fewer than two points give NULL.
+    """
+    span = (s["last_us"] - s["first_us"]) / 1e6
+    gap = F.try_divide(span, s["n"] - 1)
+    head = (s["first_us"] - (t_us - F.lit(range_us))) / 1e6
+    tail = (t_us - s["last_us"]) / 1e6
+    to_zero = span * F.try_divide(s["first"], s["increase"])
+    head = F.when((s["increase"] > 0) & (s["first"] >= 0) & (to_zero < head), to_zero).otherwise(head)
     threshold = gap * 1.1
     head = F.when(head >= threshold, gap / 2).otherwise(head)
     tail = F.when(tail >= threshold, gap / 2).otherwise(tail)
-    rate = F.try_divide(increase * (span + head + tail), span) / F.lit(range_us / 1e6)
-    return F.when(n >= 2, rate)
+    rate = F.try_divide(s["increase"] * (span + head + tail), span) / F.lit(range_us / 1e6)
+    return F.when(s["n"] >= 2, rate)
 
 
 def counter_rate(samples: DataFrame, grid: Grid, range_us: int = MINUTE_US,
                  keep: Iterable[str] = ()) -> DataFrame:
     """Per-second increase of every counter series at each grid time over the closed
-    range ``[t - range, t]``; fewer than two samples in a range give no row."""
+    range ``[t - range, t]``; fewer than two samples in a range give no row.
+
+    Samples are first summed up between the times where any range begins or ends, so a
+    range that overlaps many others costs a few summaries, not a copy of its samples."""
     keep = list(keep)
-    spread = spread_over_grid(with_series(samples), grid, range_us)
-    extra = [F.first(F.col(k)).alias(k) for k in keep]
-    # Sort inside the aggregate and filter on the point count: a filter on the computed
-    # rate would be pushed below the projections and re-evaluate the arrays per element.
-    grouped = (spread.groupBy("series", "k")
-               .agg(F.array_sort(F.collect_list(F.struct(ts_us().alias("ts_us"), F.col("value"))))
-                    .alias("pts"), *extra)
-               .withColumn("pts", unique_by_time(F.col("pts")))
-               .filter(F.size("pts") >= 2))
+    since = F.pmod(ts_us() - grid.start_us, F.lit(grid.step_us))
+    edge = -range_us % grid.step_us  # where ranges begin, as seen from the grid time before
+    # A sample on an edge belongs to the ranges on both sides, so it is a piece of its own.
+    piece = (F.when(since == 0, 0).when(since < edge, 1).when(since == edge, 2).otherwise(3)).alias("piece")
+    step = F.floor((ts_us() - grid.start_us) / F.lit(grid.step_us)).alias("at")
+    firsts = [F.first(F.col(k)).alias(k) for k in keep]
+    point = F.struct(ts_us().alias("ts_us"), F.col("value"))
+    # Sort inside the aggregate: elsewhere Spark would repeat it for every element.
+    parts = (with_series(samples).where(grid.covering(ts_us(), range_us).isNotNull())
+             .groupBy("series", step, piece).agg(F.array_sort(F.collect_list(point)).alias("pts"), *firsts)
+             .withColumn("pts", unique_by_time(F.col("pts"))).withColumn("part", stretch_of(F.col("pts"))))
+    ranges = (parts.select("series", "part", *keep, F.explode(grid.covering(F.col("part.first_us"), range_us)).alias("k"))
+              .groupBy("series", "k").agg(F.array_sort(F.collect_list("part")).alias("parts"), F.sum("part.n").alias("n"), *firsts)
+              .filter("n >= 2").withColumn("all", merged_stretches(F.col("parts"))))
     t_us = grid.start_us + F.col("k") * F.lit(grid.step_us)
-    return grouped.select("series", grid.t(F.col("k")).alias("t"),
-                          points_rate(F.col("pts"), t_us, range_us).alias("rate"), *keep)
+    return ranges.select("series", grid.t(F.col("k")).alias("t"),
+                         stretch_rate(F.col("all"), t_us, range_us).alias("rate"), *keep)
 
 
 def le_number(le: Column) -> Column:

@@ -126,13 +126,63 @@ def target_job(port: Column) -> Column:
     return expr
 
 
+def make_room(labels: Column, scraped: Column | None = None) -> Column:
+    """Labels with ``job`` and ``instance`` moved to the first free one of
+    ``exported_job``, ``exported_exported_job`` and so on. Names in ``scraped``, by default
+    the labels themselves, are not free."""
+    scraped = labels if scraped is None else scraped
+
+    def free(name: str) -> Column:
+        tries = F.transform(F.sequence(F.lit(1), F.size(scraped) + 1),
+                            lambda times: F.concat(F.repeat(F.lit("exported_"), times), F.lit(name)))
+        return F.get(F.filter(tries, lambda other: ~F.map_contains_key(scraped, other)), F.lit(0))
+
+    return F.transform_keys(labels, lambda k, v: F.when(k == "job", free("job")).when(
+        k == "instance", free("instance")).otherwise(k))
+
+
+def label_by_target(scrapes: DataFrame, targets: DataFrame) -> DataFrame:
+    """Add ``target_id`` and the target labels ``job`` and ``instance`` to scraped samples.
+
+    A sample belongs to the target of its ``address`` and ``path`` that was valid at
+    ``scraped_at`` (``valid_from`` included, ``valid_to`` not, NULL: still valid); where
+    periods overlap, to the one that began last, then to the greatest ``target_id``. Samples
+    without a target keep their labels. With ``honor_labels``, scraped ``job`` and
+    ``instance`` labels stay; otherwise they are dropped if empty and else moved to a free
+    name, so no scraped value is lost.
+
+    Targets are listed by day, so a sample meets only those of its own day, however long the
+    history of an address is.
+    """
+    span = scrapes.agg(F.min("scraped_at"), F.max("scraped_at")).first()
+    first, last = (F.lit(t).cast("timestamp") for t in span)
+    day = lambda time: F.floor(F.unix_micros(time) / 86_400_000_000)
+    known = F.struct("valid_from", "target_id", "valid_to", "job", "honor_labels")
+    begin, end = F.greatest("valid_from", first), F.least(F.coalesce("valid_to", last), last)
+    listed = (targets.where(begin <= end).select("address", "path", F.explode(F.sequence(day(begin), day(end))).alias("_day"),
+                                                 known.alias("target"))
+              .groupBy("address", "path", "_day").agg(F.collect_list("target").alias("_targets")))
+    valid = F.filter("_targets", lambda t: (t["valid_from"] <= F.col("scraped_at"))
+                     & (t["valid_to"].isNull() | (t["valid_to"] > F.col("scraped_at"))))
+    found, scraped = F.col("_target"), F.col("labels")
+    own = F.create_map(F.lit("instance"), F.col("address"), F.lit("job"), found["job"])
+    honoured = F.map_concat(F.map_filter(own, lambda k, v: ~F.map_contains_key(scraped, k)), scraped)
+    filled = F.map_filter(scraped, lambda k, v: ~(k.isin("job", "instance") & (v == "")))
+    labels = F.when(found.isNull(), scraped).when(found["honor_labels"], honoured).otherwise(
+        F.map_concat(make_room(filled, scraped), own))
+    return (scrapes.withColumn("_day", day(F.col("scraped_at"))).join(listed, ["address", "path", "_day"], "left")
+            .withColumn("_target", F.array_max(valid))
+            .withColumn("target_id", found["target_id"]).withColumn("labels", labels)
+            .drop("_day", "_targets", "_target"))
+
+
 def attach_target_labels(samples: DataFrame) -> DataFrame:
     """Add ``job`` and ``instance`` target labels to parsed samples.
 
     ``instance`` is the page URL's ``host:port`` and ``job`` follows the port. Only the
     push gateway honours scraped labels (a scraped ``job`` or ``instance`` stays there);
-    elsewhere a scraped ``job`` or ``instance`` moves to ``exported_job`` or
-    ``exported_instance`` and the target's value is set.
+    elsewhere a scraped ``job`` or ``instance`` moves to a free name (``make_room``) and the
+    target's value is set.
     """
     authority = url_authority(F.col("url"))
     port = F.regexp_extract(authority, r":([0-9]+)$", 1)
@@ -142,11 +192,7 @@ def attach_target_labels(samples: DataFrame) -> DataFrame:
     target = F.create_map(F.lit("instance"), F.col("_instance"), F.lit("job"), F.col("_job"))
     scraped = F.col("labels")
     honoured = F.map_concat(F.map_filter(target, lambda k, v: ~F.map_contains_key(scraped, k)), scraped)
-    moved = F.transform_keys(
-        F.map_filter(scraped, lambda k, v: ~(k.isin("exported_job", "exported_instance")
-                                            & F.map_contains_key(scraped, F.substring(k, 10, 100)))),
-        lambda k, v: F.when(k.isin("job", "instance"), F.concat(F.lit("exported_"), k)).otherwise(k))
-    relabelled = F.map_concat(moved, target)
+    relabelled = F.map_concat(make_room(scraped), target)
     final = F.when(F.col("_job").isin(HONOR_LABELS_JOBS), honoured).otherwise(relabelled)
     return (samples.withColumn("_instance", instance).withColumn("_job", job)
             .withColumn("labels", final)

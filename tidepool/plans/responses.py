@@ -16,6 +16,7 @@ from tidepool.operators.enrich import build_urls
 from tidepool.session import run_dir
 from tidepool.sources.files import id_range, json_scan, json_sink
 from tidepool.sources.tables import path_exists, read_table
+from tidepool.sources.versions import complete_versions, read_version, write_version
 
 POSTS_PREFIX = "https://api.example.test/posts/"
 ENTITIES_PREFIX = "https://catalog.example.test/api/v2/entities/"
@@ -91,20 +92,20 @@ def merge_latest_responses(spark: SparkSession, updates: DataFrame, target: str,
                            key: str = "req_id", fmt: str = "parquet") -> DataFrame:
     """Merge responses into the table at ``target``, keeping each key's newest response.
 
-    Parquet: the merged result is checkpointed to the shared folder first, which cuts its
-    lineage to the old files, and then overwrites the target; a lost executor recomputes
-    from the checkpoint, never from a half-replaced target. Delta (``fmt="delta"``, needs
+    Parquet: every merge writes the next version of the table beside the earlier ones, so
+    ``read_version`` (of ``tidepool.sources.versions``) always finds a whole table at
+    ``target``, also after a stop. Delta (``fmt="delta"``, needs
     the Delta package): a ``MERGE`` that only rewrites the files holding changed keys.
     """
     if fmt == "delta":
         return _merge_into_delta(spark, updates, target, key)
-    incoming = updates
-    if path_exists(spark, target):
-        current = spark.read.parquet(target)
-        incoming = current.unionByName(incoming.select(*current.columns))
-    merged = ops.latest_per_key(incoming, key=key).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    versions = complete_versions(spark, target)
+    number = versions[-1] + 1 if versions else 0
+    if versions:
+        current = read_version(spark, target, versions[-1])
+        updates = current.unionByName(updates.select(*current.columns))
+    write_version(ops.latest_per_key(updates, key=key), target, number)
+    return read_version(spark, target, number)
 
 
 def _merge_into_delta(spark: SparkSession, updates: DataFrame, target: str, key: str) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tidepool.functions.series import render_series
 from tidepool.operators import scrapes as ops
 from tidepool.plans.metrics import series_sql
 from tidepool.session import run_dir
@@ -25,6 +27,16 @@ def attach_target_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.attach_target_labels(samples)
 
 
+def target_scrape_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Scraped samples with the labels of the target they came from, written as a table."""
+    scrapes = read_table(spark, data_dir, "target_scrapes").dropDuplicates(["sample_id"])
+    labelled = ops.label_by_target(scrapes, read_table(spark, data_dir, "scrape_targets"))
+    out = out_dir or run_dir(spark, "target_scrapes")
+    labelled.select("sample_id", "target_id", render_series("metric", "labels").alias("series"),
+                    F.col("scraped_at").alias("ts"), "value").write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # SQL stating the expected samples, over a view named fetch_responses. The line pattern
 # is the same grammar as the parser's: name, optional labels, one space, value, optional
 # space and integer millisecond timestamp.
@@ -104,3 +116,26 @@ SELECT response_id, line_no, {series_sql(labels="final")} AS series,
        final['job'] AS job, final['instance'] AS instance, value, ts
 FROM w
 """
+
+_FREE = """list_filter(list_transform(range(1, len(map_keys(labels)) + 2), lambda i: repeat('exported_', i) || '{0}'),
+                       lambda n: NOT list_contains(map_keys(labels), n))[1]"""
+
+TARGET_SCRAPE_LOAD_SQL = f"""
+WITH s AS (SELECT * FROM target_scrapes QUALIFY row_number() OVER (PARTITION BY sample_id) = 1),
+t AS (
+  SELECT s.*, target_id, job, honor_labels FROM s LEFT JOIN scrape_targets t
+    ON s.address = t.address AND s.path = t.path AND valid_from <= scraped_at
+       AND (valid_to IS NULL OR scraped_at < valid_to)
+  QUALIFY row_number() OVER (PARTITION BY sample_id ORDER BY valid_from DESC, target_id DESC) = 1),
+k AS (
+  SELECT *, map_keys(labels) AS names, map(['instance', 'job'], [address, job]) AS own,
+         {_FREE.format("job")} AS free_job, {_FREE.format("instance")} AS free_instance FROM t),
+f AS (
+  SELECT *, list_filter(names, lambda n: n NOT IN ('job', 'instance') OR labels[n] <> '') AS kept FROM k),
+w AS (
+  SELECT *, CASE WHEN target_id IS NULL THEN labels WHEN honor_labels THEN map_concat(own, labels)
+    ELSE map_concat(map(list_transform(kept, lambda n: CASE n WHEN 'job' THEN free_job WHEN 'instance' THEN free_instance
+                                                              ELSE n END),
+                        list_transform(kept, lambda n: labels[n])), own) END AS final FROM f)
+SELECT sample_id, target_id, {series_sql(labels="final")} AS series, scraped_at AS ts, value FROM w
+"""

@@ -18,6 +18,7 @@ and restarts.
   (stateful aggregate, update mode); an older late sample never replaces a newer one.
 * ``stream_request_metrics``: per worker, success and error counts and the latency
   histogram (stateful aggregate over de-duplicated responses); P95 is read from it.
+  Both keep their table as one snapshot and the changes since (``FoldedTable``).
 * ``stream_counter_rate``: one-minute counter rates per series, each window emitted
   once. A sample is dropped when its time is more than ``lateness + range`` older than
   the newest sample time among earlier arrivals; that rule is applied exactly, row by row,
@@ -43,6 +44,7 @@ from tidepool.operators import samples as sops
 from tidepool.operators.responses import DEFAULT_BUCKETS
 from tidepool.operators.samples import MINUTE_US, Grid
 from tidepool.sources.tables import path_exists, utc_day, write_partitioned
+from tidepool.streaming.folded import FoldedTable
 
 SAMPLE_SCHEMA = ("metric string, labels map<string,string>, ts timestamp, value double, "
                  "ingested_at timestamp")
@@ -184,18 +186,27 @@ def stream_latest_value(spark: SparkSession, source: str, table: str, checkpoint
     state = (stream.withColumn("series", render_series("metric", "labels"))
              .groupBy("series").agg(F.max(F.struct("ts", "value")).alias("b")))
 
+    latest = latest_values(spark, table)
+
     def sink(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed.select("series", "b.ts", "b.value"), table, batch_id)
+        latest.write(changed.select("series", "b.ts", "b.value"), batch_id)
 
     run_until_drained(_start(state, sink, checkpoint, mode="update"), state_partitions)
-    return read_latest_values(spark, table)
+    return latest.read()
+
+
+def latest_values(spark: SparkSession, table: str) -> FoldedTable:
+    """The state table: each series' greatest time wins (the state only moves forward)."""
+    def newest(changes: DataFrame) -> DataFrame:
+        return (changes.groupBy("series").agg(F.max(F.struct("ts", "value", "batch_id")).alias("b"))
+                .select("series", "b.*"))
+
+    return FoldedTable(spark, table, newest)
 
 
 def read_latest_values(spark: SparkSession, table: str) -> DataFrame:
-    """The state table: each series' newest change wins (the state only moves forward)."""
-    changes = spark.read.parquet(table)
-    return (changes.groupBy("series").agg(F.max(F.struct("ts", "value")).alias("b"))
-            .select("series", "b.ts", "b.value"))
+    """Each series' newest sample, from one snapshot and the changes since."""
+    return latest_values(spark, table).read()
 
 
 # --- request metrics --------------------------------------------------------------------
@@ -214,20 +225,24 @@ def stream_request_metrics(spark: SparkSession, source: str, table: str, checkpo
         F.count_if(F.col("error").isNull()).alias("successes"),
         F.count_if(F.col("error").isNotNull()).alias("errors"), *buckets)
 
-    def sink(changed: DataFrame, batch_id: int) -> None:
-        write_batch(changed, table, batch_id)
-
-    run_until_drained(_start(state, sink, checkpoint, mode="update"), state_partitions)
+    metrics = request_metrics(spark, table)
+    run_until_drained(_start(state, metrics.write, checkpoint, mode="update"), state_partitions)
     return read_request_metrics(spark, table, q)
 
 
+def request_metrics(spark: SparkSession, table: str) -> FoldedTable:
+    """The state table: each worker's row of the latest batch that changed it."""
+    def newest(changes: DataFrame) -> DataFrame:
+        others = [c for c in changes.columns if c != "worker"]
+        return (changes.groupBy("worker").agg(F.max_by(F.struct(*others), "batch_id").alias("s"))
+                .select("worker", "s.*"))
+
+    return FoldedTable(spark, table, newest)
+
+
 def read_request_metrics(spark: SparkSession, table: str, q: float = 0.95) -> DataFrame:
     """Per worker, the newest state row, with the quantile read from its histogram."""
-    changes = spark.read.parquet(table)
-    cols = [c for c in changes.columns if c not in ("worker", "batch_id")]
-    latest = (changes.groupBy("worker")
-              .agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("s"))
-              .select("worker", "s.*"))
+    latest = request_metrics(spark, table).read()
     hist = F.array(*[F.struct(F.lit(float(b)).alias("bound"),
                               F.col(f"le_{i}").cast("double").alias("count"))
                      for i, b in enumerate(DEFAULT_BUCKETS)])
