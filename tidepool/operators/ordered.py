@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 PARTITION_BITS = 33  # monotonically_increasing_id keeps the row position in the low 33 bits
 
 
-def _sorted_with_position(df: DataFrame, order: list[Column]) -> DataFrame:
+def sorted_with_position(df: DataFrame, order: list[Column]) -> DataFrame:
     from tidepool.session import shared_dir
 
     shared_dir(df.sparkSession)
@@ -32,7 +32,7 @@ def dense_index(df: DataFrame, order: list[Column], name: str = "row_idx") -> tu
     deterministic.
     """
     spark = df.sparkSession
-    mid = _sorted_with_position(df, order)
+    mid = sorted_with_position(df, order)
     counts = mid.groupBy("_part").count().collect()
     offsets, total = [], 0
     for row in sorted(counts, key=lambda r: r["_part"]):
@@ -53,7 +53,7 @@ def exclusive_prefix_max(df: DataFrame, key: str, value: str,
     unique.
     """
     spark = df.sparkSession
-    mid = _sorted_with_position(df, [F.col(key).asc()])
+    mid = sorted_with_position(df, [F.col(key).asc()])
     maxima = mid.groupBy("_part").agg(F.max(value).alias("m")).collect()
     carry, best = [], None
     for row in sorted(maxima, key=lambda r: r["_part"]):

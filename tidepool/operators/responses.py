@@ -128,6 +128,30 @@ def approx_latency_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFram
                     F.col("q")[2].alias("p99_ms")))
 
 
+HOUR_US = 3_600_000_000
+SKETCH_SIZE = 1000  # ranks are then off by about 0.3 %
+
+
+def latency_summaries(log: DataFrame) -> DataFrame:
+    """One row per worker and UTC hour with responses: their number ``n`` and a quantile
+    sketch of ``elapsed_ms``, a few kilobytes. Summaries of any hours can be merged."""
+    hour = F.timestamp_micros(F.floor(F.unix_micros("fetched_at") / HOUR_US) * HOUR_US)
+    return (distinct_responses(log, ["worker", "elapsed_ms", "fetched_at"]).groupBy("worker", hour.alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("elapsed_ms", F.lit(SKETCH_SIZE)).alias("sketch")))
+
+
+def latency_over_periods(summaries: DataFrame, hours: int) -> DataFrame:
+    """Number of responses and approximate p50, p95 and p99 latency of each worker over
+    ``hours`` hours, for each hour of the summaries as the last one."""
+    last = F.explode(F.sequence(F.lit(0), F.lit(hours - 1))).alias("later")
+    moved = F.timestamp_micros(F.unix_micros("hour") + F.col("later") * HOUR_US).alias("hour")
+    merged = (summaries.select("*", last).select("worker", moved, "n", "sketch", (F.col("later") == 0).alias("own"))
+              .groupBy("worker", "hour").agg(F.sum("n").alias("n"), F.max("own").alias("own"),
+                                             F.kll_merge_agg_double("sketch", F.lit(SKETCH_SIZE)).alias("sketch")))
+    quantile = lambda q: F.kll_sketch_get_quantile_double("sketch", F.lit(q)).alias(f"p{round(100 * q)}_ms")
+    return merged.where("own").select("worker", "hour", "n", *map(quantile, (0.5, 0.95, 0.99)))
+
+
 def host_error_rates(log: DataFrame) -> DataFrame:
     """Responses, failures and failure share per target host (NULL host included)."""
     d = distinct_responses(log, ["url", "error"])

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import strip_whitespace
 from tidepool.operators import responses as ops
 from tidepool.operators.enrich import build_urls
+from tidepool.operators.pacing import send_times
 from tidepool.session import run_dir
 from tidepool.sources.files import id_range, json_scan, json_sink
 from tidepool.sources.tables import path_exists, read_table
@@ -161,6 +162,23 @@ def validate_requests(spark: SparkSession, data_dir: str, out_dir: str | None =
                                           "reason")
 
 
+def polite_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A send time for every valid request, at least five seconds apart for each host."""
+    valid = ops.validate_requests(_requests(spark, data_dir)).where("valid").select("req_id", "url", "created_at")
+    wait = (F.unix_micros("send_at") - F.unix_micros("created_at")) / 1e6
+    return send_times(valid).select("req_id", "host", "send_at", wait.alias("wait_seconds"))
+
+
+def latency_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, hours: int = 6) -> DataFrame:
+    """Latency percentiles of each worker over the ``hours`` that end with each of its hours.
+
+    Only the stored summaries are read for that: one sketch per worker and hour.
+    """
+    out = out_dir or run_dir(spark, "latency_summaries")
+    ops.latency_summaries(_log(spark, data_dir)).write.mode("overwrite").parquet(out)
+    return ops.latency_over_periods(spark.read.parquet(out), hours)
+
+
 def range_post_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids 1..n for n requests, each with its post URL."""
     n = _requests(spark, data_dir).count()
@@ -341,6 +359,17 @@ SELECT req_id, reason IS NULL AS valid, reason FROM (
   FROM fetch_requests)
 """
 
+POLITE_FETCH_PLAN_SQL = f"""
+WITH v AS (
+  SELECT r.req_id, epoch_us(created_at) AS us,
+         lower(regexp_replace(regexp_replace(regexp_extract(regexp_replace(url, '^\\s+|\\s+$', '', 'g'),
+           '^https?://([^/?#]*)', 1), '^.*@', ''), ':[0-9]*$', '')) AS host
+  FROM fetch_requests r JOIN ({VALIDATE_REQUESTS_SQL}) c ON r.req_id = c.req_id AND c.valid),
+n AS (SELECT *, 5000000 * row_number() OVER (PARTITION BY host ORDER BY us, req_id) AS turn FROM v),
+s AS (SELECT *, turn + max(us - turn) OVER (PARTITION BY host ORDER BY turn) AS sent FROM n)
+SELECT req_id, host, to_timestamp(0) + to_microseconds(CAST(sent AS BIGINT)) AS send_at, (sent - us) / 1e6 AS wait_seconds FROM s
+"""
+
 RANGE_POST_URLS_SQL = """
 SELECT id, 'https://api.example.test/posts/' || id AS url
 FROM range(1, (SELECT COUNT(*) FROM fetch_requests) + 1) t(id)
