@@ -105,7 +105,8 @@ class Block:
     """Documents as lists of words, and the tokens of every distinct word.
 
     ``n_words`` has the number of words of each document in ``ids``, and ``words`` their
-    places among the distinct ones.
+    places among the distinct ones. In tables, lists are bytes of little-endian 32-bit
+    numbers: Spark takes far less memory for them than for arrays.
     """
 
     ids: list
@@ -117,15 +118,15 @@ class Block:
     n_b: np.ndarray
 
     LISTS = ("n_words", "words", "a", "n_a", "b", "n_b")
-    SCHEMA = "block long, ids array<long>, " + ", ".join(f"{name} array<int>" for name in LISTS)
+    SCHEMA = "block long, ids array<long>, " + ", ".join(f"{name} binary" for name in LISTS)
 
     @classmethod
     def read(cls, batch: pa.RecordBatch, row: int) -> Block:
-        lists = {name: batch.column(name)[row].values.to_numpy() for name in cls.LISTS}
+        lists = {name: np.frombuffer(batch.column(name)[row].as_buffer(), "<i4") for name in cls.LISTS}
         return cls(batch.column("ids")[row].as_py() if "ids" in batch.schema.names else [], **lists)
 
     def record(self, number: int) -> pa.RecordBatch:
-        lists = [pa.ListArray.from_arrays([0, len(x)], pa.array(x, pa.int32())) for x in map(self.__getattribute__, self.LISTS)]
+        lists = [pa.array([getattr(self, name).astype("<i4").tobytes()], pa.binary()) for name in self.LISTS]
         return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([self.ids], pa.list_(pa.int64())), *lists],
                                           ["block", "ids", *self.LISTS])
 
@@ -269,7 +270,7 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: bytes, id_col: str =
                                            pa.array(n, pa.int64())], ["block", "a", "b", "n"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    rows.mapInArrow(encode, Block.SCHEMA).write.parquet(f"{folder}/blocks")
+    rows.mapInArrow(encode, Block.SCHEMA).write.option("compression", "zstd").parquet(f"{folder}/blocks")
     blocks = spark.read.parquet(f"{folder}/blocks")
     blocks.drop("ids").mapInArrow(count, "block long, a int, b int, n long").write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
