@@ -6,7 +6,10 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
 
+from corpus_pipeline import good_quality, without_toxic
 from tidepool.llm.decontamination import add_findings, find_contamination
 from tidepool.llm.labels import labelled_sample
 from tidepool.llm.quality import score_quality
@@ -137,3 +140,12 @@ def test_items_in_blocks_and_no_items(spark, monkeypatch):
     docs = spark.createDataFrame([(1, None, "x", "", 0, 0)], SCHEMA)
     benchmark = spark.createDataFrame([(1, "a b c d e f g h i")], "item_id int, text string")
     assert add_findings(docs, benchmark).first().findings == []
+
+
+@pytest.mark.parametrize("stage", [without_toxic, good_quality])
+def test_pipeline_keeps_columns_named_like_scores(spark, sf_small, stage):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet").select(
+        "*", *(F.concat(F.lit(f"{name} "), "doc_id").alias(name) for name in ("score", "toxic", "predicted", "severity")))
+    kept = stage(spark, docs, sf_small)
+    assert kept.columns == docs.columns and 0 < kept.count() < docs.count()
+    assert kept.where("score != concat('score ', doc_id) OR toxic != concat('toxic ', doc_id)").count() == 0

@@ -31,7 +31,7 @@ from tidepool.llm.wordwise import WordMemory, WordwiseEncoder
 from tidepool.session import run_dir
 
 SENT_PAIRS = 4_000_000  # so many linked pairs, 64 MB, are sent to every task; more are joined to the blocks
-KEPT_WORDS = 700_000  # words that each encoder remembers, about 40 MB
+KEPT_WORDS = 250_000  # words that each encoder remembers, about 15 MB
 BLOCK_BYTES = 1 << 20  # text of one block, about; a longer text is one alone
 
 
