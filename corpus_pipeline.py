@@ -19,18 +19,24 @@ from tidepool.llm.quality import SAMPLE_ROWS, score_quality
 from tidepool.session import run_dir, table_path
 
 
+def _apart(docs: DataFrame) -> DataFrame:
+    """What a model reads, with the whole document in one column, so that the model's columns
+    cannot take the place of the document's own."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_document"))
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that are not toxic."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
     model = toxicity.fit_toxicity(docs, labelled_sample(labels, "toxic", toxicity.SAMPLE_ROWS))
-    return toxicity.score_toxicity(docs, model).where(~F.col("toxic")).select(*docs.columns)
+    return toxicity.score_toxicity(_apart(docs), model).where(~F.col("toxic")).select("_document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))
-    scored = score_quality(docs, labelled_sample(labels, "quality", SAMPLE_ROWS))
-    return scored.where("predicted = 1").select(*docs.columns)
+    scored = score_quality(_apart(docs), labelled_sample(labels, "quality", SAMPLE_ROWS))
+    return scored.where("predicted = 1").select("_document.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
