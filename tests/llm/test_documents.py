@@ -13,11 +13,12 @@ import pyarrow as pa
 import pytest
 
 from corpus_pipeline import one_of_each
-from tidepool.llm.class_model import exchange, score_texts
+from tidepool.llm.class_model import exchange, fit_class_model, score_texts
 from tidepool.llm.components import connected_components
 from tidepool.llm.fingerprints import Fingerprint, PrefixHashes, fingerprint_edits, likeness
 from tidepool.llm.near_duplicates import band_rows, near_duplicates, shingle_sets, sketch
 from tidepool.llm.tokens import tokenize
+from tidepool.session import shared_dir
 
 SCHEMA = "doc_id long, text string, n_shingles string, id string, _id int"  # the last ones clash with names in use
 
@@ -156,6 +157,24 @@ def test_class_model_counts_and_gain(spark):
     assert score_texts(docs.limit(0), docs).collect() == []
 
 
+def test_every_frequent_word_joins_words_used_like_it(spark, monkeypatch):
+    monkeypatch.setattr("tidepool.llm.class_model.HELD_WORDS", 1200)
+    random.seed(8)
+    words = [f"{i:04d}" for i in range(2000)]  # the words of each half are followed by those of the other
+    weights = [1 if i % 4 < 2 else 3 for i in range(1000)]
+    halves = [random.choices(words[h::2], weights, k=40_000) for h in (0, 1)]
+    flat = [w for pair in zip(*halves, strict=True) for w in pair]
+    docs = spark.createDataFrame([(i, " ".join(flat[i * 800:i * 800 + 800])) for i in range(100)], "doc_id long, text string")
+    shared_dir(spark)
+    model, others = fit_class_model(docs)
+    keys = next(tokenize(pa.array([" ".join(words)]))).key
+    own = dict(zip(model.keys, model.classes, strict=True))
+    own |= {np.uint64(r.word % 2**64): r["class"] for r in others.collect()}
+    assert 768 < len(model.keys) <= 1200 and len(own) == 2001
+    together = [Counter(i % 2 for i, key in enumerate(keys) if own[key] == c) for c in range(64)]
+    assert sum(min(c[0], c[1]) for c in together) <= 20
+
+
 def test_exchange_finds_words_that_stand_alike():
     pairs = np.zeros((12, 12))
     pairs[:6, 6:], pairs[6:, :6] = 5, 5
