@@ -114,6 +114,20 @@ def test_questions_are_found_with_other_values(spark):
         (0, 0): True, (1, 0): False, (3, 0): True, (8, 0): True, (0, 4): True, (1, 4): False, (3, 4): True, (8, 4): True}
 
 
+def test_names_at_the_start_of_sentences(spark):
+    forms = ["{0} has {1} apples. {0} buys {2} more apples at the market. How many apples does {0} have now?",
+             "{0} reads {1} pages every day. {0} has a book of {2} pages. After how many days is the book finished?",
+             "{0} and {3} share {1} marbles. {3} gives {2} of them away. How many marbles are left for both of them?",
+             "Every week {0} saves {1} dollars. {3} saves {2} dollars more than that. How much do they save together?",
+             "{0} drives {1} miles to work and back. {0} works on {2} days. How far does the car go in all?"]
+    items = [form.format("Tom", 12, 5, "Anna") for form in forms]
+    others = [form.format("Sarah", 31, 8, "Peter") for form in forms]
+    clean = ["Tom has a garden. Anna buys apples at the market. How many people does Tom know there by now?",
+             "Sarah reads the news every day. Peter has a book. After many days the story is finished at last."]
+    assert found(spark, items + others + clean, items) == {
+        (i + 5 * other, i): not other for i in range(5) for other in (0, 1)}
+
+
 def test_whole_numbers_are_compared(spark):
     item = ("A pen costs 1.50 euros and a book costs 1.75 euros in the small shop at the corner, "
             "so how much do two pens and four books cost there together?")

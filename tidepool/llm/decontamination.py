@@ -7,6 +7,10 @@ must have been filled consistently: a value of the question always with the same
 the document. That catches a question that was only given other values, and drops texts
 that share nothing but common phrasing.
 
+A capitalised word at the start of a sentence may be a name ("Tom has 12 apples.") or not, so
+each text has two templates: one takes such words as they are, the other takes all of them for
+names.
+
 Questions with too few plain words for that, such as "Who wrote Hamlet?", are looked up as
 they are written. Text without spaces is taken character by character.
 """
@@ -30,6 +34,8 @@ LEAST_WORDS = 4  # plain words that a window needs beside its placeholders
 BLOCK_ITEMS = 20_000  # benchmark items that are looked up at a time
 
 NUMBER, UNIT, NAME = (np.uint64(x) for x in (1, 2, 3))
+NO_NAMES, NAMES_WITHIN, NAMES_ANYWHERE = range(3)  # where in a sentence capitalised words are names
+AS_WRITTEN = -1
 
 #: Units of measure and currency that may follow a number.
 UNIT_WORDS = (
@@ -47,35 +53,36 @@ _JOINS = np.isin(np.arange(256), [ord(c) for c in ".,:"])  # within a number
 _UNIT_KEYS = np.sort(next(tokenize(pa.array([" ".join(UNIT_WORDS)]), WORDS, FOLDED)).key)
 
 
-def templates(part: Tokens, names: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def templates(part: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template words and original words (hashed) of each text, and the bounds.
 
-    A name is a capitalised word that does not begin a sentence. A number with points,
-    commas or colons inside is one number, with one hash for all of it.
+    There is a row of template words without names, one with those capitalised words as names
+    that do not begin a sentence, and one with all of them. A number with points, commas or
+    colons inside is one number, with one hash for all of it.
     """
     data, start, end = part.data, part.start, part.end
     if not len(start):
-        return part.key, part.key, part.bounds
+        return np.tile(part.key, (3, 1)), part.key, part.bounds
     number = WORDS[data[start]] == 2
     first = np.zeros(len(start), bool)
     first[part.bounds[:-1][np.diff(part.bounds) > 0]] = True
     after = np.concatenate([[False], number[:-1]]) & ~first
     gap = np.concatenate([[9], start[1:] - end[:-1]])
     joined = number & after & (gap == 1) & _JOINS[data[np.maximum(start - 1, 0)]]
-    template = part.key.copy()
-    if names:
-        capital = _UPPER[data[start]] & (end - start > 1) & _LOWER[data[np.minimum(start + 1, len(data) - 1)]]
-        within = ~first & (gap >= 1) & (data[np.maximum(start - 1, 0)] == 32) & _INSIDE[data[np.maximum(start - 2, 0)]]
-        template[capital & within] = NAME
-    template[after & np.isin(part.key, _UNIT_KEYS)] = UNIT
-    template[number] = NUMBER
+    template = np.tile(part.key, (3, 1))
+    capital = _UPPER[data[start]] & (end - start > 1) & _LOWER[data[np.minimum(start + 1, len(data) - 1)]]
+    within = ~first & (gap >= 1) & (data[np.maximum(start - 1, 0)] == 32) & _INSIDE[data[np.maximum(start - 2, 0)]]
+    template[NAMES_WITHIN, capital & within] = NAME
+    template[NAMES_ANYWHERE, capital] = NAME
+    template[:, after & np.isin(part.key, _UNIT_KEYS)] = UNIT
+    template[:, number] = NUMBER
     keep = ~joined
     place = np.arange(len(start))
     digits = place - np.maximum.accumulate(np.where(keep, place, 0))  # groups since the number began
     sign = data[np.maximum(start - 1, 0)].astype(np.uint64)
     more = np.where(joined, mix(part.key + mix(digits.astype(np.uint64) * np.uint64(256) + sign)), np.uint64(0))
     words = np.add.reduceat(np.where(keep, part.key, more), np.flatnonzero(keep))
-    return template[keep], words, np.concatenate([[0], np.cumsum(keep)])[part.bounds]
+    return template[:, keep], words, np.concatenate([[0], np.cumsum(keep)])[part.bounds]
 
 
 def _usable(template: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -90,8 +97,8 @@ def _usable(template: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
 class Questions:
     """The template windows of some benchmark items, by hash.
 
-    An item is held as it is written and with its names as plain words, which is what a
-    copy in other case looks like. Items shorter than a window are one window of their own
+    An item is held by all of its templates; the one without names is what a copy in other
+    case looks like. Items shorter than a window are one window of their own
     length. Without a window of ``LEAST_WORDS`` plain words a template cannot be told from
     chance; such an item is held by its original words.
     """
@@ -99,25 +106,25 @@ class Questions:
     def __init__(self, ids: list, texts: list[str | None]):
         self.ids, self.originals, self.n_windows = [], [], []
         found = defaultdict(list)
-        for names in (True, False):
-            for part in tokenize(pa.array(texts, pa.string()), WORDS, FOLDED, characters=True):
-                template, words, bounds = templates(part, names)
-                for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    width = min(WINDOW, int(b - a))
-                    if not width:
-                        continue
-                    own, held = np.array([0, b - a]), template[a:b]
+        for part in tokenize(pa.array(texts, pa.string()), WORDS, FOLDED, characters=True):
+            template, words, bounds = templates(part)
+            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+                width = min(WINDOW, int(b - a))
+                if not width:
+                    continue
+                own = np.array([0, b - a])
+                for names in (NAMES_WITHIN, NO_NAMES, NAMES_ANYWHERE):
+                    held, kind = template[names, a:b], max(names, NAMES_WITHIN)
                     good = np.flatnonzero(_usable(held, own, width))
-                    exact = names and not len(good)
-                    if exact:
-                        held, good = words[a:b], np.arange(b - a - width + 1)
+                    if names == NAMES_WITHIN and not len(good):
+                        held, kind, good = words[a:b], AS_WRITTEN, np.arange(b - a - width + 1)
                     if len(good):
                         keys, _ = windows(held, own, width)
                         item = len(self.ids)
                         self.ids.append(ids[part.first + i])
                         self.originals.append((held, words[a:b]))
                         self.n_windows.append(len(good))
-                        found[width, exact] += [(keys[p], item, p) for p in good]
+                        found[width, kind] += [(keys[p], item, p) for p in good]
         self.tables = {}
         for kind, rows in found.items():
             keys = np.array([r[0] for r in rows], np.uint64)
@@ -128,8 +135,8 @@ class Questions:
         """Text, item, share of the item's windows found, and whether all values are the same."""
         template, words, bounds = templates(part)
         hits = defaultdict(set)
-        for (width, exact), (known, rows) in self.tables.items():
-            keys, ends = windows(words if exact else template, bounds, width)
+        for (width, kind), (known, rows) in self.tables.items():
+            keys, ends = windows(words if kind == AS_WRITTEN else template[kind], bounds, width)
             low = np.searchsorted(known, keys)
             there = np.flatnonzero((low < len(known)) & (known[np.minimum(low, len(known) - 1)] == keys))
             text = np.searchsorted(ends, there, "right") - 1
