@@ -88,6 +88,15 @@ def test_quality_of_held_out_texts(spark):
     assert len(score_quality(docs, labelled_sample(labels.limit(0), "quality", 10)).collect()) == 405
 
 
+def test_quality_does_not_depend_on_the_order_of_rows(spark):
+    docs = spark.createDataFrame(labelled_texts(), SCHEMA).where("doc_id IS NOT NULL")
+    labels = spark.createDataFrame([(i, int(i % 5 != 0)) for i in range(250)], "doc_id long, quality int")
+    sample = labelled_sample(labels, "quality", 1000)
+    one, other = ({(r.doc_id, r.text): r.score for r in score_quality(d, sample).collect()}
+                  for d in (docs.coalesce(1), docs.repartition(7, F.rand(3))))
+    assert one == pytest.approx(other)
+
+
 def test_sample_is_bounded_and_the_same_each_time(spark):
     labels = spark.createDataFrame([(i, i % 2) for i in range(50)], "doc_id long, quality int")
     first = labelled_sample(labels, "quality", 7).collect()

@@ -20,7 +20,7 @@ of its last letters when the word after it is.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.sums import summed_table
+from tidepool.llm.sums import most_frequent, summed_table, tallied
 from tidepool.llm.tokens import BASE, FOLDED, SPACES, Tokens, mix, tokenize
 from tidepool.session import shared_dir
 
@@ -39,7 +39,6 @@ UNITS = UNIT_WORDS + ENDINGS + 1  # the last one is the end of a text
 LEAST_SEEN = 5  # occurrences from which on a word has a class of its own choice
 SWEEPS = 2  # of the second step
 HELD_WORDS = 1 << 18  # words looked up in memory
-TASK_ROWS = 1_000_000  # distinct rows that a task holds before it passes counts on
 END = np.uint64(0xE0D)  # the key of the end of a text
 
 
@@ -53,44 +52,6 @@ def with_ends(part: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.insert(part.key, places, END), np.insert(ending.astype(np.int64), places, ENDINGS), bounds
 
 
-def tallied(docs: DataFrame, text_col: str, columns: list[str],
-            read: Callable[[Tokens], tuple[np.ndarray, ...]]) -> DataFrame:
-    """How often each row that ``read`` gives for a slice of texts occurs in all of them: the
-    ``columns`` and ``n``. The first array that ``read`` returns tells different rows apart."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for part in tokenize(batch.column("text"), SPACES, FOLDED):
-                row, *values = read(part)
-                held.append(_added([(row, *values, np.ones(len(row), np.int64))]))
-                size += len(held[-1][0])
-                if size > 2 * TASK_ROWS:
-                    held = [_added(held)]
-                    size = len(held[0][0])
-                    if size > TASK_ROWS:
-                        yield output(held.pop())
-                        size = 0
-        if held:
-            yield output(_added(held))
-
-    def output(rows: tuple) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(v.astype(np.int64)) for v in rows[1:]], [*columns, "n"])
-
-    spec = ", ".join(f"{c} long" for c in columns)
-    return (docs.select(F.col(text_col).alias("text")).mapInArrow(count, f"{spec}, n long")
-            .groupBy(*columns).agg(F.sum("n").alias("n")))
-
-
-def _added(held: list[tuple]) -> tuple:
-    """Rows with equal first values become one, and their last values are added up."""
-    row, *values, n = (np.concatenate(c) for c in zip(*held, strict=True))
-    order = np.argsort(row)
-    new = np.ones(len(row), bool)
-    new[1:] = row[order[1:]] != row[order[:-1]]
-    first = np.flatnonzero(new)
-    return row[order[first]], *(v[order[first]] for v in values), np.add.reduceat(n[order], first)
-
-
 def word_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Every distinct word of the corpus: ``word`` (its hash), ``ending`` and ``n``."""
     def read(part: Tokens) -> tuple[np.ndarray, ...]:
@@ -176,19 +137,6 @@ class ClassModel:
         return keys, endings, place, own, before, bounds
 
 
-def most_frequent(counts: DataFrame, most: int) -> DataFrame:
-    """The most frequent words, at most ``most``: all from a count on that a histogram of
-    the counts' magnitudes gives, so that no task has to sort the words."""
-    level = F.floor(8 * F.log2("n"))
-    least, total = None, 0
-    for row in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
-        total += row["count"]
-        if total > most:
-            break
-        least = row["level"]
-    return counts.where(F.lit(False) if least is None else level >= least)
-
-
 def first_classes(docs: DataFrame, text_col: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Exchange between ``keys`` (at most ``UNIT_WORDS``) and the groups of words with equal
     endings: the classes of both, and how often each class follows each."""

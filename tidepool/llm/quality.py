@@ -2,8 +2,9 @@
 
 Random indexing gives each word a vector without any factorisation: every word has a fixed
 sparse pattern of +1 and -1, and a word's vector is the sum of the patterns of the words
-that stand beside it anywhere in the corpus. Vectors are kept for a fixed number of hashed
-slots, so the table has the same size for every corpus, while all of its texts count.
+that stand beside it anywhere in the corpus. Each frequent word has a vector of its own, and
+rarer words share some by their hash, so the table has a bounded size for every corpus, while
+all of its texts count.
 
 A text is the mean of its words' vectors with a few more pooled figures: its length and
 how often neighbours repeat. A two-layer network, trained on a bounded labelled sample,
@@ -21,44 +22,68 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.sums import summed_table
+from tidepool.llm.sums import most_frequent, summed_table, tallied
 from tidepool.llm.tokens import EXACT, KINDS, Tokens, mix, tokenize
+from tidepool.session import shared_dir
 
-SLOTS = 1 << 14
+OWN_WORDS = 1 << 15  # at most so many words have a vector of their own
+SHARED = 1 << 12  # vectors for all others
 DIMENSIONS = 64
 PATTERN = 4  # entries of a word's pattern that are not 0
 SAMPLE_ROWS = 10_000
 HIDDEN = 32
 
 
-def _slots(part: Tokens) -> np.ndarray:
-    return (part.key & np.uint64(SLOTS - 1)).astype(np.int64)
-
-
-def _patterns() -> tuple[np.ndarray, np.ndarray]:
-    """For each slot, the places of its pattern's entries and their signs."""
-    seed = mix(np.arange(SLOTS * PATTERN, dtype=np.uint64) + np.uint64(77)).reshape(SLOTS, PATTERN)
-    return (seed % np.uint64(DIMENSIONS)).astype(np.int64), np.where(seed >> np.uint64(63), 1, -1)
-
-
-def add_contexts(table: np.ndarray, column: pa.Array) -> None:
-    """Add the patterns of all neighbours in a text column to the words' places in ``table``."""
-    places, signs = _patterns()
-    for part in tokenize(column, KINDS, EXACT):
-        slot, text = _slots(part), part.text
-        near = np.flatnonzero(text[1:] == text[:-1])
-        for word, other in ((slot[near], slot[near + 1]), (slot[near + 1], slot[near])):
-            for k in range(PATTERN):
-                np.add.at(table, word * DIMENSIONS + places[other, k], signs[other, k])
-
-
-def word_vectors(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Vectors of unit length for all slots, from every text of the corpus."""
-    table = summed_table(docs, text_col, SLOTS * DIMENSIONS, add_contexts).reshape(SLOTS, DIMENSIONS)
-    return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
-
-
-def pooled(vectors: np.ndarray, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+@dataclass
+class WordVectors:
+    """Vectors of the frequent words, whose sorted hashes are ``keys``, then the shared ones."""
+
+    keys: np.ndarray
+    vectors: np.ndarray | None = None
+
+    def slots(self, part: Tokens) -> np.ndarray:
+        """The place of each word's vector."""
+        shared = len(self.keys) + (part.key & np.uint64(SHARED - 1)).astype(np.int64)
+        if not len(self.keys):
+            return shared
+        at = np.minimum(np.searchsorted(self.keys, part.key), len(self.keys) - 1)
+        return np.where(self.keys[at] == part.key, at, shared)
+
+    def patterns(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each vector's words, the places of their pattern's entries and the signs."""
+        words = np.concatenate([self.keys, np.arange(SHARED, dtype=np.uint64)])
+        seed = mix(words[:, None] * np.uint64(PATTERN) + np.arange(PATTERN, dtype=np.uint64) + np.uint64(77))
+        return (seed % np.uint64(DIMENSIONS)).astype(np.int64), np.where(seed >> np.uint64(63), 1, -1)
+
+
+def frequent_words(docs: DataFrame, text_col: str = "text") -> np.ndarray:
+    """Sorted hashes of the most frequent words, at most ``OWN_WORDS``."""
+    shared_dir(docs.sparkSession)
+    counts = tallied(docs, text_col, ["word"], lambda part: (part.key, part.key.view(np.int64)), KINDS, EXACT).checkpoint()
+    return np.sort(most_frequent(counts, OWN_WORDS).select("word").toArrow()["word"].to_numpy().view(np.uint64))
+
+
+def word_vectors(docs: DataFrame, text_col: str = "text") -> WordVectors:
+    """Vectors of unit length for all words, from every text of the corpus."""
+    words = WordVectors(frequent_words(docs, text_col))
+    sent = docs.sparkSession.sparkContext.broadcast(words)
+
+    def add(table: np.ndarray, column: pa.Array) -> None:
+        places, signs = sent.value.patterns()
+        for part in tokenize(column, KINDS, EXACT):
+            slot, text = sent.value.slots(part), part.text
+            near = np.flatnonzero(text[1:] == text[:-1])
+            for word, other in ((slot[near], slot[near + 1]), (slot[near + 1], slot[near])):
+                for k in range(PATTERN):
+                    np.add.at(table, word * DIMENSIONS + places[other, k], signs[other, k])
+
+    size = len(words.keys) + SHARED
+    table = summed_table(docs, text_col, size * DIMENSIONS, add).reshape(size, DIMENSIONS)
+    length = np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
+    return WordVectors(words.keys, (table / length).astype(np.float32))
+
+
+def pooled(words: WordVectors, column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """One row of figures per text: its mean vector, length and shares of repeated neighbours."""
     for part in tokenize(column, KINDS, EXACT):
         sizes = np.diff(part.bounds)
@@ -66,7 +91,7 @@ def pooled(vectors: np.ndarray, column: pa.Array) -> Iterator[tuple[int, np.ndar
         full = np.flatnonzero(sizes)
         if len(full):
             starts, text = part.bounds[:-1][full], part.text
-            out[full, :DIMENSIONS] = np.add.reduceat(vectors[_slots(part)], starts)
+            out[full, :DIMENSIONS] = np.add.reduceat(words.vectors[words.slots(part)], starts)
             for k in (1, 2):
                 same = np.zeros(len(text), np.float32)
                 same[k:] = (part.key[k:] == part.key[:-k]) & (text[k:] == text[:-k])
@@ -160,7 +185,9 @@ def score_quality(docs: DataFrame, sample: DataFrame, id_col: str = "doc_id", te
                 .join(F.broadcast(sample.select("_id", F.col("_target").cast("int"))), "_id")
                 .select("text", "_target").mapInArrow(figures, "x array<float>, y int").toArrow())
     x = labelled["x"].combine_chunks().flatten().to_numpy().reshape(-1, DIMENSIONS + 3)
-    net = docs.sparkSession.sparkContext.broadcast(fit_network(x, labelled["y"].to_numpy()))
+    y = labelled["y"].to_numpy()
+    order = np.lexsort((y, *x.T))  # the network must not depend on the order in which rows arrive
+    net = docs.sparkSession.sparkContext.broadcast(fit_network(x[order], y[order]))
 
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
