@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tidepool.llm.jobs import END_OF_TEXT, URL_RULES, tokenizer_file
+from tidepool.llm.jobs import END_OF_TEXT, URL_RULES, judged_urls, tokenizer_file
 from tidepool.llm.piece_encoding import decode_pieces, encode_pieces
 from tidepool.llm.revisits import resolve_revisits
 from tidepool.llm.sentencepiece_model import PieceModel, build_tokenizer
@@ -155,3 +155,12 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, odd_dir):
         assert before * 0.7 < kept.count() <= before, name
         assert stage(spark, docs.limit(0), odd_dir).count() == 0, name
     assert corpus_pipeline.run(spark, odd_dir).count() > before / 2
+
+
+def test_pages_with_several_labels_are_judged_once(spark, tmp_path):
+    pages = [(1, "http://a.net/x"), (2, "http://b.net/y"), (2, "http://b.net/y"), (None, "http://c.net/"), (3, None)]
+    labels = [(1, 1, 0), (1, 0, 0), (1, None, None), (2, 1, 0), (None, 0, 1)]
+    spark.createDataFrame(pages, "page_id long, url string").write.parquet(str(tmp_path / "pages.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    got = judged_urls(spark, str(tmp_path)).collect()
+    assert sorted((r.page_id or 0, r.host) for r in got) == [(0, "c.net"), (1, "a.net"), (2, "b.net"), (2, "b.net"), (3, "")]

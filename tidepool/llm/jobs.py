@@ -45,10 +45,12 @@ def tokenizer_file(name: str) -> bytes:
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """A verdict for every page's URL, from the rules or the host's reputation.
 
-    A page counts as bad if its label says poor quality or toxic; pages and labels share ids.
+    A page counts as bad if one of its labels says poor quality or toxic; pages and labels
+    share ids.
     """
-    labels = _table(spark, data_dir, "labels").select(
-        F.col("doc_id").alias("page_id"), ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
+    bad = ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int")
+    labels = (_table(spark, data_dir, "labels").where("doc_id IS NOT NULL")
+              .groupBy(F.col("doc_id").alias("page_id")).agg(F.max(bad).alias("bad")))
     pages = _table(spark, data_dir, "pages").select("page_id", "url").join(labels, "page_id", "left")
     return filter_urls(pages, URL_RULES).select(
         "page_id", "host", "path", "rule", "verdict", "labelled", "bad_share", "bad_at_least")
