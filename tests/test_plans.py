@@ -59,3 +59,11 @@ def test_snapshot_reports_shuffle_once(spark, sf_small):
     for job in (runbook.longest_running, runbook.database_sizes, runbook.sessions_by_state):
         plan = _plan(job(spark, sf_small))
         assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1, job.__name__
+
+
+@pytest.mark.parametrize("job", [metrics.dedupe_samples, metrics.resample_gauge, metrics.histogram_quantile],
+                         ids=lambda j: j.__name__)
+def test_samples_are_dealt_out_before_they_are_sorted(spark, sf_small, job):
+    plan = _plan(job(spark, sf_small))
+    reading = plan[plan.rindex("Exchange hashpartitioning"):]  # the tasks that read the table
+    assert "Sort" not in reading and "Generate" not in reading

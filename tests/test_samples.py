@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators import samples as ops
 from tidepool.operators.responses import latency_histogram
+from tidepool.plans import metrics
 
 T0 = dt.datetime(2026, 3, 2, 12, 0, tzinfo=dt.timezone.utc)
 SCHEMA = "metric string, labels map<string,string>, ts timestamp, value double, ingested_at timestamp"
@@ -92,6 +93,16 @@ def test_histogram_quantile(spark, latencies, expected):
     assert r["value"] == pytest.approx(expected, abs=1e-12)
 
 
+def test_histogram_quantile_covers_samples_of_push_gateways(spark, tmp_path):
+    unbounded = ("h_bucket", {"w": "x"}, 0, 4.0)  # made up: a sample that lost its bound
+    df = _samples(spark, [*_bucket_rows([0.02, 0.04, 0.1, 0.3]), unbounded]).withColumn("ingested_at", F.col("ts")).withColumn(
+        "metric", F.lit("spark_http_request_duration_seconds_bucket"))
+    df.limit(0).write.parquet(str(tmp_path / "metric_samples.parquet"))
+    df.write.parquet(str(tmp_path / "gateway_samples.parquet"))
+    (r,) = metrics.histogram_quantile(spark, str(tmp_path)).collect()
+    assert (r["group"], r["value"]) == ('spark_http_request_duration_seconds_bucket{w="x"}', pytest.approx(0.45))
+
+
 def test_latency_histogram_rows(spark):
     log = spark.createDataFrame(
         [(1, "w", 200, 20.0, None), (2, "w", 500, 40.0, "HTTP 500"), (2, "w", 500, 40.0, "HTTP 500"),

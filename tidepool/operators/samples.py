@@ -47,8 +47,11 @@ def best_value() -> Column:
 
 def dedupe_samples(samples: DataFrame) -> DataFrame:
     """One row per ``(series, ts)``: the greatest value, with the earliest arrival among
-    the rows that carry it. Repeated rows are one sample; late rows stay."""
-    rendered = with_series(samples)
+    the rows that carry it. Repeated rows are one sample; late rows stay.
+
+    Rows are dealt out before they are grouped: grouping sorts them, and few are repeats, so
+    a task that reads a large part of a table would sort all of it for nothing."""
+    rendered = with_series(samples).repartition("series", "ts")
     return (rendered.groupBy("series", "ts")
             .agg(F.first("metric").alias("metric"), best_value().alias("b"))
             .select("series", "metric", "ts", F.col("b.value").alias("value"),
@@ -145,12 +148,18 @@ def spread_over_grid(samples: DataFrame, grid: Grid, reach_us: int) -> DataFrame
 
 def resample(samples: DataFrame, grid: Grid, lookback_us: int = 5 * MINUTE_US,
              keep: Iterable[str] = ()) -> DataFrame:
-    """Each series' newest sample in ``[t - lookback, t]`` at every grid time ``t``."""
+    """Each series' newest sample in ``[t - lookback, t]`` at every grid time ``t``.
+
+    Of the samples between two grid times only the newest can be the newest at a later one,
+    so only that one is copied. Rows are dealt out before, as in :func:`dedupe_samples`."""
     keep = list(keep)
-    spread = spread_over_grid(with_series(samples), grid, lookback_us)
     extra = [F.first(F.col(k)).alias(k) for k in keep]
-    return (spread.groupBy("series", "k")
-            .agg(F.max(F.struct("ts", "value")).alias("b"), *extra)
+    newest = F.max(F.struct("ts", "value")).alias("b")
+    covering = grid.covering(ts_us(), lookback_us)
+    steps = (with_series(samples).withColumn("step", F.get(covering, F.lit(0))).where("step IS NOT NULL")
+             .repartition("series", "step").groupBy("series", "step").agg(newest, *extra)
+             .select("series", "b.*", *keep))
+    return (spread_over_grid(steps, grid, lookback_us).groupBy("series", "k").agg(newest, *extra)
             .select("series", grid.t(F.col("k")).alias("t"), F.col("b.value").alias("value"),
                     *keep))
 
@@ -285,10 +294,9 @@ def histogram_quantile(buckets: DataFrame, grid: Grid, q: float = 0.95,
     latest = resample(buckets.withColumn("group", render_series("metric", "labels", ["le"]))
                       .withColumn("le", F.element_at("labels", F.lit("le"))),
                       grid, lookback_us, keep=["group", "le"])
-    per_group = (latest.groupBy("group", "t")
-                 .agg(F.array_sort(F.collect_list(
-                     F.struct(le_number(F.col("le")).alias("bound"),
-                              F.col("value").alias("count")))).alias("b")))
+    per_group = (latest.select("group", "t", le_number(F.col("le")).alias("bound"), F.col("value").alias("count"))
+                 .where("bound IS NOT NULL")  # a series without a bound is no bucket
+                 .groupBy("group", "t").agg(F.array_sort(F.collect_list(F.struct("bound", "count"))).alias("b")))
     return (per_group.filter(has_total(F.col("b")))
             .select("group", "t", bucket_quantile(q, F.col("b")).alias("value")))
 

@@ -84,7 +84,7 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_quantile(spark: SparkSession, data_dir: str) -> DataFrame:
     """P95 request latency from the scraped histogram buckets at every whole minute."""
-    buckets = ops.select_series(_samples(spark, data_dir),
+    buckets = ops.select_series(_scraped_samples(spark, data_dir),
                                 "spark_http_request_duration_seconds_bucket")
     return ops.histogram_quantile(buckets, Grid.whole_minutes(buckets), 0.95,
                                   LOOKBACK_US)
@@ -387,10 +387,12 @@ HTTP_REQUESTS_PANEL_SQL = f"""
 SELECT series, worker, value FROM ({stat_panel_sql("spark_http_requests_total", True)})
 """
 
+SCRAPED = "(SELECT * FROM metric_samples UNION ALL BY NAME SELECT * FROM gateway_samples)"
+
 HISTOGRAM_QUANTILE_SQL = f"""
 WITH s AS (SELECT {SERIES} AS series, {series_sql(drop="le")} AS grp, labels['le'] AS le,
                   {TS_US} AS ts_us, value
-           FROM metric_samples WHERE metric = 'spark_http_request_duration_seconds_bucket'),
+           FROM {SCRAPED} a WHERE metric = 'spark_http_request_duration_seconds_bucket'),
 b AS (SELECT CAST(ceil(min(ts_us) / 60000000) * 60000000 AS BIGINT) AS lo,
              CAST(floor(max(ts_us) / 60000000) * 60000000 AS BIGINT) AS hi FROM s),
 g AS (SELECT unnest(generate_series(lo, hi, 60000000)) AS t_us FROM b),
@@ -457,8 +459,6 @@ NETWORK_RX_PANEL_SQL = rate_panel_sql("container_network_receive_bytes_total", T
 DISK_READ_PANEL_SQL = rate_panel_sql("container_fs_reads_bytes_total", False)
 DISK_WRITE_PANEL_SQL = rate_panel_sql("container_fs_writes_bytes_total", False)
 
-SCRAPED = "(SELECT * FROM metric_samples UNION ALL BY NAME SELECT * FROM gateway_samples)"
-
 HOURLY_METRIC_ROLLUP_SQL = f"""
 WITH s AS (SELECT {SERIES} AS series, ts, max(value) AS value FROM {SCRAPED} a GROUP BY ALL)
 SELECT series, {_ts(f"{TS_US} - {TS_US} % 3600000000")} AS hour, COUNT(*) AS samples, min(value) AS min_value,
