@@ -115,11 +115,7 @@ def _start(stream: DataFrame, sink: Callable, checkpoint: str, mode: str = "appe
 
 def merge_sample_partials(partials: DataFrame) -> DataFrame:
     """One row per ``(series, ts)`` from per-batch partial tables."""
-    best = F.max(F.struct(F.col("value"), (-F.unix_micros("ingested_at")).alias("neg")))
-    return (partials.groupBy("series", "ts")
-            .agg(F.first("metric").alias("metric"), best.alias("b"))
-            .select("series", "metric", "ts", F.col("b.value").alias("value"),
-                    F.timestamp_micros(-F.col("b.neg")).alias("ingested_at")))
+    return sops.dedupe_samples(partials)
 
 
 def ingest_samples(spark: SparkSession, source: str, table: str, checkpoint: str,
