@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidepool.llm.jobs import END_OF_TEXT, URL_RULES, judged_urls, tokenizer_file
-from tidepool.llm.piece_encoding import decode_pieces, encode_pieces
+from tidepool.llm.piece_encoding import _restored, decode_pieces, encode_pieces
 from tidepool.llm.revisits import resolve_revisits
-from tidepool.llm.sentencepiece_model import PieceModel, build_tokenizer
+from tidepool.llm.sentencepiece_model import PieceModel, build_tokenizer, piece_tokens
 from tidepool.llm.token_files import TokenFileReader, TokenFileWriter, read_token_files, write_token_files
 from tidepool.llm.url_reputation import filter_urls, host_reputation
 from tidepool.session import run_dir
@@ -45,6 +45,23 @@ def test_pieces_equal_the_sentencepiece_library(spark):
     assert encode_pieces(spark.createDataFrame([], SCHEMA), model).collect() == []
 
 
+def test_only_texts_unlike_their_pieces_are_decoded():
+    model = tokenizer_file("piece_bpe_32k.model")
+    tokenizer, decoded = build_tokenizer(model), []
+
+    class Watched:
+        class tokenizer:
+            @staticmethod
+            def decode_batch(lists, **options):
+                decoded.extend(lists)
+                return tokenizer.decode_batch(lists, **options)
+
+    ids = [tokenizer.encode(t or "", add_special_tokens=False).ids if t else [] for t in TEXTS]
+    same = _restored(Watched, piece_tokens(model), ids, [None if t is None else t.encode() for t in TEXTS])
+    assert same == [a == (b or "") for a, b in zip(tokenizer.decode_batch(ids, skip_special_tokens=False), TEXTS, strict=True)]
+    assert decoded == [own for own, restored in zip(ids, same, strict=True) if not restored]
+
+
 def test_unigram_model_takes_the_best_scored_pieces():
     def field(number: int, kind: int, value: bytes) -> bytes:
         return bytes([number << 3 | kind]) + (bytes([len(value)]) if kind == 2 else b"") + value

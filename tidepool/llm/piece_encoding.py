@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidepool.llm.sentencepiece_model import MARKER, PieceModel, build_tokenizer
+from tidepool.llm.sentencepiece_model import MARKER, PieceModel, build_tokenizer, piece_tokens
 from tidepool.llm.wordwise import WordwiseEncoder
 
 #: Words end at spaces alone; other white space belongs to a word's pieces.
@@ -39,6 +39,18 @@ def piece_encoder(model: bytes) -> WordwiseEncoder:
                            apart=_not_by_words if by_words else lambda c: np.ones(len(c), bool))
 
 
+def _restored(encoder: WordwiseEncoder, tokens: list[bytes], ids: list[list[int]], texts: list[bytes | None]) -> list[bool]:
+    """Whether each list of ids decodes to its text. If the bytes of the pieces are those of
+    the text after its first space, it does; the tokenizer decodes the others."""
+    same = [b"".join([tokens[i] for i in own]) == b" " + text if text else not own
+            for own, text in zip(ids, texts, strict=True)]
+    others = [row for row, found in enumerate(same) if not found]
+    decoded = encoder.tokenizer.decode_batch([ids[row] for row in others], skip_special_tokens=False)
+    for row, text in zip(others, decoded, strict=True):
+        same[row] = text.encode() == (texts[row] or b"")
+    return same
+
+
 def encode_pieces(docs: DataFrame, model: bytes, name: str = "ids", text_col: str = "text",
                   restored: str | None = None) -> DataFrame:
     """Add the token ids of every text (array<int>).
@@ -52,15 +64,14 @@ def encode_pieces(docs: DataFrame, model: bytes, name: str = "ids", text_col: st
 
     @F.arrow_udf("struct<ids:array<int>,restored:boolean>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = piece_encoder(sent.value)
+        encoder, tokens = piece_encoder(sent.value), piece_tokens(sent.value) if restored else []
         for texts in batches:
             parts, same = [], []
             for first, ids, bounds in encoder.encode(texts):
                 parts.append(pa.ListArray.from_arrays(bounds.astype(np.int32), ids.astype(np.int32)))
                 if restored:
-                    decoded = encoder.tokenizer.decode_batch(parts[-1].to_pylist(), skip_special_tokens=False)
-                    plain = texts.slice(first, len(decoded)).to_pylist()
-                    same += [a == (b or "") for a, b in zip(decoded, plain, strict=True)]
+                    plain = texts.slice(first, len(parts[-1])).cast(pa.binary()).to_pylist()
+                    same += _restored(encoder, tokens, parts[-1].to_pylist(), plain)
             yield pa.StructArray.from_arrays(
                 [pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32())),
                  pa.array(same if restored else [None] * len(texts), pa.bool_())], ["ids", "restored"])

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, normalizers
 
 from tidepool.llm.piece_encoding import AT_SPACES, _not_by_words, piece_encoder
-from tidepool.llm.sentencepiece_model import BYTE, MARKER, PieceModel
+from tidepool.llm.sentencepiece_model import piece_tokens
 from tidepool.llm.tokens import EXACT, tokenize
 from tidepool.llm.wordwise import WordMemory, WordwiseEncoder
 from tidepool.session import run_dir
@@ -66,12 +66,6 @@ def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
     return out
 
 
-def piece_tokens(model: bytes) -> list[bytes]:
-    """Bytes of each piece of a SentencePiece model."""
-    return [bytes([int(text[3:5], 16)]) if kind == BYTE else text.replace(MARKER, " ").encode()
-            for text, _, kind in PieceModel.parse(model).pieces]
-
-
 class Vocabularies:
     """The tokens of a byte-level tokenizer (its JSON) and of a SentencePiece model."""
 
