@@ -93,6 +93,17 @@ def test_latest_value_and_replayed_batch(spark, tmp_path):
     assert sorted(map(tuple, again.collect())) == exp
 
 
+def test_a_batch_of_many_files_has_more_tasks_not_larger_ones(spark, tmp_path):
+    feed, seen = str(tmp_path / "feed"), []
+    spark.range(0, 96, 1, 96).write.parquet(feed)
+    stream = jobs.stream_source(spark, feed, "id long", files_per_batch=96)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    jobs.run_until_drained(stream.writeStream.foreachBatch(lambda batch, _: seen.append(batch.rdd.getNumPartitions()))
+                           .option("checkpointLocation", str(tmp_path / "ckpt")))
+    assert len(seen) == 1 and seen[0] >= 24  # of 4 MB each, as Spark counts small files
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == before
+
+
 def test_folded_table_reads_one_snapshot_and_survives_a_stop_while_folding(spark, tmp_path):
     def newest(changes):
         return changes.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id"))

@@ -52,6 +52,9 @@ RESPONSE_SCHEMA = ("response_id bigint, req_id bigint, url string, status_code i
                    "content_type string, elapsed_ms double, worker string, error string, "
                    "fetched_at timestamp")
 DAY_US = 24 * 60 * MINUTE_US
+# Files of a batch that one task reads together. Samples take about twenty times their file size
+# as rows, so Spark's usual 128 MB of small files would be gigabytes for a task that sorts them.
+SCAN_BYTES = 16 << 20
 
 
 def stream_source(spark: SparkSession, path: str, schema: str, fmt: str = "parquet",
@@ -84,18 +87,24 @@ def run_until_drained(stream_writer, state_partitions: int | None = None) -> Non
 
     ``state_partitions`` sizes the query's shuffle and state partitions when it first
     starts (the count is then fixed in the checkpoint); by default the session's
-    ``spark.sql.shuffle.partitions`` applies.
+    ``spark.sql.shuffle.partitions`` applies. A task reads at most ``SCAN_BYTES`` of small
+    files, so a batch of more files has more tasks, not larger ones.
     """
     spark = stream_writer._df.sparkSession
-    key = "spark.sql.shuffle.partitions"
-    previous = spark.conf.get(key)
-    if state_partitions:
-        spark.conf.set(key, str(state_partitions))
+    key, scan = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    previous, previous_scan = spark.conf.get(key), spark.conf.get(scan)
+    scan_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    spark.conf.set(scan, str(min(scan_bytes, SCAN_BYTES)))
     try:
-        query = stream_writer.trigger(availableNow=True).start()
+        if state_partitions:
+            spark.conf.set(key, str(state_partitions))
+        try:
+            query = stream_writer.trigger(availableNow=True).start()
+        finally:
+            spark.conf.set(key, previous)
+        query.awaitTermination()  # the source reads its files with the settings of this session
     finally:
-        spark.conf.set(key, previous)
-    query.awaitTermination()
+        spark.conf.set(scan, previous_scan)
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
