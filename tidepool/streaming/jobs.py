@@ -333,26 +333,23 @@ def _emit(spark: SparkSession, table: str, progress: CounterProgress, range_us:
 def _keep_samples(batch: DataFrame, table: str, step: int, seen: CounterProgress, horizon: int,
                   counters: Callable[[DataFrame], DataFrame]) -> CounterProgress:
     """Write a batch's counter samples that are not too late; return what is known after it."""
-    rows = (batch.withColumn("_iu", F.unix_micros("ingested_at"))
-            .withColumn("_tu", F.unix_micros("ts"))).persist()
-    try:
-        arrivals = rows.filter(F.col("_iu").isNotNull()).groupBy("_iu").agg(F.max("_tu").alias("_m"))
-        earlier, batch_newest = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
-        # Rows that arrived together may span two batches: the newest arrival time seen so far
-        # is not earlier than itself.
-        before = F.lit(seen.before_us).cast("bigint")
-        if seen.arrived_us is not None:
-            before = F.when(F.col("_iu") > seen.arrived_us, F.lit(seen.newest_us)).otherwise(before)
-        earlier = earlier.select("_iu", F.greatest("_w", before).alias("_w"))
-        judged = rows.join(earlier, "_iu", "left")
-        kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
-        samples = counters(kept).select(render_series("metric", "labels").alias("series"),
-                                        F.col("_tu").alias("ts_us"), "value",
-                                        F.floor(F.col("_tu") / DAY_US).alias("ts_day"))
-        write_partitioned(samples, f"{table}/kept/step={step}", "ts_day")
-        last = earlier.agg(F.max(F.struct("_iu", "_w")).alias("last")).select("last.*").first()
-    finally:
-        rows.unpersist()
+    # Read twice rather than kept in memory: the first time needs only the two times.
+    rows = batch.withColumn("_iu", F.unix_micros("ingested_at")).withColumn("_tu", F.unix_micros("ts"))
+    arrivals = rows.filter(F.col("_iu").isNotNull()).groupBy("_iu").agg(F.max("_tu").alias("_m"))
+    earlier, batch_newest = ordered.exclusive_prefix_max(arrivals, "_iu", "_m", "_w")
+    # Rows that arrived together may span two batches: the newest arrival time seen so far
+    # is not earlier than itself.
+    before = F.lit(seen.before_us).cast("bigint")
+    if seen.arrived_us is not None:
+        before = F.when(F.col("_iu") > seen.arrived_us, F.lit(seen.newest_us)).otherwise(before)
+    earlier = earlier.select("_iu", F.greatest("_w", before).alias("_w"))
+    judged = rows.join(earlier, "_iu", "left")
+    kept = judged.filter(F.col("_w").isNull() | (F.col("_tu") >= F.col("_w") - horizon))
+    samples = counters(kept).select(render_series("metric", "labels").alias("series"),
+                                    F.col("_tu").alias("ts_us"), "value",
+                                    F.floor(F.col("_tu") / DAY_US).alias("ts_day"))
+    write_partitioned(samples, f"{table}/kept/step={step}", "ts_day")
+    last = earlier.agg(F.max(F.struct("_iu", "_w")).alias("last")).select("last.*").first()
     counted = (batch.sparkSession.read.schema(KEPT_SCHEMA).parquet(f"{table}/kept")
                .filter(F.col("step") == step).select(F.max("ts_us")).first()[0])
     arrived, before_us = seen.arrived_us, seen.before_us
